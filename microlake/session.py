@@ -42,3 +42,16 @@ def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/microlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(uri: str) -> bool:
+    """Whether a file or folder exists, for local paths and any URI pyarrow can open."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        fs, path = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    elif "://" not in uri:
+        fs, path = pafs.LocalFileSystem(), uri
+    else:
+        fs, path = pafs.FileSystem.from_uri(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound

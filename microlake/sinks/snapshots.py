@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.operators.latest import latest_per_key
+from microlake.session import path_exists
 
 _LOG_SCHEMA = "version bigint, tag string, committed_at timestamp"
 
@@ -38,12 +39,9 @@ class SnapshotTable:
         return f"{self.root}/data/v={version:010d}"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception as exc:  # no log yet: the table is empty
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self._log_path):
+            return None
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
 
     def current_version(self) -> int | None:
         log = self._log()
@@ -86,3 +84,14 @@ class SnapshotTable:
         current = self.read()
         combined = updates if current is None else current.unionByName(updates.select(*current.columns))
         return self.commit(latest_per_key(combined, keys, order), tag)
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], tag: str | None = None) -> int | None:
+        """Replace the stored rows of every key present in ``updates`` with the
+        incoming row (streaming aggregates emit full running values per key)."""
+        if tag is not None and self.has_tag(tag):
+            return None
+        current = self.read()
+        if current is None:
+            return self.commit(updates, tag)
+        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+        return self.commit(kept.unionByName(updates.select(*current.columns)), tag)
