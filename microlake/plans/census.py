@@ -594,10 +594,19 @@ def register_lake_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests.
 # ---------------------------------------------------------------------------
 
-_CURRENT_SQL = """
+# Ties between different rows on (DT_CARGA, TP_SITUACAO) are broken by the
+# remaining columns in table order, ascending with NULLs first, as the jobs do.
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ["CO_IES", "NU_ANO_CENSO", "NO_ALUNO", "TP_SEXO", "NU_IDADE", "TP_COR_RACA", "IN_INGRESSANTE",
+              "TP_MODALIDADE_ENSINO", "SG_UF_NASCIMENTO"]
+)
+
+_CURRENT_SQL = f"""
 WITH cur AS (
   SELECT * FROM census_students
-  QUALIFY row_number() OVER (PARTITION BY ID_ALUNO, CO_CURSO ORDER BY DT_CARGA DESC, TP_SITUACAO) = 1),
+  QUALIFY row_number() OVER (PARTITION BY ID_ALUNO, CO_CURSO
+                             ORDER BY DT_CARGA DESC, TP_SITUACAO, {_TIE_BREAK}) = 1),
 cc AS (
   SELECT * FROM census_courses
   QUALIFY row_number() OVER (PARTITION BY CO_CURSO ORDER BY DT_CARGA DESC) = 1)
@@ -666,8 +675,11 @@ WHERE f.DT_CARGA <> l.DT_CARGA GROUP BY ALL"""
 
 DEDUPE_STUDENT_ROWS_SQL = "SELECT DISTINCT * FROM census_students"
 
-CURRENT_ENROLMENTS_SQL = _CURRENT_SQL + """
-SELECT * REPLACE (CASE WHEN TP_SEXO = '1' THEN 'F' ELSE 'M' END AS TP_SEXO) FROM cur"""
+CURRENT_ENROLMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT * REPLACE (CASE WHEN TP_SEXO = '1' THEN 'F' ELSE 'M' END AS TP_SEXO) FROM census_students)
+QUALIFY row_number() OVER (PARTITION BY ID_ALUNO, CO_CURSO
+                           ORDER BY DT_CARGA DESC, TP_SITUACAO, {_TIE_BREAK}) = 1"""
 
 CURRENT_COURSES_SQL = _CURRENT_SQL + "SELECT * FROM cc"
 

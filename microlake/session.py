@@ -48,10 +48,7 @@ def path_exists(uri: str) -> bool:
     """Whether a file or folder exists, for local paths and any URI pyarrow can open."""
     import pyarrow.fs as pafs
 
-    if uri.startswith("file:"):
-        fs, path = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    elif "://" not in uri:
-        fs, path = pafs.LocalFileSystem(), uri
-    else:
-        fs, path = pafs.FileSystem.from_uri(uri)
+    from microlake.sources.archives import _open_fs
+
+    fs, path = _open_fs(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound

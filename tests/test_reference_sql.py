@@ -1,0 +1,90 @@
+"""Every query with reference SQL gives the same rows as DuckDB on the same tables,
+on the regular tables and on the small copy with nulls, repeats and repeated keys."""
+
+import pytest
+
+from microlake.plans import archives, census, exams, measures, orders, passengers
+from tests.conftest import duck_for
+from tests.helpers import assert_matches_sql
+
+CASES = {
+    "land_census_archives": (archives.land_census_archives, archives.LAND_CENSUS_ARCHIVES_SQL),
+    "archives_missing_members": (archives.archives_missing_members, archives.ARCHIVES_MISSING_MEMBERS_SQL),
+    "archive_landing_volume_by_year": (
+        archives.archive_landing_volume_by_year, archives.ARCHIVE_LANDING_VOLUME_BY_YEAR_SQL),
+    "list_archive_members": (archives.list_archive_members, archives.LIST_ARCHIVE_MEMBERS_SQL),
+    "enrolments_by_institution_status": (
+        census.enrolments_by_institution_status, census.ENROLMENTS_BY_INSTITUTION_STATUS_SQL),
+    "female_share_by_area": (census.female_share_by_area, census.FEMALE_SHARE_BY_AREA_SQL),
+    "distance_share_by_state": (census.distance_share_by_state, census.DISTANCE_SHARE_BY_STATE_SQL),
+    "seat_occupancy_by_course": (census.seat_occupancy_by_course, census.SEAT_OCCUPANCY_BY_COURSE_SQL),
+    "rank_institutions_by_state": (census.rank_institutions_by_state, census.RANK_INSTITUTIONS_BY_STATE_SQL),
+    "student_faculty_ratio": (census.student_faculty_ratio, census.STUDENT_FACULTY_RATIO_SQL),
+    "course_enrolment_pareto": (census.course_enrolment_pareto, census.COURSE_ENROLMENT_PARETO_SQL),
+    "top_courses_by_enrolment": (census.top_courses_by_enrolment, census.TOP_COURSES_BY_ENROLMENT_SQL),
+    "students_multiple_enrolments": (
+        census.students_multiple_enrolments, census.STUDENTS_MULTIPLE_ENROLMENTS_SQL),
+    "student_age_histogram_by_modality": (
+        census.student_age_histogram_by_modality, census.STUDENT_AGE_HISTOGRAM_BY_MODALITY_SQL),
+    "enrolment_status_transitions": (
+        census.enrolment_status_transitions, census.ENROLMENT_STATUS_TRANSITIONS_SQL),
+    "dedupe_student_rows": (census.dedupe_student_rows, census.DEDUPE_STUDENT_ROWS_SQL),
+    "current_courses": (census.current_courses, census.CURRENT_COURSES_SQL),
+    "orphan_course_references": (census.orphan_course_references, census.ORPHAN_COURSE_REFERENCES_SQL),
+    "profile_student_columns": (census.profile_student_columns, census.PROFILE_STUDENT_COLUMNS_SQL),
+    "clean_person_names": (census.clean_person_names, census.CLEAN_PERSON_NAMES_SQL),
+    "cast_student_codes": (census.cast_student_codes, census.CAST_STUDENT_CODES_SQL),
+    "normalize_course_names": (census.normalize_course_names, census.NORMALIZE_COURSE_NAMES_SQL),
+    "faculty_by_institution_degree": (
+        census.faculty_by_institution_degree, census.FACULTY_BY_INSTITUTION_DEGREE_SQL),
+    "faculty_sex_share_by_category": (
+        census.faculty_sex_share_by_category, census.FACULTY_SEX_SHARE_BY_CATEGORY_SQL),
+    "recode_sex_strict": (census.recode_sex_strict, census.RECODE_SEX_STRICT_SQL),
+    "register_lake_tables": (census.register_lake_tables, census.REGISTER_LAKE_TABLES_SQL),
+    "normalize_exam_scores": (exams.normalize_exam_scores, exams.NORMALIZE_EXAM_SCORES_SQL),
+    "parse_all_exam_scores": (exams.parse_all_exam_scores, exams.PARSE_ALL_EXAM_SCORES_SQL),
+    "replace_decimal_comma": (exams.replace_decimal_comma, exams.REPLACE_DECIMAL_COMMA_SQL),
+    "describe_exam_schema": (exams.describe_exam_schema, exams.DESCRIBE_EXAM_SCHEMA_SQL),
+    "exam_mean_by_course": (exams.exam_mean_by_course, exams.EXAM_MEAN_BY_COURSE_SQL),
+    "exam_presence_rate_by_institution": (
+        exams.exam_presence_rate_by_institution, exams.EXAM_PRESENCE_RATE_BY_INSTITUTION_SQL),
+    "exam_score_by_area": (exams.exam_score_by_area, exams.EXAM_SCORE_BY_AREA_SQL),
+    "exam_score_histogram_by_group": (
+        exams.exam_score_histogram_by_group, exams.EXAM_SCORE_HISTOGRAM_BY_GROUP_SQL),
+    "top_courses_by_exam_score": (exams.top_courses_by_exam_score, exams.TOP_COURSES_BY_EXAM_SCORE_SQL),
+    "late_order_report": (orders.late_order_report, orders.LATE_ORDER_REPORT_SQL),
+    "preview_passengers": (passengers.preview_passengers, passengers.PREVIEW_PASSENGERS_SQL),
+    "format_passenger_fare": (passengers.format_passenger_fare, passengers.FORMAT_PASSENGER_FARE_SQL),
+    "passenger_survival_by_class_sex": (
+        passengers.passenger_survival_by_class_sex, passengers.PASSENGER_SURVIVAL_BY_CLASS_SEX_SQL),
+    "passenger_fare_stats_by_class": (
+        passengers.passenger_fare_stats_by_class, passengers.PASSENGER_FARE_STATS_BY_CLASS_SQL),
+    "impute_passenger_age_by_class": (
+        passengers.impute_passenger_age_by_class, passengers.IMPUTE_PASSENGER_AGE_BY_CLASS_SQL),
+    "overwrite_processed_table": (
+        passengers.overwrite_processed_table, passengers.OVERWRITE_PROCESSED_TABLE_SQL),
+    "measures_table_shape": (measures.measures_table_shape, measures.MEASURES_TABLE_SHAPE_SQL),
+    "measures_describe": (measures.measures_describe, measures.MEASURES_DESCRIBE_SQL),
+    "measures_correlation_matrix": (
+        measures.measures_correlation_matrix, measures.MEASURES_CORRELATION_MATRIX_SQL),
+    "measures_zero_as_missing": (measures.measures_zero_as_missing, measures.MEASURES_ZERO_AS_MISSING_SQL),
+}
+
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def lake(request, data_dir):
+    path = f"{data_dir}/{request.param}"
+    return path, duck_for(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, lake, name):
+    path, con = lake
+    fn, sql = CASES[name]
+    assert_matches_sql(fn(spark, path), con, sql)
+
+
+def test_current_enrolments(spark, lake):
+    path, con = lake
+    assert_matches_sql(census.current_enrolments(spark, path), con, census.CURRENT_ENROLMENTS_SQL)
