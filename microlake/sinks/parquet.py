@@ -37,10 +37,12 @@ def paths_overlap(a: str, b: str) -> bool:
 
 
 def check_target(df: DataFrame, target: str) -> None:
-    """Raise :class:`OverlapError` when ``target`` overlaps any input of ``df``."""
-    for f in df.inputFiles():
+    """Raise :class:`OverlapError` when ``target`` overlaps a folder ``df`` reads from
+    (the folder of any input file, or the file itself)."""
+    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    for f in sorted(folders):
         if paths_overlap(f, target):
-            raise OverlapError(f"refusing to write {target!r}: the job reads {f!r} from it")
+            raise OverlapError(f"refusing to write {target!r}: the job reads from {f!r}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:

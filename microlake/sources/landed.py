@@ -75,12 +75,15 @@ def parse_landed_lines(
     parsed = F.from_csv(
         F.col("text"), schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     )
-    fields = F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
-    joined = body.join(headers, "file_uri", "left")
+    # Parse each line once into a column; fields are then picked from it by position.
+    split = body.select("file_uri", "line_no", parsed.alias("p")).select(
+        "file_uri", "line_no", F.array(*[F.col(f"p.f{i}") for i in range(_MAX_FIELDS)]).alias("fields")
+    )
+    joined = split.join(headers, "file_uri", "left")
     out = [F.col("file_uri"), F.col("line_no")]
     for name in columns:
         pos = F.array_position(F.col("names"), name).cast("int")
-        out.append(F.when(pos > 0, F.get(fields, pos - 1)).alias(name))
+        out.append(F.when(pos > 0, F.get(F.col("fields"), pos - 1)).alias(name))
     return joined.select(*out)
 
 
