@@ -11,6 +11,7 @@ from microlake.functions.payloads import (
     payload_entries,
     payload_reason,
     payload_total,
+    with_payload_fields,
 )
 from microlake.functions.text import fits_latin1, normalize_name, squeeze_spaces
 
@@ -25,6 +26,7 @@ __all__ = [
     "payload_entries",
     "payload_reason",
     "payload_total",
+    "with_payload_fields",
     "fits_latin1",
     "normalize_name",
     "squeeze_spaces",

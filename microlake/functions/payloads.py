@@ -5,34 +5,51 @@ JSON null, and *valid* when every value is a number.  When a key repeats, its
 last value counts, as a JSON object read into a dictionary would behave.
 Everything here is plain Spark SQL (``from_json`` plus higher-order array
 functions), so it runs inside the JVM with no Python worker.
+
+:func:`with_payload_fields` parses each payload once and derives every output
+from that parse; the column functions below are conveniences for single
+outputs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a payload is set aside, in the order they are checked.
 REASONS = ("null_payload", "malformed", "not_object", "non_numeric_value", "null_value")
 
+_TMP = ("_pl_num", "_pl_any", "_pl_json", "_pl_text")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _object_text(p: Column) -> Column:
-    """True when the text is delimited like one JSON object, so trailing text after the
-    closing brace is not silently ignored by the lenient JSON reader."""
-    t = F.trim(p)
-    return t.startswith("{") & t.endswith("}")
+def _parsed(p: Column) -> dict[str, Column]:
+    """The one-time parses a payload's outputs are derived from."""
+    return {
+        "_pl_num": F.from_json(p, "map<string,double>"),
+        "_pl_any": F.from_json(p, "map<string,string>"),
+        "_pl_json": F.get_json_object(p, "$").isNotNull(),
+        "_pl_text": F.trim(p),
+    }
 
 
-def payload_entries(c: Column | str) -> Column:
-    """``array<struct<key:string, value:double>>`` of a qualifying payload, one entry
-    per distinct key (its last value), in first-seen order of the kept entries;
-    NULL when the payload does not qualify."""
-    p = _col(c)
-    entries = F.map_entries(F.from_json(p, "map<string,double>"))
+def _reason(p: Column, num: Column, anything: Column, is_json: Column, text: Column) -> Column:
+    # The lenient JSON reader ignores text after the first value, so an object
+    # must also end with its closing brace.
+    return (
+        F.when(p.isNull(), F.lit("null_payload"))
+        .when(~is_json | (text.startswith("{") & ~text.endswith("}")), F.lit("malformed"))
+        .when(anything.isNull() | ~text.startswith("{"), F.lit("not_object"))
+        .when(num.isNull(), F.lit("non_numeric_value"))
+        .when(F.exists(F.map_values(num), lambda v: v.isNull()), F.lit("null_value"))
+    )
+
+
+def _entries(num: Column, text: Column) -> Column:
+    entries = F.map_entries(num)
     last_wins = F.filter(
         entries,
         lambda e, i: ~F.exists(
@@ -40,33 +57,62 @@ def payload_entries(c: Column | str) -> Column:
             lambda x: x["key"] == e["key"],
         ),
     )
-    return F.when(_object_text(p), last_wins)
+    return F.when(text.startswith("{") & text.endswith("}"), last_wins)
 
 
-def payload_total(c: Column | str) -> Column:
-    """Sum of a valid payload's amounts starting at 0 (``{}`` totals 0); NULL unless
-    the payload is valid."""
-    entries = payload_entries(c)
-    total = F.aggregate(entries, F.lit(0.0).cast("double"), lambda acc, e: acc + e["value"])
-    return F.when(payload_reason(c).isNull(), total)
+def _sum(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0.0).cast("double"), lambda acc, e: acc + e["value"])
 
 
-def payload_reason(c: Column | str) -> Column:
-    """Why a payload is not valid, or NULL when it is.
+def with_payload_fields(
+    df: DataFrame,
+    payload: str = "payload",
+    reason: str | None = "reason",
+    entries: str | None = None,
+    total: str | None = None,
+) -> DataFrame:
+    """Add the requested payload outputs, parsing each payload once.
 
-    ``null_payload``, ``malformed`` (not JSON), ``not_object`` (JSON but not an
-    object), ``non_numeric_value`` (a string, boolean, object or array value,
-    quoted numbers included) and ``null_value``, first that applies.
+    ``reason``: why the payload is not valid (NULL when valid); ``entries``:
+    ``array<struct<key, value>>`` of a qualifying payload, one per distinct key;
+    ``total``: sum of a valid payload's amounts from 0 (``{}`` totals 0).
     """
-    p = _col(c)
-    t = F.trim(p)
-    parses = F.get_json_object(p, "$").isNotNull()
-    as_any = F.from_json(p, "map<string,string>")
-    as_num = F.from_json(p, "map<string,double>")
-    return (
-        F.when(p.isNull(), F.lit("null_payload"))
-        .when(~parses | (t.startswith("{") & ~t.endswith("}")), F.lit("malformed"))
-        .when(as_any.isNull() | ~t.startswith("{"), F.lit("not_object"))
-        .when(as_num.isNull(), F.lit("non_numeric_value"))
-        .when(F.exists(F.map_values(as_num), lambda v: v.isNull()), F.lit("null_value"))
+    p = F.col(payload)
+    staged = df.withColumns(_parsed(p))
+    num, anything, is_json, text = (F.col(c) for c in _TMP)
+    staged = staged.withColumns(
+        {
+            "_pl_reason": _reason(p, num, anything, is_json, text),
+            "_pl_entries": _entries(num, text),
+        }
     )
+    outputs = {}
+    if reason:
+        outputs[reason] = F.col("_pl_reason")
+    if entries:
+        outputs[entries] = F.col("_pl_entries")
+    if total:
+        outputs[total] = F.when(F.col("_pl_reason").isNull(), _sum(F.col("_pl_entries")))
+    return staged.withColumns(outputs).drop(*_TMP, "_pl_reason", "_pl_entries")
+
+
+def payload_reason(c: Column | str) -> Column:
+    """Why a payload is not valid, or NULL when it is: ``null_payload``,
+    ``malformed`` (not JSON), ``not_object`` (JSON but not an object),
+    ``non_numeric_value`` (a string, boolean, object or array value, quoted
+    numbers included) and ``null_value``, first that applies."""
+    p = _col(c)
+    parts = _parsed(p)
+    return _reason(p, parts["_pl_num"], parts["_pl_any"], parts["_pl_json"], parts["_pl_text"])
+
+
+def payload_entries(c: Column | str) -> Column:
+    """Entries of a qualifying payload, last value per key; NULL otherwise."""
+    p = _col(c)
+    parts = _parsed(p)
+    return _entries(parts["_pl_num"], parts["_pl_text"])
+
+
+def payload_total(c: Column | str) -> Column:
+    """Sum of a valid payload's amounts from 0; NULL unless the payload is valid."""
+    return F.when(payload_reason(c).isNull(), _sum(payload_entries(c)))

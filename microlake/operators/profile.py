@@ -102,26 +102,36 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     """Pearson correlation for every pair ``col_a`` before ``col_b``: ``col_a, col_b, n, r``.
 
     ``n`` counts rows where both are non-null; ``r`` is NULL when n < 2 or either
-    column has zero variance over those rows.  All pairs in one aggregation.
+    column has zero variance over those rows.  Each row is expanded into its
+    pairs in memory and aggregated per pair; partial aggregation leaves one row
+    per pair and partition before the shuffle, so the shuffle stays tiny.
     """
     cols = list(columns or df.columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [
-            F.count_if(both).alias(f"n{k}"),
-            F.corr(xa, xb).alias(f"r{k}"),
-            F.var_pop(xa).alias(f"va{k}"),
-            F.var_pop(xb).alias(f"vb{k}"),
-        ]
-    wide = df.agg(*aggs)
-    parts = ", ".join(
-        f"'{a}', '{b}', n{k}, CASE WHEN n{k} >= 2 AND va{k} > 0 AND vb{k} > 0 THEN r{k} END"
-        for k, (a, b) in enumerate(pairs)
+    args = ", ".join(
+        f"'{a}', '{b}', CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE)" for a, b in pairs
+    )
+    long = df.selectExpr(f"stack({len(pairs)}, {args}) AS (col_a, col_b, x, y)").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    return wide.selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, n, r)").select(
-        "col_a", "col_b", F.col("n").cast("bigint").alias("n"), F.col("r").cast("double").alias("r")
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("x", "y").alias("r"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(a, b, k) for k, (a, b) in enumerate(pairs)], "col_a string, col_b string, k int"
+    )
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return (
+        F.broadcast(names)
+        .join(stats, ["col_a", "col_b"], "left")
+        .orderBy("k")
+        .select(
+            "col_a",
+            "col_b",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            F.when(ok, F.col("r")).cast("double").alias("r"),
+        )
     )

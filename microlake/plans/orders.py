@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.functions.numbers import format_two_decimals
-from microlake.functions.payloads import payload_entries, payload_reason, payload_total
+from microlake.functions.payloads import with_payload_fields
 from microlake.plans.lake import lake_table
 from microlake.session import workspace
 from microlake.sinks.parquet import write_parquet
@@ -32,22 +32,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def with_totals(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when valid), ``valid`` and ``total`` (NULL unless valid)."""
-    return messages.withColumns(
-        {
-            "reason": payload_reason("payload"),
-            "total": payload_total("payload"),
-        }
-    ).withColumn("valid", F.col("reason").isNull())
+    return with_payload_fields(messages, reason="reason", total="total").withColumn(
+        "valid", F.col("reason").isNull()
+    )
 
 
 def order_totals_of(messages: DataFrame) -> DataFrame:
     """Per message row: ``total_order_value`` and the rendered message."""
-    total = payload_total("payload")
-    return messages.select(
+    totals = with_payload_fields(messages, reason=None, total="total_order_value")
+    return totals.select(
         "message_id",
         "basket_id",
-        total.alias("total_order_value"),
-        F.concat(F.lit(MESSAGE_PREFIX), format_two_decimals(total)).alias("message"),
+        "total_order_value",
+        F.concat(F.lit(MESSAGE_PREFIX), format_two_decimals("total_order_value")).alias("message"),
     )
 
 
@@ -57,7 +54,8 @@ def order_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def parse_payload_map(spark: SparkSession, lake_dir: str) -> DataFrame:
     msgs = distinct_messages(_payloads(spark, lake_dir)).select("message_id", "payload")
-    return msgs.select("message_id", F.inline(payload_entries("payload"))).select(
+    parsed = with_payload_fields(msgs, reason=None, entries="entries")
+    return parsed.select("message_id", F.inline("entries")).select(
         "message_id", F.col("key").alias("order_id"), F.col("value").alias("amount")
     )
 
@@ -111,8 +109,8 @@ def order_amount_quantiles(spark: SparkSession, lake_dir: str, accuracy: int = 1
 def quarantine_bad_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write failing messages with their reason to a quarantine folder and return it."""
     bad = (
-        distinct_messages(_payloads(spark, lake_dir))
-        .select("message_id", "basket_id", payload_reason("payload").alias("reason"))
+        with_payload_fields(distinct_messages(_payloads(spark, lake_dir)), reason="reason")
+        .select("message_id", "basket_id", "reason")
         .where(F.col("reason").isNotNull())
     )
     target = workspace(spark, "payload_quarantine")
