@@ -159,13 +159,17 @@ def refresh_census_lake(spark: SparkSession, archive_glob: str, root: str) -> Da
 ENROLMENT_KEY = ("ID_ALUNO", "CO_CURSO")
 
 
+# Wide text column used only as the last tie-break: a query that does not read it
+# gets the same rows whichever of the tied copies is kept, so its scan and
+# shuffle can leave the column out.
+_LAST_TIE_BREAK = ("NO_ALUNO",)
+
+
 def enrolment_order(df: DataFrame):
-    """Latest load first, then the smallest status, then every other column."""
-    return total_order(
-        df,
-        [F.col("DT_CARGA").desc(), F.col("TP_SITUACAO").asc_nulls_last()],
-        exclude=("DT_CARGA", "TP_SITUACAO", *ENROLMENT_KEY),
-    )
+    """Latest load first, then the smallest status, then the other columns (names last)."""
+    lead = [F.col("DT_CARGA").desc(), F.col("TP_SITUACAO").asc_nulls_last()]
+    narrow = total_order(df, lead, exclude=("DT_CARGA", "TP_SITUACAO", *ENROLMENT_KEY, *_LAST_TIE_BREAK))
+    return narrow + [F.col(c).asc_nulls_first() for c in _LAST_TIE_BREAK if c in df.columns]
 
 
 def current_enrolment_rows(students: DataFrame) -> DataFrame:
@@ -174,10 +178,9 @@ def current_enrolment_rows(students: DataFrame) -> DataFrame:
 
 
 def current_course_rows(courses: DataFrame) -> DataFrame:
-    """Per ``CO_CURSO`` the row with the latest ``DT_CARGA``."""
-    return latest_per_key(
-        courses, ["CO_CURSO"], total_order(courses, [F.col("DT_CARGA").desc()], ("CO_CURSO", "DT_CARGA"))
-    )
+    """Per ``CO_CURSO`` the row with the latest ``DT_CARGA`` (rows equal on both are
+    copies, so no further tie-break is needed and unused columns are pruned)."""
+    return latest_per_key(courses, ["CO_CURSO"], [F.col("DT_CARGA").desc()])
 
 
 def merge_enrolment_load(table: SnapshotTable, load: DataFrame, tag: str | None = None) -> int | None:
@@ -215,7 +218,8 @@ def _students(spark, lake_dir):
 
 
 def _current(spark, lake_dir):
-    return current_enrolment_rows(_students(spark, lake_dir))
+    """Current enrolments without the name column (see ``_LAST_TIE_BREAK``)."""
+    return current_enrolment_rows(_students(spark, lake_dir).drop(*_LAST_TIE_BREAK))
 
 
 def _current_courses(spark, lake_dir):
@@ -405,16 +409,27 @@ def student_age_histogram_by_modality(spark: SparkSession, lake_dir: str, width:
 
 def enrolment_status_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Status of the first against the latest version of re-sent enrolments."""
-    rows = _students(spark, lake_dir).select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "TP_SITUACAO")
+    # (load time, status) packed into one long so that first and latest are plain
+    # min/max hash aggregates: microseconds since 1970 times 1000 plus the status
+    # code (census status codes are below 1000); the latest load takes the
+    # smallest status through 999 - status.
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', DT_CARGA)")
+    status = F.col("TP_SITUACAO").cast("long")
+    rows = _students(spark, lake_dir).select(
+        *ENROLMENT_KEY,
+        (micros * 1000 + status).alias("first_key"),
+        (micros * 1000 + (999 - status)).alias("latest_key"),
+    )
     per_key = rows.groupBy(*ENROLMENT_KEY).agg(
-        F.min(F.struct("DT_CARGA", "TP_SITUACAO")).alias("first"),
-        F.max(F.struct(F.col("DT_CARGA"), (-F.col("TP_SITUACAO")).alias("neg"))).alias("latest"),
+        F.min("first_key").alias("first_key"), F.max("latest_key").alias("latest_key")
     )
+    first_time = F.expr("first_key div 1000")
+    latest_time = F.expr("latest_key div 1000")
     return (
-        per_key.where(F.col("first.DT_CARGA") != F.col("latest.DT_CARGA"))
+        per_key.where(first_time != latest_time)
         .select(
-            F.col("first.TP_SITUACAO").alias("from_status"),
-            (-F.col("latest.neg")).cast("int").alias("to_status"),
+            F.pmod(F.col("first_key"), F.lit(1000)).cast("int").alias("from_status"),
+            (999 - F.pmod(F.col("latest_key"), F.lit(1000))).cast("int").alias("to_status"),
         )
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("n_enrolments"))
@@ -595,11 +610,12 @@ def register_lake_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 # Ties between different rows on (DT_CARGA, TP_SITUACAO) are broken by the
-# remaining columns in table order, ascending with NULLs first, as the jobs do.
+# remaining columns in table order, the name last, ascending with NULLs first,
+# as the jobs do.
 _TIE_BREAK = ", ".join(
     f"{c} ASC NULLS FIRST"
-    for c in ["CO_IES", "NU_ANO_CENSO", "NO_ALUNO", "TP_SEXO", "NU_IDADE", "TP_COR_RACA", "IN_INGRESSANTE",
-              "TP_MODALIDADE_ENSINO", "SG_UF_NASCIMENTO"]
+    for c in ["CO_IES", "NU_ANO_CENSO", "TP_SEXO", "NU_IDADE", "TP_COR_RACA", "IN_INGRESSANTE",
+              "TP_MODALIDADE_ENSINO", "SG_UF_NASCIMENTO", "NO_ALUNO"]
 )
 
 _CURRENT_SQL = f"""

@@ -25,9 +25,16 @@ def _payloads(spark, lake_dir) -> DataFrame:
     return lake_table(spark, lake_dir, "order_payloads")
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``message_id`` (redeliveries are identical copies)."""
-    return messages.dropDuplicates(["message_id"])
+def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``message_id``, keeping ``columns`` (all when none are named).
+
+    Redeliveries are exact copies of the message, so a distinct over the message
+    id and the columns a query needs is the de-duplication; it plans as a hash
+    aggregate that drops copies before the shuffle."""
+    if not columns:
+        return messages.distinct()
+    keep = ["message_id", *[c for c in columns if c != "message_id"]]
+    return messages.select(*keep).distinct()
 
 
 def with_totals(messages: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def order_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def parse_payload_map(spark: SparkSession, lake_dir: str) -> DataFrame:
-    msgs = distinct_messages(_payloads(spark, lake_dir)).select("message_id", "payload")
+    msgs = distinct_messages(_payloads(spark, lake_dir), "payload")
     parsed = with_payload_fields(msgs, reason=None, entries="entries")
     return parsed.select("message_id", F.inline("entries")).select(
         "message_id", F.col("key").alias("order_id"), F.col("value").alias("amount")
@@ -62,8 +69,9 @@ def parse_payload_map(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def totals_by(messages: DataFrame, *keys) -> DataFrame:
     """``n_messages, n_valid, total_value`` per key over distinct messages."""
+    key_cols = [k for k in keys if isinstance(k, str)]
     return (
-        with_totals(distinct_messages(messages))
+        with_totals(distinct_messages(messages, "payload", *key_cols))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_messages"),
@@ -83,7 +91,7 @@ def daily_order_value(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def late_order_report(spark: SparkSession, lake_dir: str, late_after_seconds: int = 3600) -> DataFrame:
-    msgs = distinct_messages(_payloads(spark, lake_dir))
+    msgs = distinct_messages(_payloads(spark, lake_dir), "created_at", "received_at")
     # Microseconds between two wall-clock timestamps, independent of the session time zone.
     micros = F.expr("timestampdiff(MICROSECOND, created_at, received_at)")
     lag = F.floor(micros / 1_000_000).cast("bigint")
@@ -109,7 +117,7 @@ def order_amount_quantiles(spark: SparkSession, lake_dir: str, accuracy: int = 1
 def quarantine_bad_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write failing messages with their reason to a quarantine folder and return it."""
     bad = (
-        with_payload_fields(distinct_messages(_payloads(spark, lake_dir)), reason="reason")
+        with_payload_fields(distinct_messages(_payloads(spark, lake_dir), "basket_id", "payload"), reason="reason")
         .select("message_id", "basket_id", "reason")
         .where(F.col("reason").isNotNull())
     )

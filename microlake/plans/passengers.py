@@ -60,7 +60,8 @@ def _passengers(spark, lake_dir) -> DataFrame:
 
 
 def _distinct_passengers(spark, lake_dir) -> DataFrame:
-    return _passengers(spark, lake_dir).dropDuplicates(["passenger_id"])
+    """Each passenger once; repeated rows of a passenger are exact copies."""
+    return _passengers(spark, lake_dir).distinct()
 
 
 def preview_passengers(spark: SparkSession, lake_dir: str) -> DataFrame:
