@@ -309,6 +309,45 @@ def seat_occupancy_by_course(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def course_seats_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current courses per institution state: courses, seats offered (unknown seats
+    count as none) and distance-learning courses."""
+    courses = _current_courses(spark, lake_dir).groupBy("CO_IES").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("QT_VAGAS").alias("seats"),
+        F.count_if(F.col("TP_MODALIDADE_ENSINO") == DISTANCE).alias("n_d"),
+    )
+    inst = lake_table(spark, lake_dir, "institutions").select("CO_IES", "SG_UF")
+    return (
+        courses.join(inst, "CO_IES")
+        .groupBy("SG_UF")
+        .agg(
+            F.sum("n").alias("n_courses"),
+            F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("total_seats"),
+            F.sum("n_d").alias("n_distance_courses"),
+        )
+    )
+
+
+# Enrolment status code of a student who left the course.
+LEFT_COURSE = 4
+
+
+def dropout_share_by_area(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Share of current enrolments whose status is 'left the course', per knowledge area."""
+    per_course = (
+        _current(spark, lake_dir)
+        .groupBy("CO_CURSO")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("TP_SITUACAO") == LEFT_COURSE).alias("n_left"))
+    )
+    return (
+        per_course.join(_area_of_courses(spark, lake_dir), "CO_CURSO")
+        .groupBy("area_code")
+        .agg(F.min("area_name").alias("area_name"), F.sum("n").alias("n_enrolments"), F.sum("n_left").alias("n_left"))
+        .withColumn("dropout_share", F.col("n_left") / F.col("n_enrolments"))
+    )
+
+
 def _active_per_institution(spark, lake_dir) -> DataFrame:
     return (
         _current(spark, lake_dir)
@@ -751,3 +790,14 @@ FROM census_faculty"""
 REGISTER_LAKE_TABLES_SQL = """
 SELECT 'census_courses' AS table_name, count(*) AS n_rows, 11 AS n_columns FROM census_courses
 UNION ALL SELECT 'institutions', count(*), 7 FROM institutions"""
+
+COURSE_SEATS_BY_STATE_SQL = _CURRENT_SQL + """
+SELECT i.SG_UF, count(*) AS n_courses, coalesce(sum(cc.QT_VAGAS), 0) AS total_seats,
+       count(*) FILTER (WHERE cc.TP_MODALIDADE_ENSINO = 2) AS n_distance_courses
+FROM cc JOIN institutions i ON cc.CO_IES = i.CO_IES GROUP BY 1"""
+
+DROPOUT_SHARE_BY_AREA_SQL = _CURRENT_SQL + """
+SELECT substr(cc.CO_CINE_ROTULO, 1, 2) AS area_code, min(cc.NO_CINE_AREA_GERAL) AS area_name,
+       count(*) AS n_enrolments, count(*) FILTER (WHERE cur.TP_SITUACAO = 4) AS n_left,
+       (count(*) FILTER (WHERE cur.TP_SITUACAO = 4))::DOUBLE / count(*) AS dropout_share
+FROM cur JOIN cc ON cur.CO_CURSO = cc.CO_CURSO GROUP BY 1"""

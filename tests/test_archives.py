@@ -85,3 +85,45 @@ def test_truncated_archive_fails(spark, tmp_path):
     (bad / "t.zip").write_bytes(good.read_bytes()[:-30])
     with pytest.raises(Exception):
         list_archive_members(spark, str(bad / "*.zip")).collect()
+
+
+def _census_text(header, rows):
+    return ("|".join(header) + "\n" + "".join("|".join(r) + "\n" for r in rows)).encode("latin-1")
+
+
+def test_refresh_from_archives_registers_three_tables(spark, tmp_path):
+    from microlake.plans.census import refresh_census_lake
+    from microlake.plans.lake import COURSES_SCHEMA, FACULTY_SCHEMA, STUDENTS_SCHEMA
+
+    def names(schema):
+        return [c.split()[0] for c in schema.split(", ")]
+
+    # Made-up census rows, including dirty sex codes and an accented name.
+    students = _census_text(names(STUDENTS_SCHEMA), [
+        ["1", "10", "100", "2019", "Jo\xe3o", "1", "20", "1", "2", "1", "1", "SP", "2020-02-01 10:00:00.000001"],
+        ["2", "10", "100", "2019", "Ana", " 1", "21", "1", "2", "0", "2", "sp", "2020-02-01 10:00:00"],
+        ["3", "11", "", "2018", "Rui", "", "", "0", "6", "0", "", "", "2020-05-01 00:00:00"],
+    ])
+    faculty = _census_text(names(FACULTY_SCHEMA), [
+        ["5", "100", "2019", "In\xeas", "2", "40", "5", "1", "0", "2020-02-01 00:00:00"],
+    ])
+    courses = _census_text(names(COURSES_SCHEMA), [
+        ["10", "100", "Educa\xe7\xe3o", "0113P01", "Educa\xe7\xe3o", "2", "1", "50", "3550308", "2020-02-01 00:00:00"],
+        ["11", "100", "Direito", "0421D01", "Neg\xf3cios", "", "2", "", "3550308", "2020-02-01 00:00:00"],
+    ])
+    src = tmp_path / "zips"
+    src.mkdir()
+    make_zip(src / "census.zip", {
+        "Microdados 2019/dados/SUP_ALUNO_2019.CSV": students,
+        "Microdados 2019/dados/SUP_DOCENTE_2019.CSV": faculty,
+        "Microdados 2019/dados/SUP_CURSO_2019.CSV": courses,
+        "Microdados 2019/dados/SUP_IES_2019.CSV": b"ignored",
+    })
+    make_zip(src / "partial.zip", {"dados/SUP_ALUNO_2019.CSV": students})
+    counts = dict(refresh_census_lake(spark, str(src / "*.zip"), str(tmp_path / "lake")).collect())
+    assert counts == {"students": 3, "faculty": 1, "courses": 2}
+    got = {r.ID_ALUNO: r for r in spark.table("census_students").collect()}
+    assert (got[1].TP_SEXO, got[2].TP_SEXO, got[3].TP_SEXO) == ("F", "M", "M")
+    assert got[1].NO_ALUNO == "João" and got[3].CO_IES is None
+    assert str(got[1].DT_CARGA) == "2020-02-01 10:00:00.000001"
+    assert spark.table("census_courses").where("CO_CINE_ROTULO = '0113P01'").count() == 1

@@ -68,6 +68,9 @@ CASES = {
     "measures_correlation_matrix": (
         measures.measures_correlation_matrix, measures.MEASURES_CORRELATION_MATRIX_SQL),
     "measures_zero_as_missing": (measures.measures_zero_as_missing, measures.MEASURES_ZERO_AS_MISSING_SQL),
+    "exam_score_by_sex_and_group": (exams.exam_score_by_sex_and_group, exams.EXAM_SCORE_BY_SEX_AND_GROUP_SQL),
+    "course_seats_by_state": (census.course_seats_by_state, census.COURSE_SEATS_BY_STATE_SQL),
+    "dropout_share_by_area": (census.dropout_share_by_area, census.DROPOUT_SHARE_BY_AREA_SQL),
 }
 
 
