@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -60,7 +60,6 @@ def convert_landed(
     table_name: str | None = None,
     dialect: Dialect = CENSUS_PIPE_LATIN1,
     strict_header: bool = False,
-    observation: Observation | None = None,
 ) -> DataFrame:
     """Read landed delimited text, apply ``transforms``, replace ``target`` with Parquet
     and register it as ``table_name`` once the write has succeeded.
@@ -70,8 +69,6 @@ def convert_landed(
     df = read_delimited(spark, source, dialect, schema, strict_header)
     for t in transforms:
         df = df.transform(t)
-    if observation is not None:
-        df = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     write_parquet(df, target)
     if table_name:
         return register_table(spark, table_name, target)
@@ -106,21 +103,19 @@ def refresh_from_landing(spark: SparkSession, landing_root: str, processed_root:
 
     Per dataset: convert, then register; a dataset whose conversion fails is not
     registered and the error propagates after the others were attempted.
-    Returns ``dataset, n_rows`` with the rows written per dataset (counted while
-    writing, with no second scan).
+    Returns ``dataset, n_rows`` with the rows written per dataset, counted from
+    the Parquet footers of the written files (no data is read again).
     """
     counts, errors = [], []
     for dataset, (folder, table, job) in CENSUS_DATASETS.items():
-        obs = Observation(f"rows_{dataset}")
         try:
-            job(
+            written = job(
                 spark,
                 f"{landing_root.rstrip('/')}/{folder}",
                 f"{processed_root.rstrip('/')}/{folder}",
                 table_name=table,
-                observation=obs,
             )
-            counts.append((dataset, int(obs.get["n_rows"])))
+            counts.append((dataset, written.count()))
         except Exception as exc:  # keep going; report after every dataset was tried
             errors.append((dataset, exc))
     if errors:
@@ -146,9 +141,8 @@ def refresh_census_lake(spark: SparkSession, archive_glob: str, root: str) -> Da
         if not files:
             counts.append((dataset, 0))
             continue
-        obs = Observation(f"rows_{dataset}")
-        job(spark, files, f"{root.rstrip('/')}/processed/{folder}", table_name=table, observation=obs)
-        counts.append((dataset, int(obs.get["n_rows"])))
+        written = job(spark, files, f"{root.rstrip('/')}/processed/{folder}", table_name=table)
+        counts.append((dataset, written.count()))
     return spark.createDataFrame(counts, "dataset string, n_rows bigint")
 
 

@@ -43,24 +43,33 @@ class SnapshotTable:
             return None
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
 
-    def current_version(self) -> int | None:
+    def _state(self, tag: str | None = None) -> tuple[int | None, bool]:
+        """(latest committed version, whether ``tag`` was committed) in one pass over the log."""
         log = self._log()
         if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+            return None, False
+        seen = F.max(F.coalesce((F.col("tag") == F.lit(tag)).cast("int"), F.lit(0))) if tag else F.lit(0)
+        row = log.agg(F.max("version").alias("v"), seen.alias("seen")).first()
+        return row.v, bool(row.seen)
+
+    def current_version(self) -> int | None:
+        return self._state()[0]
 
     def has_tag(self, tag: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+        return self._state(tag)[1]
 
     def read(self) -> DataFrame | None:
         """Scan of the latest committed version, or None before the first commit."""
         v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self._version_path(v))
+        return None if v is None else self._read_version(v)
+
+    def _read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._version_path(version))
 
-    def commit(self, df: DataFrame, tag: str | None = None) -> int:
+    def commit(self, df: DataFrame, tag: str | None = None, current: int | None = -1) -> int:
         """Write ``df`` as the next version and publish it in the log."""
-        current = self.current_version()
+        if current == -1:
+            current = self.current_version()
         version = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(self._version_path(version))
         entry = self.spark.createDataFrame([(version, tag)], "version bigint, tag string").withColumn(
@@ -79,19 +88,24 @@ class SnapshotTable:
         """Merge ``updates`` by ``keys``: per key, the first row under ``order`` of the
         stored and incoming rows wins.  A load whose ``tag`` is already in the log is
         skipped, so a replay changes nothing.  Returns the committed version."""
-        if tag is not None and self.has_tag(tag):
+        version, seen = self._state(tag)
+        if seen:
             return None
-        current = self.read()
-        combined = updates if current is None else current.unionByName(updates.select(*current.columns))
-        return self.commit(latest_per_key(combined, keys, order), tag)
+        if version is None:
+            combined = updates
+        else:
+            current = self._read_version(version)
+            combined = current.unionByName(updates.select(*current.columns))
+        return self.commit(latest_per_key(combined, keys, order), tag, version)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], tag: str | None = None) -> int | None:
         """Replace the stored rows of every key present in ``updates`` with the
         incoming row (streaming aggregates emit full running values per key)."""
-        if tag is not None and self.has_tag(tag):
+        version, seen = self._state(tag)
+        if seen:
             return None
-        current = self.read()
-        if current is None:
-            return self.commit(updates, tag)
+        if version is None:
+            return self.commit(updates, tag, version)
+        current = self._read_version(version)
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        return self.commit(kept.unionByName(updates.select(*current.columns)), tag)
+        return self.commit(kept.unionByName(updates.select(*current.columns)), tag, version)
