@@ -1,5 +1,16 @@
 """Table-level building blocks composed from DataFrame operations."""
 
+from microlake.operators.columns import (
+    cast_columns,
+    format_amount,
+    parse_decimal_comma_column,
+    parse_json_map,
+    preview,
+    recode_column,
+    replace_pattern_column,
+    scale_column,
+    sum_map_values,
+)
 from microlake.operators.latest import distinct_rows, latest_per_key, total_order
 from microlake.operators.ordering import global_running_totals
 from microlake.operators.profile import (
@@ -11,6 +22,15 @@ from microlake.operators.profile import (
 )
 
 __all__ = [
+    "cast_columns",
+    "format_amount",
+    "parse_decimal_comma_column",
+    "parse_json_map",
+    "preview",
+    "recode_column",
+    "replace_pattern_column",
+    "scale_column",
+    "sum_map_values",
     "correlation_pairs",
     "describe_columns",
     "describe_schema",

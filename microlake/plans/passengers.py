@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.functions.numbers import format_two_decimals
+from microlake.operators.columns import preview
 from microlake.operators.profile import describe_schema
 from microlake.plans.lake import PASSENGERS_SCHEMA, lake_table
 from microlake.session import workspace
@@ -23,15 +24,6 @@ from microlake.sources.delimited import SEMICOLON_UTF8, Dialect, read_delimited
 log = logging.getLogger(__name__)
 
 
-def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
-    """The first ``n`` rows, repeatable when ``order_by`` is given (a top-n sort,
-    which keeps only n rows per partition before merging)."""
-    if order_by is None:
-        return df.limit(n)
-    cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    return df.orderBy(*cols).limit(n)
-
-
 def convert_to_parquet(
     spark: SparkSession,
     source: str,
