@@ -90,10 +90,6 @@ SEMICOLON_UTF8 = Dialect(
 COMMA_HEADERLESS = Dialect(sep=",", header=False, encoding="UTF-8", escape='"')
 
 
-def _as_schema(schema: StructType | str | None) -> StructType | str | None:
-    return schema
-
-
 def read_delimited(
     spark: SparkSession,
     path: str | list[str],

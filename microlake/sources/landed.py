@@ -49,8 +49,10 @@ def header_mismatches(lines: DataFrame, expected: Sequence[str] = STUDENT_HEADER
 def headers_differing_from_first(lines: DataFrame) -> DataFrame:
     """Files whose header differs from the header of the first file (smallest ``file_uri``)."""
     headers = file_headers(lines)
-    first = headers.agg(F.min_by("header", "file_uri").alias("first_header"))
-    return headers.crossJoin(first).where(F.col("header") != F.col("first_header")).select("file_uri", "header")
+    first = headers.agg(F.min_by("header", "file_uri")).first()[0]
+    if first is None:
+        return headers.limit(0)
+    return headers.where(F.col("header") != F.lit(first))
 
 
 def parse_landed_lines(

@@ -1,7 +1,6 @@
 """Physical plans: conversions do not shuffle, scans are pruned and filtered,
 per-course joins meet aggregated rows, no Python runs in SQL queries."""
 
-from pyspark.sql import functions as F
 
 from microlake.plans import census, exams, orders
 from microlake.plans.census import with_sex_recode
