@@ -63,8 +63,12 @@ def _totals(df: DataFrame, *keys) -> DataFrame:
 
 def _run_upsert(agg: DataFrame, sink: SnapshotTable, keys, checkpoint: str, select=None, available_now=True):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        out = select(batch) if select else batch
-        sink.upsert(out, keys, tag=f"batch-{batch_id}")
+        # The upsert reads the batch twice; keep it so the stateful plan runs once.
+        out = (select(batch) if select else batch).persist()
+        try:
+            sink.upsert(out, keys, tag=f"batch-{batch_id}")
+        finally:
+            out.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -99,3 +99,14 @@ def test_text_tidying(spark):
     assert _one(spark, names, squeeze_spaces)[:2] == ["Ana Maria", "João da Silva"]
     assert _one(spark, names, fits_latin1) == [True, True, False, False, True, None]
     assert _one(spark, ["  ÃO  Paulo "], normalize_name) == ["ão paulo"]
+
+
+def test_parsing_never_fails_with_or_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert _one(spark, ["55,3", "NA", "1.234,5", None], parse_decimal_comma) == [55.3, None, None, None]
+            assert _one(spark, ["01", "x", ""], sex_code_int) == [1, None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
