@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Reasons a payload is set aside, in the order they are checked.
 REASONS = ("null_payload", "malformed", "not_object", "non_numeric_value", "null_value")
 
-_TMP = ("_pl_num", "_pl_any", "_pl_json", "_pl_text")
+_TMP = ("_pl_num", "_pl_text")
 
 
 def _col(c: Column | str) -> Column:
@@ -27,24 +27,29 @@ def _col(c: Column | str) -> Column:
 
 
 def _parsed(p: Column) -> dict[str, Column]:
-    """The one-time parses a payload's outputs are derived from."""
-    return {
-        "_pl_num": F.from_json(p, "map<string,double>"),
-        "_pl_any": F.from_json(p, "map<string,string>"),
-        "_pl_json": F.get_json_object(p, "$").isNotNull(),
-        "_pl_text": F.trim(p),
-    }
+    """The one-time parse a payload's outputs are derived from."""
+    return {"_pl_num": F.from_json(p, "map<string,double>"), "_pl_text": F.trim(p)}
 
 
-def _reason(p: Column, num: Column, anything: Column, is_json: Column, text: Column) -> Column:
+def _object_shaped(text: Column) -> Column:
     # The lenient JSON reader ignores text after the first value, so an object
     # must also end with its closing brace.
+    return text.startswith("{") & text.endswith("}")
+
+
+def _reason(p: Column, num: Column, text: Column) -> Column:
+    """Reason from the numeric parse; the full JSON validity check only runs for the
+    payloads that failed it (CASE branches are evaluated lazily)."""
+    is_json = F.get_json_object(p, "$").isNotNull()
     return (
         F.when(p.isNull(), F.lit("null_payload"))
-        .when(~is_json | (text.startswith("{") & ~text.endswith("}")), F.lit("malformed"))
-        .when(anything.isNull() | ~text.startswith("{"), F.lit("not_object"))
-        .when(num.isNull(), F.lit("non_numeric_value"))
-        .when(F.exists(F.map_values(num), lambda v: v.isNull()), F.lit("null_value"))
+        .when(
+            num.isNotNull() & _object_shaped(text),
+            F.when(F.exists(F.map_values(num), lambda v: v.isNull()), F.lit("null_value")),
+        )
+        .when(_object_shaped(text) & is_json, F.lit("non_numeric_value"))
+        .when(is_json & ~text.startswith("{"), F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
     )
 
 
@@ -57,7 +62,8 @@ def _entries(num: Column, text: Column) -> Column:
             lambda x: x["key"] == e["key"],
         ),
     )
-    return F.when(text.startswith("{") & text.endswith("}"), last_wins)
+    distinct_keys = F.size(F.array_distinct(F.map_keys(num))) == F.size(num)
+    return F.when(_object_shaped(text), F.when(distinct_keys, entries).otherwise(last_wins))
 
 
 def _sum(entries: Column) -> Column:
@@ -79,10 +85,10 @@ def with_payload_fields(
     """
     p = F.col(payload)
     staged = df.withColumns(_parsed(p))
-    num, anything, is_json, text = (F.col(c) for c in _TMP)
+    num, text = (F.col(c) for c in _TMP)
     staged = staged.withColumns(
         {
-            "_pl_reason": _reason(p, num, anything, is_json, text),
+            "_pl_reason": _reason(p, num, text),
             "_pl_entries": _entries(num, text),
         }
     )
@@ -103,7 +109,7 @@ def payload_reason(c: Column | str) -> Column:
     numbers included) and ``null_value``, first that applies."""
     p = _col(c)
     parts = _parsed(p)
-    return _reason(p, parts["_pl_num"], parts["_pl_any"], parts["_pl_json"], parts["_pl_text"])
+    return _reason(p, parts["_pl_num"], parts["_pl_text"])
 
 
 def payload_entries(c: Column | str) -> Column:

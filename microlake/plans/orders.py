@@ -62,7 +62,11 @@ def order_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
 def parse_payload_map(spark: SparkSession, lake_dir: str) -> DataFrame:
     msgs = distinct_messages(_payloads(spark, lake_dir), "payload")
     parsed = with_payload_fields(msgs, reason=None, entries="entries")
-    return parsed.select("message_id", F.inline("entries")).select(
+    # inline_outer (then dropping the NULL key it emits for an empty or NULL array)
+    # keeps the optimizer from inferring a size filter that would re-parse every
+    # payload below the de-duplication.
+    exploded = parsed.select("message_id", F.inline_outer("entries")).where(F.col("key").isNotNull())
+    return exploded.select(
         "message_id", F.col("key").alias("order_id"), F.col("value").alias("amount")
     )
 
