@@ -795,3 +795,22 @@ SELECT substr(cc.CO_CINE_ROTULO, 1, 2) AS area_code, min(cc.NO_CINE_AREA_GERAL)
        count(*) AS n_enrolments, count(*) FILTER (WHERE cur.TP_SITUACAO = 4) AS n_left,
        (count(*) FILTER (WHERE cur.TP_SITUACAO = 4))::DOUBLE / count(*) AS dropout_share
 FROM cur JOIN cc ON cur.CO_CURSO = cc.CO_CURSO GROUP BY 1"""
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m microlake.plans.census ARCHIVE_GLOB ROOT``: one full census refresh,
+    meant to be started by any scheduler (the lake reloads in full every two hours)."""
+    import sys
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    if len(args) != 2:
+        print("usage: python -m microlake.plans.census ARCHIVE_GLOB ROOT", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("census-refresh").getOrCreate()
+    for row in refresh_census_lake(spark, args[0], args[1]).collect():
+        print(f"{row.dataset}: {row.n_rows} rows")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
