@@ -361,7 +361,16 @@ def rank_institutions_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def student_faculty_ratio(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Active current enrolments per distinct faculty member, per institution."""
+    """Distinct actively enrolled students per distinct faculty member, for every
+    institution (``ratio`` NULL without faculty)."""
+    students = (
+        _current(spark, lake_dir)
+        .where((F.col("TP_SITUACAO") == ENROLLED) & F.col("CO_IES").isNotNull())
+        .select("CO_IES", "ID_ALUNO")
+        .distinct()
+        .groupBy("CO_IES")
+        .agg(F.count(F.lit(1)).alias("n_students"))
+    )
     faculty = (
         lake_table(spark, lake_dir, "census_faculty")
         .select("CO_IES", "ID_DOCENTE")
@@ -369,16 +378,15 @@ def student_faculty_ratio(spark: SparkSession, lake_dir: str) -> DataFrame:
         .groupBy("CO_IES")
         .agg(F.count(F.lit(1)).alias("n_faculty"))
     )
-    inst = lake_table(spark, lake_dir, "institutions").select("CO_IES", "SG_UF")
-    out = inst.join(_active_per_institution(spark, lake_dir), "CO_IES", "left").join(faculty, "CO_IES", "left")
-    n_active = F.coalesce(F.col("n_active"), F.lit(0)).cast("bigint")
+    inst = lake_table(spark, lake_dir, "institutions").select("CO_IES")
+    out = inst.join(students, "CO_IES", "left").join(faculty, "CO_IES", "left")
+    n_students = F.coalesce(F.col("n_students"), F.lit(0)).cast("bigint")
     n_faculty = F.coalesce(F.col("n_faculty"), F.lit(0)).cast("bigint")
     return out.select(
         "CO_IES",
-        "SG_UF",
-        n_active.alias("n_active"),
+        n_students.alias("n_students"),
         n_faculty.alias("n_faculty"),
-        F.when(n_faculty > 0, n_active / n_faculty).alias("students_per_faculty"),
+        F.when(n_faculty > 0, n_students / n_faculty).alias("ratio"),
     )
 
 
@@ -401,18 +409,20 @@ def course_enrolment_pareto(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def top_courses_by_enrolment(spark: SparkSession, lake_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` courses with the most current enrolments, with their current names."""
+    """The ``n`` courses with the most current enrolments (ties by course code), with
+    their current names; ``position`` 1 to ``n``.  A top-n sort keeps only ``n`` rows
+    per partition before the final merge."""
     top = (
         _enrolments_per_course(spark, lake_dir)
         .orderBy(F.col("n_enrolments").desc(), F.col("CO_CURSO").asc())
         .limit(n)
     )
     names = _current_courses(spark, lake_dir).select("CO_CURSO", "NO_CURSO")
-    return (
-        top.join(names, "CO_CURSO", "left")
-        .select("CO_CURSO", "NO_CURSO", "n_enrolments")
-        .orderBy(F.col("n_enrolments").desc(), F.col("CO_CURSO").asc())
+    ranked = top.join(names, "CO_CURSO", "left").withColumn(
+        "position",
+        F.row_number().over(Window.orderBy(F.col("n_enrolments").desc(), F.col("CO_CURSO").asc())).cast("int"),
     )
+    return ranked.select("position", "CO_CURSO", "NO_CURSO", "n_enrolments")
 
 
 def students_multiple_enrolments(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -427,15 +437,26 @@ def students_multiple_enrolments(spark: SparkSession, lake_dir: str) -> DataFram
     return per_student.groupBy("n_courses").agg(F.count(F.lit(1)).alias("n_students"))
 
 
-def student_age_histogram_by_modality(spark: SparkSession, lake_dir: str, width: int = 5) -> DataFrame:
-    """Current enrolments per modality and ``width``-year age bin (NULL age: NULL bin)."""
+def age_band(c: str = "NU_IDADE") -> F.Column:
+    """Census age bands: '<18', '18-24', '25-29', '30-39', '40-49', '50+', 'unknown'."""
+    age = F.col(c)
+    return (
+        F.when(age.isNull(), F.lit("unknown"))
+        .when(age < 18, F.lit("<18"))
+        .when(age <= 24, F.lit("18-24"))
+        .when(age <= 29, F.lit("25-29"))
+        .when(age <= 39, F.lit("30-39"))
+        .when(age <= 49, F.lit("40-49"))
+        .otherwise(F.lit("50+"))
+    )
+
+
+def student_age_histogram_by_modality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current enrolments per modality (NULL is its own group) and age band."""
     return (
         _current(spark, lake_dir)
-        .select(
-            "TP_MODALIDADE_ENSINO",
-            (F.floor(F.col("NU_IDADE") / width) * width).cast("int").alias("age_bin_start"),
-        )
-        .groupBy("TP_MODALIDADE_ENSINO", "age_bin_start")
+        .select("TP_MODALIDADE_ENSINO", age_band().alias("age_band"))
+        .groupBy("TP_MODALIDADE_ENSINO", "age_band")
         .agg(F.count(F.lit(1)).alias("n_enrolments"))
     )
 
@@ -526,15 +547,13 @@ def cast_student_codes(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-# Rules a landed student row must pass, in the order they are checked.
+# Rules a landed student row must pass, in the order they are checked.  The
+# first, unknown_course, needs the course table (a ``known_course`` flag).
 STUDENT_RULES = (
-    ("missing_student_id", "ID_ALUNO IS NULL"),
-    ("missing_course", "CO_CURSO IS NULL"),
-    ("unknown_institution", "CO_IES IS NULL"),
+    ("unknown_course", "NOT known_course"),
     ("bad_sex_code", "TP_SEXO IS NULL OR TP_SEXO NOT IN ('1', '2')"),
-    ("implausible_age", "NU_IDADE IS NULL OR NU_IDADE < 10 OR NU_IDADE > 110"),
-    ("bad_status", "TP_SITUACAO IS NULL OR TP_SITUACAO NOT BETWEEN 2 AND 7"),
-    ("bad_birth_state", "SG_UF_NASCIMENTO IS NOT NULL AND NOT SG_UF_NASCIMENTO RLIKE '^[A-Z]{2}$'"),
+    ("bad_age", "NU_IDADE IS NULL OR NU_IDADE < 14 OR NU_IDADE > 100"),
+    ("wrong_year", "NU_ANO_CENSO IS NULL OR NU_ANO_CENSO <> 2019"),
 )
 
 
@@ -546,15 +565,46 @@ def first_broken_rule(rules=STUDENT_RULES) -> F.Column:
     return expr
 
 
-def validate_students_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Student rows failing a basic rule, with the first rule they break.
+def with_student_checks(students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Add ``reason``: the first rule a student row breaks, NULL when it passes.
+
+    Course codes are de-duplicated before the join, so the join meets one row per
+    course; adaptive execution broadcasts that side when small and splits the
+    partitions of hot courses otherwise."""
+    known = courses.select("CO_CURSO").distinct().withColumn("known_course", F.lit(True))
+    flagged = students.join(known, "CO_CURSO", "left").withColumn(
+        "known_course", F.coalesce(F.col("known_course"), F.lit(False))
+    )
+    return flagged.withColumn("reason", first_broken_rule()).select(*students.columns, "reason")
 
-    The rows are written to a quarantine folder of the run and returned from it."""
-    students = _students(spark, lake_dir)
-    failing = students.withColumn("rule", first_broken_rule()).where(F.col("rule").isNotNull())
-    target = workspace(spark, "student_quarantine")
-    write_parquet(failing, target)
-    return spark.read.parquet(target)
+
+def quarantine_students(
+    spark: SparkSession, students: DataFrame, courses: DataFrame, processed: str, quarantine: str
+) -> DataFrame:
+    """Write passing rows to ``processed`` and failing rows (all columns plus
+    ``reason``) to ``quarantine``; return ``passing, failing`` row counts (counted
+    from the written files' footers)."""
+    checked = with_student_checks(students, courses).persist()
+    try:
+        write_parquet(checked.where(F.col("reason").isNull()).drop("reason"), processed)
+        write_parquet(checked.where(F.col("reason").isNotNull()), quarantine)
+    finally:
+        checked.unpersist()
+    counts = [(spark.read.parquet(processed).count(), spark.read.parquet(quarantine).count())]
+    return spark.createDataFrame(counts, "passing bigint, failing bigint")
+
+
+def validate_students_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Run the student checks and return the quarantined rows' key columns and reason."""
+    root = workspace(spark, "student_checks")
+    quarantine_students(
+        spark,
+        _students(spark, lake_dir),
+        lake_table(spark, lake_dir, "census_courses"),
+        f"{root}/processed",
+        f"{root}/quarantine",
+    )
+    return spark.read.parquet(f"{root}/quarantine").select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "reason")
 
 
 def normalize_course_names(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -689,10 +739,11 @@ FROM institutions i
 LEFT JOIN (SELECT CO_IES, count(*) AS n FROM cur WHERE TP_SITUACAO = 2 GROUP BY 1) a ON i.CO_IES = a.CO_IES"""
 
 STUDENT_FACULTY_RATIO_SQL = _CURRENT_SQL + """
-SELECT i.CO_IES, i.SG_UF, coalesce(a.n, 0) AS n_active, coalesce(f.n, 0) AS n_faculty,
-       CASE WHEN coalesce(f.n, 0) > 0 THEN coalesce(a.n, 0)::DOUBLE / f.n END AS students_per_faculty
+SELECT i.CO_IES, coalesce(a.n, 0) AS n_students, coalesce(f.n, 0) AS n_faculty,
+       CASE WHEN coalesce(f.n, 0) > 0 THEN coalesce(a.n, 0)::DOUBLE / f.n END AS ratio
 FROM institutions i
-LEFT JOIN (SELECT CO_IES, count(*) AS n FROM cur WHERE TP_SITUACAO = 2 GROUP BY 1) a ON i.CO_IES = a.CO_IES
+LEFT JOIN (SELECT CO_IES, count(DISTINCT ID_ALUNO) AS n FROM cur WHERE TP_SITUACAO = 2 GROUP BY 1) a
+  ON i.CO_IES = a.CO_IES
 LEFT JOIN (SELECT CO_IES, count(DISTINCT ID_DOCENTE) AS n FROM census_faculty GROUP BY 1) f ON i.CO_IES = f.CO_IES"""
 
 COURSE_ENROLMENT_PARETO_SQL = _CURRENT_SQL + """
@@ -702,7 +753,8 @@ FROM (SELECT CO_CURSO, count(*) AS n FROM cur GROUP BY 1)
 WINDOW w AS (ORDER BY n DESC, CO_CURSO)"""
 
 TOP_COURSES_BY_ENROLMENT_SQL = _CURRENT_SQL + """
-SELECT t.CO_CURSO, cc.NO_CURSO, t.n AS n_enrolments
+SELECT row_number() OVER (ORDER BY t.n DESC, t.CO_CURSO)::INT AS position, t.CO_CURSO, cc.NO_CURSO,
+       t.n AS n_enrolments
 FROM (SELECT CO_CURSO, count(*) AS n FROM cur GROUP BY 1 ORDER BY n DESC, CO_CURSO LIMIT 20) t
 LEFT JOIN cc ON t.CO_CURSO = cc.CO_CURSO"""
 
@@ -711,9 +763,21 @@ SELECT n_courses, count(*) AS n_students
 FROM (SELECT ID_ALUNO, count(DISTINCT CO_CURSO) AS n_courses FROM census_students GROUP BY 1) GROUP BY 1"""
 
 STUDENT_AGE_HISTOGRAM_BY_MODALITY_SQL = _CURRENT_SQL + """
-SELECT TP_MODALIDADE_ENSINO, (floor(NU_IDADE / 5) * 5)::INT AS age_bin_start, count(*) AS n_enrolments
+SELECT TP_MODALIDADE_ENSINO,
+       CASE WHEN NU_IDADE IS NULL THEN 'unknown' WHEN NU_IDADE < 18 THEN '<18' WHEN NU_IDADE <= 24 THEN '18-24'
+            WHEN NU_IDADE <= 29 THEN '25-29' WHEN NU_IDADE <= 39 THEN '30-39' WHEN NU_IDADE <= 49 THEN '40-49'
+            ELSE '50+' END AS age_band,
+       count(*) AS n_enrolments
 FROM cur GROUP BY ALL"""
 
+VALIDATE_STUDENTS_QUARANTINE_SQL = """
+SELECT ID_ALUNO, CO_CURSO, DT_CARGA,
+       CASE WHEN CO_CURSO NOT IN (SELECT CO_CURSO FROM census_courses) THEN 'unknown_course'
+            WHEN TP_SEXO IS NULL OR TP_SEXO NOT IN ('1', '2') THEN 'bad_sex_code'
+            WHEN NU_IDADE IS NULL OR NU_IDADE NOT BETWEEN 14 AND 100 THEN 'bad_age'
+            WHEN NU_ANO_CENSO IS NULL OR NU_ANO_CENSO <> 2019 THEN 'wrong_year' END AS reason
+FROM census_students WHERE reason IS NOT NULL"""
+
 ENROLMENT_STATUS_TRANSITIONS_SQL = """
 WITH d AS (SELECT DISTINCT ID_ALUNO, CO_CURSO, DT_CARGA, TP_SITUACAO FROM census_students),
 f AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY ID_ALUNO, CO_CURSO ORDER BY DT_CARGA, TP_SITUACAO) = 1),

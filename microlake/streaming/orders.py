@@ -42,6 +42,12 @@ def instant_wall_clock(c: Column) -> Column:
     )
 
 
+def hour_start(c: str) -> Column:
+    """Start of the whole wall-clock hour of a ``timestamp_ntz``, as ``timestamp_ntz``
+    (epoch-aligned tumbling window, so no session time zone is involved)."""
+    return instant_wall_clock(F.window(wall_clock_instant(c), "1 hour").start)
+
+
 def order_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(ORDER_SCHEMA)
     if files_per_trigger:
@@ -85,7 +91,7 @@ def run_basket_totals(spark, source, sink_root, checkpoint, files_per_trigger=No
 def run_hourly_value(spark, source, sink_root, checkpoint, files_per_trigger=None, available_now=True):
     """Start the hourly order value stream that accepts any lateness."""
     stream = order_stream(spark, source, files_per_trigger).dropDuplicates(["message_id"])
-    agg = _totals(stream.withColumn("window_start", F.date_trunc("HOUR", "created_at")), "window_start")
+    agg = _totals(stream.withColumn("window_start", hour_start("created_at")), "window_start")
     return _run_upsert(agg, SnapshotTable(spark, sink_root), ["window_start"], checkpoint, available_now=available_now)
 
 

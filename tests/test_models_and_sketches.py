@@ -32,9 +32,41 @@ def test_kmeans_profiles_cover_all_rows(spark, data_dir):
     assert prof.agg(F.sum("n_rows")).first()[0] == lake_table(spark, path, "measures").count()
 
 
-def test_logistic_outcome_rises_with_glucose(spark, data_dir):
-    coef = dict(models.train_outcome_logistic(spark, f"{data_dir}/sf0.01").collect())
-    assert coef["_c1"] > 0 and "intercept" in coef
+def _newton_logistic(x, y, reg):
+    """Minimize mean log loss + reg/2 * |w|^2 (intercept unpenalized) by Newton steps."""
+    import numpy as np
+
+    n, d = x.shape
+    a = np.hstack([np.ones((n, 1)), x])
+    beta = np.zeros(d + 1)
+    pen = np.full(d + 1, reg)
+    pen[0] = 0.0
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-a @ beta))
+        grad = a.T @ (p - y) / n + pen * beta
+        hess = (a.T * (p * (1 - p))) @ a / n + np.diag(pen)
+        step = np.linalg.solve(hess, grad)
+        beta -= step
+        if np.abs(step).max() < 1e-13:
+            break
+    return beta
+
+
+def test_logistic_coefficients_match_direct_solution(spark, data_dir):
+    import numpy as np
+
+    for lake in ("sf0.01", "odd"):
+        path = f"{data_dir}/{lake}"
+        got = dict(models.train_outcome_logistic(spark, path).collect())
+        rows = [r for r in lake_table(spark, path, "measures").collect() if all(v is not None for v in r)]
+        data = np.array([[float(v) for v in r] for r in rows])
+        x, y = data[:, :8], data[:, 8]
+        z = (x - x.mean(axis=0)) / x.std(axis=0)
+        beta = _newton_logistic(z, y, 0.01)
+        want = dict(zip(["intercept"] + [f"_c{i}" for i in range(8)], beta))
+        assert got.keys() == want.keys()
+        for k, v in want.items():
+            assert abs(got[k] - v) <= max(1e-3 * abs(v), 1e-4), (lake, k, got[k], v)
 
 
 def test_approx_distinct_students_within_5_percent(spark, data_dir):

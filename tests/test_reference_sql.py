@@ -20,6 +20,9 @@ CASES = {
     "seat_occupancy_by_course": (census.seat_occupancy_by_course, census.SEAT_OCCUPANCY_BY_COURSE_SQL),
     "rank_institutions_by_state": (census.rank_institutions_by_state, census.RANK_INSTITUTIONS_BY_STATE_SQL),
     "student_faculty_ratio": (census.student_faculty_ratio, census.STUDENT_FACULTY_RATIO_SQL),
+    "validate_students_quarantine": (
+        census.validate_students_quarantine, census.VALIDATE_STUDENTS_QUARANTINE_SQL),
+    "unsafe_archive_members": (archives.unsafe_archive_members, archives.UNSAFE_ARCHIVE_MEMBERS_SQL),
     "course_enrolment_pareto": (census.course_enrolment_pareto, census.COURSE_ENROLMENT_PARETO_SQL),
     "top_courses_by_enrolment": (census.top_courses_by_enrolment, census.TOP_COURSES_BY_ENROLMENT_SQL),
     "students_multiple_enrolments": (

@@ -36,7 +36,7 @@ def test_hourly_value_matches_batch(spark, data_dir, tmp_dir):
     src, sink, ck = f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ck"
     _write_slices(msgs, src, "received_at", 3)
     order_streams.run_hourly_value(spark, src, sink, ck, files_per_trigger=1).awaitTermination()
-    want = orders.totals_by(msgs.withColumn("window_start", F.date_trunc("HOUR", "created_at")), "window_start")
+    want = orders.totals_by(msgs.withColumn("window_start", order_streams.hour_start("created_at")), "window_start")
     got = order_streams.read_sink(spark, sink)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
 
@@ -48,7 +48,7 @@ def test_watermarked_hourly_value_drops_only_late_messages(spark, data_dir, tmp_
     _write_slices(msgs, src, "received_at", 3)
     order_streams.run_hourly_value_watermarked(spark, src, sink, ck, files_per_trigger=1).awaitTermination()
     got = order_streams.read_sink(spark, sink)
-    batch = orders.totals_by(msgs.withColumn("window_start", F.date_trunc("HOUR", "created_at")), "window_start")
+    batch = orders.totals_by(msgs.withColumn("window_start", order_streams.hour_start("created_at")), "window_start")
     joined = got.alias("g").join(batch.alias("b"), "window_start")
     assert joined.count() == got.count()
     assert joined.where(F.col("g.n_messages") > F.col("b.n_messages")).count() == 0
