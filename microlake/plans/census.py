@@ -578,33 +578,38 @@ def with_student_checks(students: DataFrame, courses: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", first_broken_rule()).select(*students.columns, "reason")
 
 
-def quarantine_students(
-    spark: SparkSession, students: DataFrame, courses: DataFrame, processed: str, quarantine: str
-) -> DataFrame:
-    """Write passing rows to ``processed`` and failing rows (all columns plus
-    ``reason``) to ``quarantine``; return ``passing, failing`` row counts (counted
-    from the written files' footers)."""
-    checked = with_student_checks(students, courses).persist()
-    try:
-        write_parquet(checked.where(F.col("reason").isNull()).drop("reason"), processed)
-        write_parquet(checked.where(F.col("reason").isNotNull()), quarantine)
-    finally:
-        checked.unpersist()
-    counts = [(spark.read.parquet(processed).count(), spark.read.parquet(quarantine).count())]
-    return spark.createDataFrame(counts, "passing bigint, failing bigint")
+def quarantine_students(spark: SparkSession, students: DataFrame, courses: DataFrame, root: str) -> DataFrame:
+    """Check student rows in one pass and write them under ``root`` partitioned by
+    outcome: passing rows to ``root/outcome=passed`` (the processed table) and
+    failing rows, all columns plus ``reason``, to ``root/outcome=quarantined``.
+    Returns ``passing, failing`` row counts, read from the written files' footers."""
+    checked = with_student_checks(students, courses).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    )
+    write_parquet(checked, root, partition_by="outcome")
+    written = spark.read.parquet(root)
+    counts = written.groupBy().agg(
+        F.count_if(F.col("outcome") == "passed").alias("passing"),
+        F.count_if(F.col("outcome") == "quarantined").alias("failing"),
+    )
+    return counts
+
+
+def processed_students(spark: SparkSession, root: str) -> DataFrame:
+    """Passing rows written by :func:`quarantine_students`."""
+    return spark.read.parquet(root).where(F.col("outcome") == "passed").drop("outcome", "reason")
+
+
+def quarantined_students(spark: SparkSession, root: str) -> DataFrame:
+    """Failing rows, all columns plus ``reason``, written by :func:`quarantine_students`."""
+    return spark.read.parquet(root).where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def validate_students_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run the student checks and return the quarantined rows' key columns and reason."""
     root = workspace(spark, "student_checks")
-    quarantine_students(
-        spark,
-        _students(spark, lake_dir),
-        lake_table(spark, lake_dir, "census_courses"),
-        f"{root}/processed",
-        f"{root}/quarantine",
-    )
-    return spark.read.parquet(f"{root}/quarantine").select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "reason")
+    quarantine_students(spark, _students(spark, lake_dir), lake_table(spark, lake_dir, "census_courses"), root)
+    return quarantined_students(spark, root).select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "reason")
 
 
 def normalize_course_names(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -61,3 +61,16 @@ def test_enrolment_merge_is_order_and_split_independent(spark, data_dir, tmp_dir
     # Applying a load again under a new name changes nothing either.
     merge_enrolment_load(table, loads.where(F.col("_load") == 1).drop("_load"), tag="again")
     assert_same_rows(spark_rows(table.read()), want)
+
+
+def test_student_quarantine_splits_every_row(spark, data_dir, tmp_dir):
+    from microlake.plans.census import processed_students, quarantine_students, quarantined_students
+
+    path = f"{data_dir}/odd"
+    students = spark.read.parquet(f"{path}/census_students.parquet")
+    courses = spark.read.parquet(f"{path}/census_courses.parquet")
+    counts = quarantine_students(spark, students, courses, f"{tmp_dir}/checks").first()
+    assert counts.passing + counts.failing == students.count()
+    assert processed_students(spark, f"{tmp_dir}/checks").columns == students.columns
+    bad = quarantined_students(spark, f"{tmp_dir}/checks")
+    assert bad.columns == students.columns + ["reason"] and bad.count() == counts.failing
