@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from microlake.plans import census, exams, models
+from microlake.plans import enrolments, exams, models
 from microlake.plans.lake import lake_table
 
 
@@ -72,7 +72,7 @@ def test_logistic_coefficients_match_direct_solution(spark, data_dir):
 def test_approx_distinct_students_within_5_percent(spark, data_dir):
     for lake in ("sf0.01", "odd"):
         path = f"{data_dir}/{lake}"
-        est = dict(census.approx_distinct_students_by_state(spark, path).collect())
+        est = dict(enrolments.approx_distinct_students_by_state(spark, path).collect())
         exact = dict(
             lake_table(spark, path, "census_students")
             .join(lake_table(spark, path, "institutions"), "CO_IES")

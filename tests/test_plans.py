@@ -2,7 +2,7 @@
 per-course joins meet aggregated rows, no Python runs in SQL queries."""
 
 
-from microlake.plans import census, exams, orders
+from microlake.plans import enrolments, exams, orders
 from microlake.plans.census import with_sex_recode
 from microlake.plans.lake import STUDENTS_SCHEMA
 from microlake.sources.delimited import CENSUS_PIPE_LATIN1, read_delimited
@@ -42,7 +42,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
 
 
 def test_course_join_sees_one_row_per_course(spark, data_dir):
-    text = formatted(census.female_share_by_area(spark, f"{data_dir}/sf0.01"))
+    text = formatted(enrolments.female_share_by_area(spark, f"{data_dir}/sf0.01"))
     # The enrolment side is aggregated per course before the join.
     join_at = text.index("Join")
     assert "HashAggregate" in text[join_at:]
@@ -55,7 +55,7 @@ def test_payload_queries_stay_in_the_jvm(spark, data_dir):
 
 
 def test_pareto_has_no_single_partition_window_over_courses(spark, data_dir):
-    df = census.course_enrolment_pareto(spark, f"{data_dir}/sf0.01")
+    df = enrolments.course_enrolment_pareto(spark, f"{data_dir}/sf0.01")
     rows = df.orderBy("position").collect()
     assert rows[-1].cum_share == 1.0 and [r.position for r in rows] == list(range(1, len(rows) + 1))
     # Rows are windowed within their range partition (from the checkpointed, range-

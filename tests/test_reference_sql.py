@@ -3,7 +3,7 @@ on the regular tables and on the small copy with nulls, repeats and repeated key
 
 import pytest
 
-from microlake.plans import archives, census, exams, measures, orders, passengers
+from microlake.plans import archives, census, enrolments, exams, faculty, measures, orders, passengers
 from tests.conftest import duck_for
 from tests.helpers import assert_matches_sql
 
@@ -14,35 +14,35 @@ CASES = {
         archives.archive_landing_volume_by_year, archives.ARCHIVE_LANDING_VOLUME_BY_YEAR_SQL),
     "list_archive_members": (archives.list_archive_members, archives.LIST_ARCHIVE_MEMBERS_SQL),
     "enrolments_by_institution_status": (
-        census.enrolments_by_institution_status, census.ENROLMENTS_BY_INSTITUTION_STATUS_SQL),
-    "female_share_by_area": (census.female_share_by_area, census.FEMALE_SHARE_BY_AREA_SQL),
-    "distance_share_by_state": (census.distance_share_by_state, census.DISTANCE_SHARE_BY_STATE_SQL),
-    "seat_occupancy_by_course": (census.seat_occupancy_by_course, census.SEAT_OCCUPANCY_BY_COURSE_SQL),
-    "rank_institutions_by_state": (census.rank_institutions_by_state, census.RANK_INSTITUTIONS_BY_STATE_SQL),
-    "student_faculty_ratio": (census.student_faculty_ratio, census.STUDENT_FACULTY_RATIO_SQL),
+        enrolments.enrolments_by_institution_status, enrolments.ENROLMENTS_BY_INSTITUTION_STATUS_SQL),
+    "female_share_by_area": (enrolments.female_share_by_area, enrolments.FEMALE_SHARE_BY_AREA_SQL),
+    "distance_share_by_state": (enrolments.distance_share_by_state, enrolments.DISTANCE_SHARE_BY_STATE_SQL),
+    "seat_occupancy_by_course": (enrolments.seat_occupancy_by_course, enrolments.SEAT_OCCUPANCY_BY_COURSE_SQL),
+    "rank_institutions_by_state": (enrolments.rank_institutions_by_state, enrolments.RANK_INSTITUTIONS_BY_STATE_SQL),
+    "student_faculty_ratio": (enrolments.student_faculty_ratio, enrolments.STUDENT_FACULTY_RATIO_SQL),
     "validate_students_quarantine": (
         census.validate_students_quarantine, census.VALIDATE_STUDENTS_QUARANTINE_SQL),
     "unsafe_archive_members": (archives.unsafe_archive_members, archives.UNSAFE_ARCHIVE_MEMBERS_SQL),
-    "course_enrolment_pareto": (census.course_enrolment_pareto, census.COURSE_ENROLMENT_PARETO_SQL),
-    "top_courses_by_enrolment": (census.top_courses_by_enrolment, census.TOP_COURSES_BY_ENROLMENT_SQL),
+    "course_enrolment_pareto": (enrolments.course_enrolment_pareto, enrolments.COURSE_ENROLMENT_PARETO_SQL),
+    "top_courses_by_enrolment": (enrolments.top_courses_by_enrolment, enrolments.TOP_COURSES_BY_ENROLMENT_SQL),
     "students_multiple_enrolments": (
-        census.students_multiple_enrolments, census.STUDENTS_MULTIPLE_ENROLMENTS_SQL),
+        enrolments.students_multiple_enrolments, enrolments.STUDENTS_MULTIPLE_ENROLMENTS_SQL),
     "student_age_histogram_by_modality": (
-        census.student_age_histogram_by_modality, census.STUDENT_AGE_HISTOGRAM_BY_MODALITY_SQL),
+        enrolments.student_age_histogram_by_modality, enrolments.STUDENT_AGE_HISTOGRAM_BY_MODALITY_SQL),
     "enrolment_status_transitions": (
-        census.enrolment_status_transitions, census.ENROLMENT_STATUS_TRANSITIONS_SQL),
-    "dedupe_student_rows": (census.dedupe_student_rows, census.DEDUPE_STUDENT_ROWS_SQL),
+        enrolments.enrolment_status_transitions, enrolments.ENROLMENT_STATUS_TRANSITIONS_SQL),
+    "dedupe_student_rows": (enrolments.dedupe_student_rows, enrolments.DEDUPE_STUDENT_ROWS_SQL),
     "current_courses": (census.current_courses, census.CURRENT_COURSES_SQL),
-    "orphan_course_references": (census.orphan_course_references, census.ORPHAN_COURSE_REFERENCES_SQL),
-    "profile_student_columns": (census.profile_student_columns, census.PROFILE_STUDENT_COLUMNS_SQL),
-    "clean_person_names": (census.clean_person_names, census.CLEAN_PERSON_NAMES_SQL),
-    "cast_student_codes": (census.cast_student_codes, census.CAST_STUDENT_CODES_SQL),
-    "normalize_course_names": (census.normalize_course_names, census.NORMALIZE_COURSE_NAMES_SQL),
+    "orphan_course_references": (enrolments.orphan_course_references, enrolments.ORPHAN_COURSE_REFERENCES_SQL),
+    "profile_student_columns": (enrolments.profile_student_columns, enrolments.PROFILE_STUDENT_COLUMNS_SQL),
+    "clean_person_names": (enrolments.clean_person_names, enrolments.CLEAN_PERSON_NAMES_SQL),
+    "cast_student_codes": (enrolments.cast_student_codes, enrolments.CAST_STUDENT_CODES_SQL),
+    "normalize_course_names": (enrolments.normalize_course_names, enrolments.NORMALIZE_COURSE_NAMES_SQL),
     "faculty_by_institution_degree": (
-        census.faculty_by_institution_degree, census.FACULTY_BY_INSTITUTION_DEGREE_SQL),
+        faculty.faculty_by_institution_degree, faculty.FACULTY_BY_INSTITUTION_DEGREE_SQL),
     "faculty_sex_share_by_category": (
-        census.faculty_sex_share_by_category, census.FACULTY_SEX_SHARE_BY_CATEGORY_SQL),
-    "recode_sex_strict": (census.recode_sex_strict, census.RECODE_SEX_STRICT_SQL),
+        faculty.faculty_sex_share_by_category, faculty.FACULTY_SEX_SHARE_BY_CATEGORY_SQL),
+    "recode_sex_strict": (faculty.recode_sex_strict, faculty.RECODE_SEX_STRICT_SQL),
     "register_lake_tables": (census.register_lake_tables, census.REGISTER_LAKE_TABLES_SQL),
     "normalize_exam_scores": (exams.normalize_exam_scores, exams.NORMALIZE_EXAM_SCORES_SQL),
     "parse_all_exam_scores": (exams.parse_all_exam_scores, exams.PARSE_ALL_EXAM_SCORES_SQL),
@@ -72,8 +72,8 @@ CASES = {
         measures.measures_correlation_matrix, measures.MEASURES_CORRELATION_MATRIX_SQL),
     "measures_zero_as_missing": (measures.measures_zero_as_missing, measures.MEASURES_ZERO_AS_MISSING_SQL),
     "exam_score_by_sex_and_group": (exams.exam_score_by_sex_and_group, exams.EXAM_SCORE_BY_SEX_AND_GROUP_SQL),
-    "course_seats_by_state": (census.course_seats_by_state, census.COURSE_SEATS_BY_STATE_SQL),
-    "dropout_share_by_area": (census.dropout_share_by_area, census.DROPOUT_SHARE_BY_AREA_SQL),
+    "course_seats_by_state": (enrolments.course_seats_by_state, enrolments.COURSE_SEATS_BY_STATE_SQL),
+    "dropout_share_by_area": (enrolments.dropout_share_by_area, enrolments.DROPOUT_SHARE_BY_AREA_SQL),
 }
 
 
