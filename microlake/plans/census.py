@@ -289,7 +289,7 @@ def register_lake_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 # ---------------------------------------------------------------------------
 
 # Ties between different rows on (DT_CARGA, TP_SITUACAO) are broken by the

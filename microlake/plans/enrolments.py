@@ -344,7 +344,7 @@ def normalize_course_names(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 # ---------------------------------------------------------------------------
 
 ENROLMENTS_BY_INSTITUTION_STATUS_SQL = _CURRENT_SQL + """

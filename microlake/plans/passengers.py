@@ -137,7 +137,7 @@ if __name__ == "__main__":
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 # ---------------------------------------------------------------------------
 
 PREVIEW_PASSENGERS_SQL = "SELECT * FROM passengers ORDER BY passenger_id LIMIT 20"

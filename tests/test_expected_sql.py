@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on the same tables,
+"""Every query with expected-result SQL gives the same rows as DuckDB on the same tables,
 on the regular tables and on the small copy with nulls, repeats and repeated keys."""
 
 import pytest
@@ -85,7 +85,7 @@ def lake(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, lake, name):
+def test_matches_expected_sql(spark, lake, name):
     path, con = lake
     fn, sql = CASES[name]
     assert_matches_sql(fn(spark, path), con, sql)
