@@ -97,3 +97,21 @@ def test_quartiles_within_rank_error(spark, data_dir):
         n = len(vals)
         ranks = [i for i, v in enumerate(vals, start=1) if v == r.score]
         assert ranks and min(abs(k - r.q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_kmeans_assigns_every_row_to_its_nearest_center(spark, data_dir):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    measures = lake_table(spark, f"{data_dir}/odd", "measures")
+    model = models.fit_measure_clusters(measures, k=4)
+    centers = np.array(model.stages[-1].clusterCenters())
+    rows = (
+        model.transform(measures.select(*[F.col(c).cast("double").alias(c) for c in models.MEASURE_COLUMNS]))
+        .select(vector_to_array("features").alias("f"), "cluster")
+        .collect()
+    )
+    assert len(rows) == measures.count()
+    feats = np.array([r.f for r in rows])
+    nearest = np.argmin(((feats[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == np.array([r.cluster for r in rows])).mean() > 0.999
