@@ -91,3 +91,68 @@ def parse_landed_lines(
 
 def _escape_regex(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
+
+
+LINES_SCHEMA = "file_uri string, line_no bigint, line binary"
+
+
+def _line_batches(batch_rows: int = 65536, chunk: int = 8 << 20):
+    def run(batches):
+        import pyarrow as pa
+
+        from microlake.sources.archives import _open_fs
+
+        schema = pa.schema([("file_uri", pa.string()), ("line_no", pa.int64()), ("line", pa.binary())])
+
+        def emit(uri, nos, lines):
+            return pa.RecordBatch.from_pydict(
+                {"file_uri": [uri] * len(nos), "line_no": nos, "line": lines}, schema=schema
+            )
+
+        for batch in batches:
+            for uri in batch.column("path").to_pylist():
+                fs, path = _open_fs(uri)
+                nos, lines, no, rest = [], [], 0, b""
+                with fs.open_input_stream(path) as fh:
+                    while True:
+                        buf = fh.read(chunk)
+                        if not buf:
+                            break
+                        parts = (rest + buf).split(b"\n")
+                        rest = parts.pop()
+                        for part in parts:
+                            no += 1
+                            nos.append(no)
+                            lines.append(part)
+                            if len(nos) >= batch_rows:
+                                yield emit(uri, nos, lines)
+                                nos, lines = [], []
+                if rest:
+                    no += 1
+                    nos.append(no)
+                    lines.append(rest)
+                if nos:
+                    yield emit(uri, nos, lines)
+
+    return run
+
+
+def read_line_files(paths: DataFrame) -> DataFrame:
+    """Raw lines of landed files: ``file_uri, line_no, line`` for every file in
+    ``paths`` (a DataFrame with a ``path`` column, e.g. a ``binaryFile`` listing with
+    its content pruned).
+
+    Line numbers are positions within a file, so each file is read by one task,
+    streamed in fixed-size chunks (never held whole); files are spread over tasks
+    by a hash of their path.
+    """
+    n = max(1, paths.sparkSession.sparkContext.defaultParallelism)
+    return paths.select("path").repartition(n, "path").mapInArrow(_line_batches(), LINES_SCHEMA)
+
+
+def list_files(spark, folder: str, pattern: str | None = None) -> DataFrame:
+    """Paths of the files in ``folder`` (content is not read)."""
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(folder).select("path")

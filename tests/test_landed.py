@@ -97,3 +97,43 @@ def test_edge_lines(spark):
     assert got[6].NO_ALUNO == "José" and got[6].NU_IDADE == "30"
     assert got[7].ID_ALUNO == " "
     assert headers_differing_from_first(df).count() == 0
+
+
+def _write_raw_files(rows, folder):
+    """Write each landed file's lines back to a raw file (lines joined by newlines)."""
+    import os
+
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_uri, []).append((r.line_no, bytes(r.line)))
+    names = {}
+    for i, (uri, lines) in enumerate(sorted(files.items())):
+        name = os.path.join(folder, f"part-{i:03d}.CSV")
+        with open(name, "wb") as fh:
+            fh.write(b"\n".join(line for _, line in sorted(lines)) + b"\n")
+        names[f"file:{name}"] = uri
+    return names
+
+
+def test_raw_files_read_back_line_by_line(spark, lines, tmp_path):
+    from microlake.sources.landed import list_files, read_line_files
+
+    path, rows = lines
+    names = _write_raw_files(rows, str(tmp_path))
+    got = read_line_files(list_files(spark, str(tmp_path))).collect()
+    back = [(names[r.file_uri], r.line_no, bytes(r.line)) for r in got]
+    want = [(r.file_uri, r.line_no, bytes(r.line)) for r in rows]
+    assert sorted(back) == sorted(want)
+
+
+def test_raw_landed_stream_matches_batch_parse(spark, lines, tmp_path):
+    from microlake.streaming import students as student_streams
+
+    path, rows = lines
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = _write_raw_files(rows, str(landing))
+    target, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    student_streams.run_raw_landed_ingest(spark, str(landing), target, ck, files_per_trigger=7).awaitTermination()
+    got = [(names[r[0]], *r[1:]) for r in spark_rows(student_streams.read_landed(spark, target))]
+    assert_same_rows(got, brute_force(rows))
