@@ -14,6 +14,7 @@ registers it.  Two notions recur in the analytics built on these tables
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from microlake.sinks.parquet import write_parquet
 from microlake.sinks.snapshots import SnapshotTable
 from microlake.sources.delimited import CENSUS_PIPE_LATIN1, Dialect, read_delimited
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------------------
 # Conversion jobs
 # ---------------------------------------------------------------------------
@@ -262,7 +265,8 @@ def validate_students_quarantine(spark: SparkSession, lake_dir: str) -> DataFram
     """Run the student checks and return the quarantined rows' key columns and reason."""
     root = workspace(spark, "student_checks")
     students = lake_table(spark, lake_dir, "census_students")
-    quarantine_students(spark, students, lake_table(spark, lake_dir, "census_courses"), root)
+    counts = quarantine_students(spark, students, lake_table(spark, lake_dir, "census_courses"), root).first()
+    log.info("student checks: %d rows passed, %d quarantined", counts.passing, counts.failing)
     return quarantined_students(spark, root).select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "reason")
 
 

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from microlake.plans.lake import lake_table
-from microlake.sources.landed import STUDENT_HEADER, header_mismatches, parse_landed_lines
+from microlake.sources.landed import (
+    STUDENT_HEADER,
+    header_mismatches,
+    headers_differing_from_first,
+    parse_landed_lines,
+)
+
+log = logging.getLogger(__name__)
 
 
 def parse_landed_student_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return parse_landed_lines(lake_table(spark, lake_dir, "landing_lines"), STUDENT_HEADER)
+    """Parse every landed student line by its file's header, reporting (in the log)
+    the files whose header differs from the first file's."""
+    lines = lake_table(spark, lake_dir, "landing_lines")
+    for row in headers_differing_from_first(lines).collect():
+        log.warning("header of %s differs from the first file's: %s", row.file_uri, row.header)
+    return parse_landed_lines(lines, STUDENT_HEADER)
 
 
 def landed_header_mismatch(spark: SparkSession, lake_dir: str) -> DataFrame:
