@@ -2,9 +2,11 @@
 
 A payload is *qualifying* when it is a JSON object whose values are numbers or
 JSON null, and *valid* when every value is a number.  When a key repeats, its
-last value counts, as a JSON object read into a dictionary would behave.
-Everything here is plain Spark SQL (``from_json`` plus higher-order array
-functions), so it runs inside the JVM with no Python worker.
+last value counts, as a JSON object read into a dictionary would behave, and
+the rules apply to those final values.  The object is read once as
+``map<string,variant>``, which keeps every occurrence with its JSON type (so a
+quoted number is told apart from a number); everything is plain Spark SQL and
+runs inside the JVM with no Python worker.
 
 :func:`with_payload_fields` parses each payload once and derives every output
 from that parse; the column functions below are conveniences for single
@@ -19,16 +21,36 @@ from pyspark.sql import functions as F
 # Reasons a payload is set aside, in the order they are checked.
 REASONS = ("null_payload", "malformed", "not_object", "non_numeric_value", "null_value")
 
-_TMP = ("_pl_num", "_pl_text")
+_TMP = ("_pl_num", "_pl_typed", "_pl_text")
+
+# Variant type names of JSON numbers.
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parsed(p: Column) -> dict[str, Column]:
-    """The one-time parse a payload's outputs are derived from."""
-    return {"_pl_num": F.from_json(p, "map<string,double>"), "_pl_text": F.trim(p)}
+def _value_kind(v: Column) -> Column:
+    """``number``, ``null`` or ``other`` for one JSON value held as a variant."""
+    t = F.schema_of_variant(v)
+    return (
+        F.when(F.is_variant_null(v), F.lit("null"))
+        .when(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def _last_wins(entries: Column, keys: Column) -> Column:
+    """Keep the last occurrence of every key; a single size check when keys are distinct."""
+    dedup = F.filter(
+        entries,
+        lambda e, i: ~F.exists(
+            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
+            lambda x: x["key"] == e["key"],
+        ),
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(dedup)
 
 
 def _object_shaped(text: Column) -> Column:
@@ -37,33 +59,71 @@ def _object_shaped(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
-def _reason(p: Column, num: Column, text: Column) -> Column:
-    """Reason from the numeric parse; the full JSON validity check only runs for the
-    payloads that failed it (CASE branches are evaluated lazily)."""
+def _parsed(p: Column) -> dict[str, Column]:
+    """The parses a payload's outputs are derived from.
+
+    Most payloads read directly as ``map<string,double>`` (every value a number or
+    null).  Only objects for which that fails are read again as
+    ``map<string,variant>``, which keeps each value's JSON type: the final value of
+    every key (``key, kind, value``) then decides, so a string that a later repeat
+    of its key overrides does not count."""
+    text = F.trim(p)
+    num = F.from_json(p, "map<string,double>")
+    typed_all = F.transform(
+        F.map_entries(F.from_json(p, "map<string,variant>")),
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            _value_kind(e["value"]).alias("kind"),
+            F.try_variant_get(e["value"], "$", "double").alias("value"),
+        ),
+    )
+    typed = F.when(
+        num.isNull() & _object_shaped(text),
+        _last_wins(typed_all, F.transform(typed_all, lambda e: e["key"])),
+    )
+    return {"_pl_num": num, "_pl_typed": typed, "_pl_text": text}
+
+
+def _entries_of(num: Column, typed: Column) -> Column:
+    """``key, value`` of the final value of every key, or NULL when not an object."""
+    from_num = _last_wins(F.map_entries(num), F.map_keys(num))
+    from_typed = F.transform(
+        typed,
+        lambda e: F.struct(
+            e["key"].alias("key"), F.when(e["kind"] == "number", e["value"]).alias("value")
+        ),
+    )
+    return F.when(num.isNotNull(), from_num).otherwise(from_typed)
+
+
+def _reason(p: Column, num: Column, typed: Column, text: Column) -> Column:
+    """Reason from the final value of every key; the full JSON validity check only
+    runs for payloads that did not read as an object (CASE branches are lazy)."""
     is_json = F.get_json_object(p, "$").isNotNull()
+    numeric_object = num.isNotNull() & _object_shaped(text)
     return (
         F.when(p.isNull(), F.lit("null_payload"))
         .when(
-            num.isNotNull() & _object_shaped(text),
-            F.when(F.exists(F.map_values(num), lambda v: v.isNull()), F.lit("null_value")),
+            numeric_object,
+            F.when(F.exists(_entries_of(num, typed), lambda e: e["value"].isNull()), F.lit("null_value")),
+        )
+        .when(
+            typed.isNotNull(),
+            F.when(F.exists(typed, lambda e: e["kind"] == "other"), F.lit("non_numeric_value")).when(
+                F.exists(typed, lambda e: e["kind"] == "null"), F.lit("null_value")
+            ),
         )
-        .when(_object_shaped(text) & is_json, F.lit("non_numeric_value"))
         .when(is_json & ~text.startswith("{"), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 
 
-def _entries(num: Column, text: Column) -> Column:
-    entries = F.map_entries(num)
-    last_wins = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda x: x["key"] == e["key"],
-        ),
+def _entries(num: Column, typed: Column, text: Column) -> Column:
+    """Entries of a qualifying payload (final values all numbers or null)."""
+    qualifies = (num.isNotNull() & _object_shaped(text)) | (
+        typed.isNotNull() & ~F.exists(typed, lambda e: e["kind"] == "other")
     )
-    distinct_keys = F.size(F.array_distinct(F.map_keys(num))) == F.size(num)
-    return F.when(_object_shaped(text), F.when(distinct_keys, entries).otherwise(last_wins))
+    return F.when(qualifies, _entries_of(num, typed))
 
 
 def _sum(entries: Column) -> Column:
@@ -85,11 +145,11 @@ def with_payload_fields(
     """
     p = F.col(payload)
     staged = df.withColumns(_parsed(p))
-    num, text = (F.col(c) for c in _TMP)
+    num, typed, text = (F.col(c) for c in _TMP)
     staged = staged.withColumns(
         {
-            "_pl_reason": _reason(p, num, text),
-            "_pl_entries": _entries(num, text),
+            "_pl_reason": _reason(p, num, typed, text),
+            "_pl_entries": _entries(num, typed, text),
         }
     )
     outputs = {}
@@ -109,14 +169,14 @@ def payload_reason(c: Column | str) -> Column:
     numbers included) and ``null_value``, first that applies."""
     p = _col(c)
     parts = _parsed(p)
-    return _reason(p, parts["_pl_num"], parts["_pl_text"])
+    return _reason(p, parts["_pl_num"], parts["_pl_typed"], parts["_pl_text"])
 
 
 def payload_entries(c: Column | str) -> Column:
     """Entries of a qualifying payload, last value per key; NULL otherwise."""
     p = _col(c)
     parts = _parsed(p)
-    return _entries(parts["_pl_num"], parts["_pl_text"])
+    return _entries(parts["_pl_num"], parts["_pl_typed"], parts["_pl_text"])
 
 
 def payload_total(c: Column | str) -> Column:

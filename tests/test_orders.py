@@ -20,14 +20,12 @@ def _read(payload):
         return "malformed", None
     if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
         return "not_object", None
-    kv = pairs[1]
-    for _, v in kv:
-        if isinstance(v, (str, bool, list, tuple, dict)):
-            return "non_numeric_value", None
     last = {}
-    for k, v in kv:
+    for k, v in pairs[1]:
         last.pop(k, None)
         last[k] = v
+    if any(isinstance(v, (str, bool, list, tuple, dict)) for v in last.values()):
+        return "non_numeric_value", None
     if any(v is None for v in last.values()):
         return "null_value", last
     return None, last
