@@ -60,28 +60,37 @@ def order_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def parse_payload_map(spark: SparkSession, lake_dir: str) -> DataFrame:
-    msgs = distinct_messages(_payloads(spark, lake_dir), "payload")
+    """One row per qualifying message and distinct key: ``message_id, order_id, amount``.
+
+    Payloads are parsed where they are read and only the exploded rows are
+    de-duplicated (redeliveries are identical, so they explode identically): the
+    shuffle carries ids and amounts, not payload text."""
+    msgs = _payloads(spark, lake_dir).select("message_id", "payload")
     parsed = with_payload_fields(msgs, reason=None, entries="entries")
     # inline_outer (then dropping the NULL key it emits for an empty or NULL array)
-    # keeps the optimizer from inferring a size filter that would re-parse every
-    # payload below the de-duplication.
+    # keeps the optimizer from inferring a size filter that would parse twice.
     exploded = parsed.select("message_id", F.inline_outer("entries")).where(F.col("key").isNotNull())
     return exploded.select(
         "message_id", F.col("key").alias("order_id"), F.col("value").alias("amount")
-    )
+    ).distinct()
 
 
 def totals_by(messages: DataFrame, *keys) -> DataFrame:
-    """``n_messages, n_valid, total_value`` per key over distinct messages."""
+    """``n_messages, n_valid, total_value`` per key over distinct messages.
+
+    Each payload is parsed where it is read; redeliveries are identical, so they
+    parse identically and the de-duplication runs on ``message_id``, the keys and
+    the message's (valid, total), a narrow shuffle without the payload text."""
     key_cols = [k for k in keys if isinstance(k, str)]
-    return (
-        with_totals(distinct_messages(messages, "payload", *key_cols))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count_if("valid").alias("n_valid"),
-            F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_value"),
-        )
+    per_message = (
+        with_totals(messages.select("message_id", "payload", *key_cols))
+        .select("message_id", *key_cols, "valid", "total")
+        .distinct()
+    )
+    return per_message.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if("valid").alias("n_valid"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_value"),
     )
 
 
@@ -119,12 +128,12 @@ def order_amount_quantiles(spark: SparkSession, lake_dir: str, accuracy: int = 1
 
 
 def quarantine_bad_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Write failing messages with their reason to a quarantine folder and return it."""
-    bad = (
-        with_payload_fields(distinct_messages(_payloads(spark, lake_dir), "basket_id", "payload"), reason="reason")
-        .select("message_id", "basket_id", "reason")
-        .where(F.col("reason").isNotNull())
-    )
+    """Write failing messages with their reason to a quarantine folder and return it.
+
+    Payloads are checked where they are read, so only failing messages reach the
+    de-duplication shuffle."""
+    checked = with_payload_fields(_payloads(spark, lake_dir).select("message_id", "basket_id", "payload"))
+    bad = checked.where(F.col("reason").isNotNull()).select("message_id", "basket_id", "reason").distinct()
     target = workspace(spark, "payload_quarantine")
     write_parquet(bad, target)
     return spark.read.parquet(target)
