@@ -122,6 +122,11 @@ def test_refresh_from_archives_registers_three_tables(spark, tmp_path):
     make_zip(src / "partial.zip", {"dados/SUP_ALUNO_2019.CSV": students})
     counts = dict(refresh_census_lake(spark, str(src / "*.zip"), str(tmp_path / "lake")).collect())
     assert counts == {"students": 3, "faculty": 1, "courses": 2}
+    first = sorted(tuple(r) for r in spark.table("census_students").collect())
+    # A rerun into the same root replaces everything and leaves the same tables.
+    again = dict(refresh_census_lake(spark, str(src / "*.zip"), str(tmp_path / "lake")).collect())
+    assert again == counts
+    assert sorted(tuple(r) for r in spark.table("census_students").collect()) == first
     got = {r.ID_ALUNO: r for r in spark.table("census_students").collect()}
     assert (got[1].TP_SEXO, got[2].TP_SEXO, got[3].TP_SEXO) == ("F", "M", "M")
     assert got[1].NO_ALUNO == "João" and got[3].CO_IES is None

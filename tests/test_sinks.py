@@ -74,3 +74,14 @@ def test_student_quarantine_splits_every_row(spark, data_dir, tmp_dir):
     assert processed_students(spark, f"{tmp_dir}/checks").columns == students.columns
     bad = quarantined_students(spark, f"{tmp_dir}/checks")
     assert bad.columns == students.columns + ["reason"] and bad.count() == counts.failing
+
+
+def test_register_never_replaces_a_managed_table(spark, tmp_dir):
+    spark.sql("DROP TABLE IF EXISTS test_managed")
+    spark.range(3).write.saveAsTable("test_managed")
+    path = f"{tmp_dir}/other"
+    write_parquet(spark.range(5), path)
+    with pytest.raises(ValueError):
+        register_table(spark, "test_managed", path)
+    assert spark.table("test_managed").count() == 3
+    spark.sql("DROP TABLE test_managed")
