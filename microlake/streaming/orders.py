@@ -98,23 +98,56 @@ def run_hourly_value(spark, source, sink_root, checkpoint, files_per_trigger=Non
 def run_hourly_value_watermarked(
     spark, source, sink_root, checkpoint, lateness: str = "6 hours", files_per_trigger=None, available_now=True
 ):
-    """Start the hourly order value stream with a lateness limit on event time."""
+    """Start the hourly order value stream with a lateness limit on event time.
+
+    Windows whose end is more than ``lateness`` behind the latest event time seen
+    are closed: Spark drops their state, and the sink refuses further updates to
+    them.  (With de-duplication ahead of the windowed aggregation, a late row can
+    still reach the aggregation after its window's state was dropped; it would
+    start a fresh partial count, so the sink, not the state, is the guard.)  The
+    sink keeps ``last_event_time`` per window, the latest event seen in it."""
     stream = (
         order_stream(spark, source, files_per_trigger)
         .withColumn("event_time", wall_clock_instant("created_at"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["message_id"])
     )
-    agg = _totals(stream, F.window("event_time", "1 hour").alias("w"))
+    agg = (
+        with_totals(stream)
+        .groupBy(F.window("event_time", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.count_if("valid").alias("n_valid"),
+            F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_value"),
+            F.max("created_at").alias("last_event_time"),
+        )
+    )
+    sink = SnapshotTable(spark, sink_root)
 
-    def select(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            instant_wall_clock(F.col("w.start")).alias("window_start"), "n_messages", "n_valid", "total_value"
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select(
+            instant_wall_clock(F.col("w.start")).alias("window_start"),
+            "n_messages",
+            "n_valid",
+            "total_value",
+            "last_event_time",
         )
+        current = sink.read()
+        if current is not None:
+            latest = current.agg(F.max("last_event_time")).first()[0]
+            if latest is not None:
+                closed_before = F.lit(latest) - F.expr(f"INTERVAL {lateness}")
+                window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+                out = out.where(window_end > closed_before)
+        out = out.persist()
+        try:
+            sink.upsert(out, ["window_start"], tag=f"batch-{batch_id}")
+        finally:
+            out.unpersist()
 
-    return _run_upsert(
-        agg, SnapshotTable(spark, sink_root), ["window_start"], checkpoint, select, available_now=available_now
-    )
+    writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_sink(spark: SparkSession, sink_root: str) -> DataFrame | None:

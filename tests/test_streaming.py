@@ -76,3 +76,33 @@ def test_student_upserts_equal_current_enrolments(spark, data_dir, tmp_dir):
 
     got = SnapshotTable(spark, table).read()
     assert_same_rows(spark_rows(got), spark_rows(current_enrolment_rows(with_sex_recode(students))))
+
+
+def test_watermark_drops_only_messages_beyond_the_lateness_limit(spark, tmp_dir):
+    import datetime as dt
+
+    # Made-up order messages: event times and payloads are invented for the test.
+    def msg(mid, hour, minute, payload='{"1": 10.0}'):
+        t = dt.datetime(2021, 1, 1, hour, minute)
+        return (mid, 1, payload, t, t)
+
+    schema = order_streams.ORDER_SCHEMA
+    src, sink, ck = f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ck"
+    batches = [
+        [msg(1, 10, 0), msg(2, 10, 15)],
+        [msg(3, 20, 0)],  # moves the watermark to 14:00 with a 6 hour limit
+        [msg(4, 10, 30), msg(5, 15, 30), msg(1, 10, 0)],  # too late, in time, a redelivery
+        [msg(6, 10, 45), msg(7, 21, 0)],  # too late again, after the 10:00 state is gone
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    order_streams.run_hourly_value_watermarked(
+        spark, src, sink, ck, lateness="6 hours", files_per_trigger=1
+    ).awaitTermination()
+    got = {str(r.window_start): (r.n_messages, r.total_value) for r in order_streams.read_sink(spark, sink).collect()}
+    assert got == {
+        "2021-01-01 10:00:00": (2, 20.0),
+        "2021-01-01 20:00:00": (1, 10.0),
+        "2021-01-01 15:00:00": (1, 10.0),
+        "2021-01-01 21:00:00": (1, 10.0),
+    }
