@@ -192,15 +192,19 @@ def merge_course_load(table: SnapshotTable, load: DataFrame, tag: str | None = N
 def current_enrolments(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge the student table as one load into a fresh current-enrolment table."""
     table = SnapshotTable(spark, workspace(spark, "current_enrolments"))
-    merge_enrolment_load(table, lake_table(spark, lake_dir, "census_students"), tag="census_students")
-    return table.read()
+    students = lake_table(spark, lake_dir, "census_students")
+    merge_enrolment_load(table, students, tag="census_students")
+    current = table.read()
+    return current if current is not None else with_sex_recode(students.limit(0))
 
 
 def current_courses(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge the course table as one load into a fresh course snapshot."""
     table = SnapshotTable(spark, workspace(spark, "current_courses"))
-    merge_course_load(table, lake_table(spark, lake_dir, "census_courses"), tag="census_courses")
-    return table.read()
+    courses = lake_table(spark, lake_dir, "census_courses")
+    merge_course_load(table, courses, tag="census_courses")
+    current = table.read()
+    return current if current is not None else courses.limit(0)
 
 
 # Rules a landed student row must pass, in the order they are checked.  The

@@ -87,7 +87,10 @@ class SnapshotTable:
     ) -> int | None:
         """Merge ``updates`` by ``keys``: per key, the first row under ``order`` of the
         stored and incoming rows wins.  A load whose ``tag`` is already in the log is
-        skipped, so a replay changes nothing.  Returns the committed version."""
+        skipped, so a replay changes nothing; an empty load commits nothing.
+        Returns the committed version."""
+        if updates.isEmpty():
+            return None
         version, seen = self._state(tag)
         if seen:
             return None
@@ -100,7 +103,10 @@ class SnapshotTable:
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], tag: str | None = None) -> int | None:
         """Replace the stored rows of every key present in ``updates`` with the
-        incoming row (streaming aggregates emit full running values per key)."""
+        incoming row (streaming aggregates emit full running values per key); an
+        empty batch commits nothing."""
+        if updates.isEmpty():
+            return None
         version, seen = self._state(tag)
         if seen:
             return None
