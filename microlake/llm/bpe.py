@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
 #: Control characters that str.split() takes for white space and the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Chunks remembered per worker before the memory starts afresh (about 100 MB).
-_REMEMBERED_CHUNKS = 400_000
+#: Chunks remembered per worker before the memory starts afresh (about 40 MB).
+_REMEMBERED_CHUNKS = 150_000
 #: Longer fragments are merged one by one, with a queue, as their pairs no longer fit a short row.
 _LONGEST_ROW = 128
 _NEVER = np.int32(2**31 - 1)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 ANCHOR = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text looked at together; longer texts are cut into overlapping pieces.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 #: Bytes of text per part of the sieve.
 _PART_BYTES = 16 << 20
 #: Different surroundings of one anchor in one batch that still meet in one place.
@@ -123,7 +123,7 @@ def _sieve_records(batches: Iterator[pa.RecordBatch], length: int, parts: int) -
 
     def pieces() -> Iterator[tuple[int, int, int, bytes]]:
         for batch in batches:
-            for row, digest, text in zip(*batch.columns):
+            for row, digest, text in zip(batch["id"], batch["digest"], batch["text"]):
                 text = text.as_py().encode()
                 for at in range(0, max(1, len(text) - length + 1), _BLOCK):
                     yield row.as_py(), digest.as_py(), at, text[at : at + _BLOCK + length - 1]
@@ -212,7 +212,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for batch in batches:
         for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
             rows, hot = [], {}
-            for row, digest, text, marks in zip(*(c.to_pylist() for c in part.columns)):
+            for row, digest, text, marks in zip(*(part[n].to_pylist() for n in ("id", "digest", "text", "marks"))):
                 if not marks:
                     continue
                 text, marks = text.encode(), np.sort(np.array(marks, np.int64))
@@ -321,14 +321,14 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     row = F.struct(*docs.columns) if keep_columns else F.struct(id_col)
     whole = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), row.alias("row"))
     whole = whole.select("id", F.xxhash64("text").alias("digest"), "text", *(F.col(f"row.`{c}`").alias(f"_{i}") for i, c in enumerate(docs.columns) if keep_columns and c != text_col))
-    texts = whole.select("id", "digest", "text")
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    size = whole.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     parts = size // _PART_BYTES + 1
 
-    asked = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
+    asked = whole.select("id", "digest", "text").where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     records = asked.mapInArrow(lambda batches: _sieve_records(batches, length, parts), _SIEVE_DDL)
     marks = records.groupBy("part").applyInArrow(_sieve, "id bigint, digest bigint, mark bigint")
-    marked = texts.join(marks.groupBy("id", "digest").agg(F.collect_list("mark").alias("marks")), ["id", "digest"], "left")
+    # both joins read all columns of `whole`, so that its texts are shuffled once for the two
+    marked = whole.join(marks.groupBy("id", "digest").agg(F.collect_list("mark").alias("marks")), ["id", "digest"], "left")
     suffixes = marked.mapInArrow(lambda batches: _suffixes(batches, length), _SUFFIX_DDL)
     ordered = suffixes.repartitionByRange("head").sortWithinPartitions("head")
     spans = ordered.mapInArrow(lambda batches: _compare(batches, length), "id bigint, digest bigint, first bigint, stop bigint")
