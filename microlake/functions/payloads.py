@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # Reasons a payload is set aside, in the order they are checked.
 REASONS = ("null_payload", "malformed", "not_object", "non_numeric_value", "null_value")
 
+# JSON as the standard has it: Spark's reader allows more unless told otherwise.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 _TMP = ("_pl_num", "_pl_typed", "_pl_text")
 
 # Variant type names of JSON numbers.
@@ -53,6 +56,15 @@ def _last_wins(entries: Column, keys: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(dedup)
 
 
+def _strict(payload: Column) -> Column:
+    """The payload if it is exactly one JSON value by the strict grammar, else NULL.
+
+    As a member of a wrapper object it must leave the wrapper with two keys: text
+    after the value would close the wrapper early or add keys."""
+    wrapper = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":0}'))
+    return F.when(F.size(F.from_json(wrapper, "map<string,string>", _STRICT)) == 2, payload)
+
+
 def _object_shaped(text: Column) -> Column:
     # The lenient JSON reader ignores text after the first value, so an object
     # must also end with its closing brace.
@@ -67,8 +79,8 @@ def _parsed(p: Column) -> dict[str, Column]:
     ``map<string,variant>``, which keeps each value's JSON type: the final value of
     every key (``key, kind, value``) then decides, so a string that a later repeat
     of its key overrides does not count."""
-    text = F.trim(p)
-    num = F.from_json(p, "map<string,double>")
+    text = F.trim(p, F.lit(" \t\r\n"))
+    num = F.from_json(p, "map<string,double>", _STRICT)
     typed_all = F.transform(
         F.map_entries(F.from_json(p, "map<string,variant>")),
         lambda e: F.struct(
@@ -99,10 +111,10 @@ def _entries_of(num: Column, typed: Column) -> Column:
 def _reason(p: Column, num: Column, typed: Column, text: Column) -> Column:
     """Reason from the final value of every key; the full JSON validity check only
     runs for payloads that did not read as an object (CASE branches are lazy)."""
-    is_json = F.get_json_object(p, "$").isNotNull()
     numeric_object = num.isNotNull() & _object_shaped(text)
     return (
         F.when(p.isNull(), F.lit("null_payload"))
+        .when(_strict(p).isNull(), F.lit("malformed"))
         .when(
             numeric_object,
             F.when(F.exists(_entries_of(num, typed), lambda e: e["value"].isNull()), F.lit("null_value")),
@@ -113,15 +125,15 @@ def _reason(p: Column, num: Column, typed: Column, text: Column) -> Column:
                 F.exists(typed, lambda e: e["kind"] == "null"), F.lit("null_value")
             ),
         )
-        .when(is_json & ~text.startswith("{"), F.lit("not_object"))
+        .when(~text.startswith("{"), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 
 
 def _entries(num: Column, typed: Column, text: Column) -> Column:
     """Entries of a qualifying payload (final values all numbers or null)."""
-    qualifies = (num.isNotNull() & _object_shaped(text)) | (
-        typed.isNotNull() & ~F.exists(typed, lambda e: e["kind"] == "other")
+    qualifies = _strict(text).isNotNull() & (
+        (num.isNotNull() & _object_shaped(text)) | (typed.isNotNull() & ~F.exists(typed, lambda e: e["kind"] == "other"))
     )
     return F.when(qualifies, _entries_of(num, typed))
 

@@ -27,7 +27,7 @@ from microlake.session import workspace
 from microlake.sinks.catalog import register_table
 from microlake.sinks.parquet import write_parquet
 from microlake.sinks.snapshots import SnapshotTable
-from microlake.sources.delimited import CENSUS_PIPE_LATIN1, Dialect, read_delimited
+from microlake.sources.delimited import CENSUS_PIPE_LATIN1, Dialect, read_by_header, read_delimited
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ def convert_landed(
 
     One scan, projection and write: no shuffle.  Returns a scan of what was written.
     """
-    df = read_delimited(spark, source, dialect, schema, strict_header)
+    by_name = dialect.header and not strict_header
+    df = read_by_header(spark, source, dialect, schema) if by_name else read_delimited(spark, source, dialect, schema, strict_header)
     for t in transforms:
         df = df.transform(t)
     write_parquet(df, target)
@@ -65,19 +66,19 @@ def convert_landed(
     return spark.read.parquet(target)
 
 
-def convert_students(spark, source, target, table_name="census_students", **kw) -> DataFrame:
+def convert_students(spark, source, target, table_name="census_students", schema=STUDENTS_SCHEMA, **kw) -> DataFrame:
     """Landed student files to Parquet with the ``TP_SEXO`` recode."""
-    return convert_landed(spark, source, target, STUDENTS_SCHEMA, [with_sex_recode], table_name, **kw)
+    return convert_landed(spark, source, target, schema, [with_sex_recode], table_name, **kw)
 
 
-def convert_faculty(spark, source, target, table_name="census_faculty", **kw) -> DataFrame:
+def convert_faculty(spark, source, target, table_name="census_faculty", schema=FACULTY_SCHEMA, **kw) -> DataFrame:
     """Landed faculty files to Parquet with the ``TP_SEXO`` recode."""
-    return convert_landed(spark, source, target, FACULTY_SCHEMA, [with_sex_recode], table_name, **kw)
+    return convert_landed(spark, source, target, schema, [with_sex_recode], table_name, **kw)
 
 
-def convert_courses(spark, source, target, table_name="census_courses", **kw) -> DataFrame:
+def convert_courses(spark, source, target, table_name="census_courses", schema=COURSES_SCHEMA, **kw) -> DataFrame:
     """Landed course files to Parquet, unchanged."""
-    return convert_landed(spark, source, target, COURSES_SCHEMA, [], table_name, **kw)
+    return convert_landed(spark, source, target, schema, [], table_name, **kw)
 
 
 # Landing folder and table name of each census dataset.

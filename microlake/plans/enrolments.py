@@ -256,28 +256,15 @@ def student_age_histogram_by_modality(spark: SparkSession, lake_dir: str) -> Dat
 
 def enrolment_status_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Status of the first against the latest version of re-sent enrolments."""
-    # (load time, status) packed into one long so that first and latest are plain
-    # min/max hash aggregates: microseconds since 1970 times 1000 plus the status
-    # code (census status codes are below 1000); the latest load takes the
-    # smallest status through 999 - status.
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', DT_CARGA)")
-    status = F.col("TP_SITUACAO").cast("long")
-    rows = _students(spark, lake_dir).select(
-        *ENROLMENT_KEY,
-        (micros * 1000 + status).alias("first_key"),
-        (micros * 1000 + (999 - status)).alias("latest_key"),
+    # the first version is the least (load time, status), the latest the greatest load time with the least status
+    status, known = F.col("TP_SITUACAO"), F.col("TP_SITUACAO").isNotNull() & F.col("DT_CARGA").isNotNull()
+    per_key = _students(spark, lake_dir).groupBy(*ENROLMENT_KEY).agg(
+        F.min(F.when(known, F.struct("DT_CARGA", status.alias("status")))).alias("first"),
+        F.max(F.when(known, F.struct("DT_CARGA", (-status).alias("status")))).alias("latest"),
     )
-    per_key = rows.groupBy(*ENROLMENT_KEY).agg(
-        F.min("first_key").alias("first_key"), F.max("latest_key").alias("latest_key")
-    )
-    first_time = F.expr("first_key div 1000")
-    latest_time = F.expr("latest_key div 1000")
     return (
-        per_key.where(first_time != latest_time)
-        .select(
-            F.pmod(F.col("first_key"), F.lit(1000)).cast("int").alias("from_status"),
-            (999 - F.pmod(F.col("latest_key"), F.lit(1000))).cast("int").alias("to_status"),
-        )
+        per_key.where("first.DT_CARGA <> latest.DT_CARGA")
+        .select(F.col("first.status").alias("from_status"), (-F.col("latest.status")).alias("to_status"))
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("n_enrolments"))
     )

@@ -17,7 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spellings of the Latin-1 charset seen in job configurations; Spark only
 # accepts the canonical Java name.
@@ -116,6 +117,32 @@ def read_delimited(
     return reader.csv(path)
 
 
+def read_by_header(spark: SparkSession, path: str | list[str], dialect: Dialect, schema: StructType | str) -> DataFrame:
+    """Scan delimited files whose own headers say which column is which.
+
+    The columns of ``schema`` come first, typed as it says and NULL in files that lack
+    them; every other column of any file follows as text.  Files are scanned together
+    by header, so a folder of equal files is one scan.
+    """
+    declared = spark.createDataFrame([], schema)
+    types = {f.name: f.dataType for f in declared.schema}
+    options = dialect.reader_options()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    # one path for each landed file; only its first line is read here
+    for file in spark.read.text(path).inputFiles():
+        names = tuple(spark.read.options(**options).csv(file).columns)
+        by_header.setdefault(names, []).append(file)
+    result = declared
+    for names, files in by_header.items():
+        own = StructType([StructField(n, types.get(n, StringType())) for n in names])
+        part = spark.read.options(**options).schema(own).csv(files)
+        missing = {n: F.lit(None).cast(t) for n, t in types.items() if n not in names}
+        part = part.withColumns(missing) if missing else part
+        part = part.select(*types, *(n for n in names if n not in types))
+        result = part if result is declared else result.unionByName(part, allowMissingColumns=True)
+    return result
+
+
 def read_pipe_latin1(spark: SparkSession, path, schema=None, strict_header: bool = False) -> DataFrame:
     """Census dialect: ``|`` separated Latin-1 text with a header."""
     return read_delimited(spark, path, CENSUS_PIPE_LATIN1, schema, strict_header)

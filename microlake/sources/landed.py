@@ -22,14 +22,11 @@ from pyspark.sql import functions as F
 # Header line of landed student files, as the census exports it.
 STUDENT_HEADER = ("ID_ALUNO", "CO_CURSO", "NO_ALUNO", "TP_SEXO", "NU_IDADE")
 
-# How many positional fields a line is split into before mapping by header.
-_MAX_FIELDS = 32
-
 
 def decode_lines(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Decode ``line`` bytes to ``text`` (one byte, one character for Latin-1) and drop
     one trailing carriage return."""
-    text = F.regexp_replace(F.decode(F.col("line"), encoding), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("line"), encoding), r"\r\z", "")
     return lines.select("file_uri", "line_no", text.alias("text"))
 
 
@@ -72,14 +69,16 @@ def parse_landed_lines(
     headers = decoded.where(F.col("line_no") == 1).select(
         "file_uri", F.split(F.col("text"), _escape_regex(sep)).alias("names")
     )
+    # fields after the widest header's last have no name in any file
+    widest = headers.agg(F.max(F.size("names"))).first()[0] or 1
     body = decoded.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    schema = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
+    schema = ", ".join(f"f{i} string" for i in range(widest))
     parsed = F.from_csv(
         F.col("text"), schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     )
     # Parse each line once into a column; fields are then picked from it by position.
     split = body.select("file_uri", "line_no", parsed.alias("p")).select(
-        "file_uri", "line_no", F.array(*[F.col(f"p.f{i}") for i in range(_MAX_FIELDS)]).alias("fields")
+        "file_uri", "line_no", F.array(*[F.col(f"p.f{i}") for i in range(widest)]).alias("fields")
     )
     joined = split.join(headers, "file_uri", "left")
     out = [F.col("file_uri"), F.col("line_no")]
