@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: The tokenizer's split into words (contractions, letters, single digits, the rest), and the space between chunks.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
@@ -214,5 +215,4 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
             texts = [" ".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
-    schema = encoded.schema.add("decoded", "string")
-    return encoded.mapInArrow(decode, schema)
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))
