@@ -10,6 +10,8 @@ and never become a skewed join key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,8 +21,9 @@ from microlake.functions.text import fits_latin1, normalize_name, squeeze_spaces
 from microlake.operators.ordering import global_running_totals
 from microlake.operators.profile import profile_columns
 from microlake.plans.census import CURRENT_VERSIONS_SQL as _CURRENT_SQL
-from microlake.plans.census import ENROLMENT_KEY, current_course_rows, current_enrolment_rows, without_last_tie_break
+from microlake.plans.census import CURRENT_ENROLMENTS_SQL, ENROLMENT_KEY, current_course_rows, current_enrolment_rows, with_sex_recode, without_last_tie_break
 from microlake.plans.lake import DISTANCE, ENROLLED, STUDENTS_SCHEMA, lake_table
+from microlake.session import ensure_checkpoint_dir
 
 
 def _students(spark, lake_dir):
@@ -190,7 +193,8 @@ def student_faculty_ratio(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 def _enrolments_per_course(spark, lake_dir) -> DataFrame:
-    return _current(spark, lake_dir).groupBy("CO_CURSO").agg(F.count(F.lit(1)).alias("n_enrolments"))
+    """Current enrolments are one per student and course, so counting the pairs needs no other column."""
+    return _students(spark, lake_dir).select(*ENROLMENT_KEY).distinct().groupBy("CO_CURSO").agg(F.count(F.lit(1)).alias("n_enrolments"))
 
 def course_enrolment_pareto(spark: SparkSession, lake_dir: str) -> DataFrame:
     ranked = global_running_totals(
@@ -330,6 +334,28 @@ def normalize_course_names(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def release_students_anonymously(spark: SparkSession, lake_dir: str, least: int = 5) -> DataFrame:
+    """Current enrolments counted by student traits, no published group smaller than `least`.
+
+    Each `level` leaves out one more trait for the enrolments that the one before could not publish.
+    """
+    ensure_checkpoint_dir(spark)
+    traits = {
+        "CO_CURSO": F.col("CO_CURSO"), "sex": F.col("TP_SEXO"), "age_band": (F.floor(F.col("NU_IDADE") / 5) * 5).cast("int"),
+        "TP_COR_RACA": F.col("TP_COR_RACA"), "state": F.upper("SG_UF_NASCIMENTO"),
+    }
+    current = current_enrolment_rows(with_sex_recode(without_last_tie_break(_students(spark, lake_dir))))
+    left = current.groupBy(*(c.alias(n) for n, c in traits.items())).agg(F.count(F.lit(1)).alias("n_students")).checkpoint()
+    types, released = dict(left.dtypes), []
+    for level in range(1, 5):
+        kept = list(traits)[: 6 - level]
+        groups = left.groupBy(*kept).agg(F.sum("n_students").alias("n_students"))
+        columns = (F.col(n) if n in kept else F.lit(None).cast(types[n]).alias(n) for n in traits)
+        released.append(groups.where(F.col("n_students") >= least).select(F.lit(level).alias("level"), *columns, "n_students"))
+        left = groups.where(F.col("n_students") < least)
+    return reduce(DataFrame.unionByName, released)
+
+
 # ---------------------------------------------------------------------------
 # SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 # ---------------------------------------------------------------------------
@@ -446,3 +472,14 @@ SELECT substr(cc.CO_CINE_ROTULO, 1, 2) AS area_code, min(cc.NO_CINE_AREA_GERAL)
        count(*) AS n_enrolments, count(*) FILTER (WHERE cur.TP_SITUACAO = 4) AS n_left,
        (count(*) FILTER (WHERE cur.TP_SITUACAO = 4))::DOUBLE / count(*) AS dropout_share
 FROM cur JOIN cc ON cur.CO_CURSO = cc.CO_CURSO GROUP BY 1"""
+
+RELEASE_STUDENTS_ANONYMOUSLY_SQL = f"""
+WITH g1 AS (SELECT CO_CURSO, TP_SEXO AS sex, (floor(NU_IDADE / 5.0) * 5)::INT AS age_band, TP_COR_RACA,
+                   upper(SG_UF_NASCIMENTO) AS state, count(*) AS n FROM ({CURRENT_ENROLMENTS_SQL}) GROUP BY ALL),
+g2 AS (SELECT CO_CURSO, sex, age_band, TP_COR_RACA, sum(n)::BIGINT AS n FROM g1 WHERE n < 5 GROUP BY ALL),
+g3 AS (SELECT CO_CURSO, sex, age_band, sum(n)::BIGINT AS n FROM g2 WHERE n < 5 GROUP BY ALL),
+g4 AS (SELECT CO_CURSO, sex, sum(n)::BIGINT AS n FROM g3 WHERE n < 5 GROUP BY ALL)
+SELECT 1 AS level, CO_CURSO, sex, age_band, TP_COR_RACA, state, n AS n_students FROM g1 WHERE n >= 5
+UNION ALL SELECT 2, CO_CURSO, sex, age_band, TP_COR_RACA, NULL, n FROM g2 WHERE n >= 5
+UNION ALL SELECT 3, CO_CURSO, sex, age_band, NULL, NULL, n FROM g3 WHERE n >= 5
+UNION ALL SELECT 4, CO_CURSO, sex, NULL, NULL, NULL, n FROM g4 WHERE n >= 5"""

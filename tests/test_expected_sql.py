@@ -3,11 +3,15 @@ on the regular tables and on the small copy with nulls, repeats and repeated key
 
 import pytest
 
-from microlake.plans import archives, census, enrolments, exams, faculty, measures, orders, passengers
+from microlake.plans import archives, census, enrolments, exams, faculty, history, measures, orders, passengers
 from tests.conftest import duck_for
 from tests.helpers import assert_matches_sql
 
 CASES = {
+    "enrolment_status_history": (history.enrolment_status_history, history.ENROLMENT_STATUS_HISTORY_SQL),
+    "grade_courses_by_exam": (exams.grade_courses_by_exam, exams.GRADE_COURSES_BY_EXAM_SQL),
+    "release_students_anonymously": (
+        enrolments.release_students_anonymously, enrolments.RELEASE_STUDENTS_ANONYMOUSLY_SQL),
     "land_census_archives": (archives.land_census_archives, archives.LAND_CENSUS_ARCHIVES_SQL),
     "archives_missing_members": (archives.archives_missing_members, archives.ARCHIVES_MISSING_MEMBERS_SQL),
     "archive_landing_volume_by_year": (
