@@ -4,8 +4,8 @@ Everything a job writes for itself (staging copies, checkpoints, streaming
 state, snapshot versions of a query run) goes under the shared folder the
 cluster names in ``spark.checkpoint.dir``, never a machine-local temporary
 folder, so that it survives the loss of an executor.  Only when that setting is
-absent (a local session, a test) does :func:`ensure_checkpoint_dir` pick a
-fresh local folder.
+absent in a local session does :func:`ensure_checkpoint_dir` pick a fresh local
+folder; on a cluster it raises.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = checkpoint_root(spark)
     if root is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="microlake-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -44,11 +46,7 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{root}/microlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(uri: str) -> bool:
-    """Whether a file or folder exists, for local paths and any URI pyarrow can open."""
-    import pyarrow.fs as pafs
-
-    from microlake.sources.archives import _open_fs
-
-    fs, path = _open_fs(uri)
-    return fs.get_file_info(path).type != pafs.FileType.NotFound
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark itself reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

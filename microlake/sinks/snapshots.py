@@ -39,7 +39,7 @@ class SnapshotTable:
         return f"{self.root}/data/v={version:010d}"
 
     def _log(self) -> DataFrame | None:
-        if not path_exists(self._log_path):
+        if not path_exists(self.spark, self._log_path):
             return None
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
 
