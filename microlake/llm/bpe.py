@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -207,12 +208,17 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
     """
     spec = json.loads(Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8"))
     tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    by_id = [tokens.get(i) for i in range(max(tokens) + 1)]
     names = encoded.columns
     at = names.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.array(by_id, pa.string())
         for batch in batches:
-            texts = [" ".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                ids = pc.fill_null(part.column(at), pa.scalar([], part.column(at).type)) if part.column(at).null_count else part.column(at)
+                lengths = pc.list_value_length(ids).to_numpy()
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype("i4"), words.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(lists, " ")], [*names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))
