@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
 #: Control characters that str.split() takes for white space and the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Chunks remembered per worker (about 80 MB).  Beyond them only those of the texts at hand stay.
-_REMEMBERED_CHUNKS = 300_000
+#: Chunks remembered per worker (about 70 MB).  Beyond them the newer half and those of the texts at hand stay.
+_REMEMBERED_CHUNKS = 250_000
 #: Longer fragments are merged one by one, with a queue, as their pairs no longer fit a short row.
 _LONGEST_ROW = 128
 _NEVER = np.int32(2**31 - 1)
@@ -82,7 +83,8 @@ class WordEncoder:
         chunks, found = self._chunks, set().union(*(p for p in parts if p is not None))
         missing = found - chunks.keys()
         if len(chunks) + len(missing) > _REMEMBERED_CHUNKS:
-            chunks = self._chunks = {c: chunks[c] for c in found - missing}
+            newer = islice(chunks, len(chunks) // 2, None)
+            chunks = self._chunks = {c: chunks[c] for c in chain(found - missing, newer)}
         if missing:
             # one word a line, with a lone space between the words of two chunks
             lines = "\n".join(_WORDS.findall(" ".join(missing)))

@@ -215,7 +215,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        parts = [models.identify(texts[i : i + 200].fillna("").tolist()) for i in range(0, len(texts), 200)]
+        parts = [models.identify(texts[i : i + 50].fillna("").tolist()) for i in range(0, len(texts), 50)]
         return pd.concat(parts, ignore_index=True) if parts else models.identify([])
 
     found = docs.withColumn("_identified", identify(F.col(text_col)))

@@ -42,7 +42,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = encoder().encode_all
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(i, 400) for i in range(0, batch.num_rows, 400)):
                 source, start, length, total, pieces = [], [], [], [], []
                 for row, ids in enumerate(encode_all(part.column(1).to_pylist())):
                     ids += end
