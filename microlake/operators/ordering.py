@@ -19,6 +19,25 @@ from pyspark.sql.window import Window
 from microlake.session import ensure_checkpoint_dir
 
 
+def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """``key, median``: the middle value of each key, or the mean of the two middle ones.
+
+    Rows without a key or a value do not count.  Equal values are counted before they
+    move, and the middle ranks are found in one global order, so no key's values
+    have to fit in one task.
+    """
+    counts = values.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_running_totals(counts, [F.col(key), F.col(value)], "_n")
+    ranked = ranked.select(key, value, (F.col("running_value") - F.col("_n")).alias("_before"), F.col("running_value").alias("_upto"))
+    ends = ranked.groupBy(F.col(key).alias("_key")).agg(F.min("_before").alias("_first"), F.max("_upto").alias("_last"))
+    # ranks from 1 in the global order; both are the same for an odd number of values
+    low = F.floor((F.col("_first") + F.col("_last") + 1) / 2)
+    high = F.ceil((F.col("_first") + F.col("_last") + 1) / 2)
+    holds = lambda rank: (F.col("_before") < rank) & (rank <= F.col("_upto"))
+    middle = ranked.join(ends, F.col(key) == F.col("_key")).where(holds(low) | holds(high))
+    return middle.groupBy(key).agg(F.avg(value).alias("median"))
+
+
 def global_running_totals(
     df: DataFrame,
     order: Sequence[Column],

@@ -1,4 +1,4 @@
-"""Table profiles and summary statistics, each computed in one aggregation pass."""
+"""Table profiles and summary statistics, computed by aggregation."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from microlake.operators.ordering import exact_medians
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``n_rows`` (every row counted) and ``n_columns``."""
@@ -82,16 +84,17 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
-            F.percentile(x, 0.5).alias(f"median{i}"),
         ]
     wide = df.agg(*aggs)
     parts = ", ".join(
-        f"'{c}', n{i}, mean{i}, CASE WHEN n{i} >= 2 THEN std{i} END, min{i}, max{i}, median{i}"
+        f"'{c}', n{i}, mean{i}, CASE WHEN n{i} >= 2 THEN std{i} END, min{i}, max{i}"
         for i, c in enumerate(cols)
     )
-    return wide.selectExpr(
-        f"stack({len(cols)}, {parts}) AS (column_name, n, mean, std, min, max, median)"
-    ).select(
+    each = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    medians = exact_medians(df.selectExpr(f"stack({len(cols)}, {each}) AS (column_name, value)"), "column_name", "value")
+    stats = wide.selectExpr(f"stack({len(cols)}, {parts}) AS (column_name, n, mean, std, min, max)")
+    # one median per column
+    return stats.join(F.broadcast(medians), "column_name", "left").select(
         "column_name",
         F.col("n").cast("bigint").alias("n"),
         *[F.col(c).cast("double").alias(c) for c in ("mean", "std", "min", "max", "median")],

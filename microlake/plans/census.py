@@ -87,6 +87,7 @@ CENSUS_DATASETS = {
     "faculty": ("faculty", "census_faculty", convert_faculty),
     "courses": ("courses", "census_courses", convert_courses),
 }
+_SCHEMAS = {"students": STUDENTS_SCHEMA, "faculty": FACULTY_SCHEMA, "courses": COURSES_SCHEMA}
 
 
 def refresh_from_landing(spark: SparkSession, landing_root: str, processed_root: str) -> DataFrame:
@@ -118,7 +119,8 @@ def refresh_census_lake(spark: SparkSession, archive_glob: str, root: str) -> Da
     """Full refresh from ZIP archives: list, land complete archives, convert, register.
 
     The landing manifest is written once, then each dataset is converted from
-    exactly the files that run landed.
+    exactly the files that run landed.  A dataset with no landed file becomes an
+    empty table, so the tables always agree with the reported rows.
     """
     from microlake.sources.archives import land_members, list_archive_members
 
@@ -129,10 +131,13 @@ def refresh_census_lake(spark: SparkSession, archive_glob: str, root: str) -> Da
     counts = []
     for dataset, (folder, table, job) in CENSUS_DATASETS.items():
         files = [r.target for r in manifest.where(F.col("dataset") == dataset).select("target").collect()]
+        target = f"{root.rstrip('/')}/processed/{folder}"
         if not files:
+            write_parquet(spark.createDataFrame([], _SCHEMAS[dataset]), target)
+            register_table(spark, table, target)
             counts.append((dataset, 0))
             continue
-        written = job(spark, files, f"{root.rstrip('/')}/processed/{folder}", table_name=table)
+        written = job(spark, files, target, table_name=table)
         counts.append((dataset, written.count()))
     return spark.createDataFrame(counts, "dataset string, n_rows bigint")
 
@@ -266,12 +271,14 @@ def quarantined_students(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).where(F.col("outcome") == "quarantined").drop("outcome")
 
 
-def validate_students_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Run the student checks and return the quarantined rows' key columns and reason."""
-    root = workspace(spark, "student_checks")
+def validate_students_quarantine(spark: SparkSession, lake_dir: str, root: str | None = None) -> DataFrame:
+    """Run the student checks and return the quarantined rows' key columns and reason.
+
+    Checked rows are written under ``root``, by default a new scratch folder that the log names."""
+    root = root or workspace(spark, "student_checks")
     students = lake_table(spark, lake_dir, "census_students")
     counts = quarantine_students(spark, students, lake_table(spark, lake_dir, "census_courses"), root).first()
-    log.info("student checks: %d rows passed, %d quarantined", counts.passing, counts.failing)
+    log.info("student checks: %d rows passed, %d quarantined, written to %s", counts.passing, counts.failing, root)
     return quarantined_students(spark, root).select("ID_ALUNO", "CO_CURSO", "DT_CARGA", "reason")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from microlake.functions.numbers import format_two_decimals
 from microlake.operators.columns import preview
+from microlake.operators.ordering import exact_medians
 from microlake.operators.profile import describe_schema
 from microlake.plans.lake import PASSENGERS_SCHEMA, lake_table
 from microlake.session import workspace
@@ -96,7 +97,7 @@ def with_class_median_age(passengers: DataFrame) -> DataFrame:
     """Add ``age_filled`` (age, else the exact median age of the class) and ``imputed``.
 
     The class medians are one small aggregate joined back on ``pclass``."""
-    medians = passengers.groupBy("pclass").agg(F.percentile("age", 0.5).alias("_median"))
+    medians = exact_medians(passengers, "pclass", "age").withColumnRenamed("median", "_median")
     return (
         passengers.join(medians, "pclass", "left")
         .withColumn("age_filled", F.coalesce(F.col("age"), F.col("_median")))

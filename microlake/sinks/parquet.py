@@ -2,7 +2,7 @@
 
 ``mode("overwrite")`` deletes the target before the new files are committed,
 so overwriting a folder the same job reads from would destroy its own input.
-:func:`write_parquet` refuses any target that overlaps an input file of the
+:func:`write_parquet` refuses any target that overlaps an input path of the
 DataFrame, before anything is deleted.
 """
 
@@ -36,13 +36,19 @@ def paths_overlap(a: str, b: str) -> bool:
     return pa == pb or pa.startswith(pb + "/") or pb.startswith(pa + "/")
 
 
+def input_paths(df: DataFrame) -> set[str]:
+    """The files and folders that ``df`` was told to read, without listing what is in them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    roots = [r.location().rootPaths() for r in relations if r.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {paths.apply(i).toString() for paths in roots for i in range(paths.size())}
+
+
 def check_target(df: DataFrame, target: str) -> None:
-    """Raise :class:`OverlapError` when ``target`` overlaps a folder ``df`` reads from
-    (the folder of any input file, or the file itself)."""
-    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
-    for f in sorted(folders):
-        if paths_overlap(f, target):
-            raise OverlapError(f"refusing to write {target!r}: the job reads from {f!r}")
+    """Raise :class:`OverlapError` when ``target`` overlaps a file or folder ``df`` reads."""
+    for path in sorted(input_paths(df)):
+        if paths_overlap(path, target):
+            raise OverlapError(f"refusing to write {target!r}: the job reads from {path!r}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:

@@ -132,3 +132,8 @@ def test_refresh_from_archives_registers_three_tables(spark, tmp_path):
     assert got[1].NO_ALUNO == "João" and got[3].CO_IES is None
     assert str(got[1].DT_CARGA) == "2020-02-01 10:00:00.000001"
     assert spark.table("census_courses").where("CO_CINE_ROTULO = '0113P01'").count() == 1
+    # Once the only complete archive has lost a member, nothing lands and no old row is left behind.
+    make_zip(src / "census.zip", {"dados/SUP_ALUNO_2019.CSV": students, "dados/SUP_DOCENTE_2019.CSV": faculty})
+    assert set(dict(refresh_census_lake(spark, str(src / "*.zip"), str(tmp_path / "lake")).collect()).values()) == {0}
+    assert all(spark.table(f"census_{name}").isEmpty() for name in counts)
+    assert spark.table("census_students").columns == names(STUDENTS_SCHEMA)

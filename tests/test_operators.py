@@ -1,5 +1,8 @@
 """DataFrame-level column operations on small rows built here."""
 
+import random
+import statistics
+
 from pyspark.sql import functions as F
 
 from microlake.operators import (
@@ -13,6 +16,7 @@ from microlake.operators import (
     sum_map_values,
     table_shape,
 )
+from microlake.operators.ordering import exact_medians
 
 
 def test_cast_columns_turns_bad_values_null(spark):
@@ -53,3 +57,12 @@ def test_preview_and_shape(spark):
     df = spark.range(100).select(((F.col("id") * 37) % 100).alias("k"))
     assert [r.k for r in preview(df, 5, "k").collect()] == [0, 1, 2, 3, 4]
     assert tuple(table_shape(df).first()) == (100, 1)
+
+
+def test_exact_medians_of_every_key(spark):
+    draw = random.Random(3)
+    rows = [(key, draw.choice([None, *(float(i) for i in range(size))])) for key, size in (("a", 3), ("b", 40), ("c", 1), (None, 5)) for _ in range(61)]
+    rows += [("d", 1.0), ("d", 2.0), ("e", None)]
+    got = dict(exact_medians(spark.createDataFrame(rows, "key string, value double"), "key", "value").collect())
+    assert got == {k: statistics.median(v for key, v in rows if key == k and v is not None) for k in "abcd"}
+    assert exact_medians(spark.createDataFrame([], "key string, value double"), "key", "value").isEmpty()

@@ -1,5 +1,6 @@
 """Parquet replacement, catalog registration and snapshot merges."""
 
+import os
 import random
 
 import pytest
@@ -31,6 +32,19 @@ def test_overwrite_refuses_its_own_input(spark, tmp_dir):
     assert spark.read.parquet(target).count() == 3
 
 
+def test_a_target_beside_a_single_input_file_is_allowed(spark, tmp_dir):
+    spark.range(5).coalesce(1).write.parquet(f"{tmp_dir}/parts")
+    (part,) = (p for p in os.listdir(f"{tmp_dir}/parts") if p.endswith(".parquet"))
+    os.makedirs(f"{tmp_dir}/lake")
+    os.rename(f"{tmp_dir}/parts/{part}", f"{tmp_dir}/lake/a.parquet")
+    df = spark.read.parquet(f"{tmp_dir}/lake/a.parquet")
+    write_parquet(df, f"{tmp_dir}/lake/b")
+    assert spark.read.parquet(f"{tmp_dir}/lake/b").count() == 5
+    for target in ("lake/a.parquet", "lake"):
+        with pytest.raises(OverlapError):
+            write_parquet(df, f"{tmp_dir}/{target}")
+
+
 def test_register_refreshes_and_recreates(spark, tmp_dir):
     path = f"{tmp_dir}/courses"
     write_parquet(spark.range(4).withColumn("name", F.lit("a")), path)
