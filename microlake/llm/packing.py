@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from microlake.llm.bpe import text_encoder
-from microlake.session import ensure_checkpoint_dir
+from microlake.session import ensure_checkpoint_dir, workspace
 
 #: Length classes per sequence: pieces are planned as if rounded up to 1/256 of the capacity.
 CLASSES = 256
@@ -162,7 +162,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, order_by: list[str], length_co
 
 
 def packed_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 2, tokenizer_file: str | None = None) -> DataFrame:
-    """Every document's pieces and their places in packed sequences, with a CRC-32 of each piece's ids."""
-    pieces = token_pieces(docs, capacity, end_id, tokenizer_file=tokenizer_file)
-    narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(narrow, capacity, ["doc_id", "start", "length", "ids_crc32"])
+    """Every document's pieces with their token `ids` and their places in packed sequences.
+
+    A sequence is the `ids` (little-endian 32-bit) of all rows of one `sequence_id`, joined in order
+    of `offset`.  The pieces are stored once, placed by their lengths alone, and then joined with
+    their places, so the ids are shuffled a single time.
+    """
+    spark = docs.sparkSession
+    pieces = token_pieces(docs, capacity, end_id, tokenizer_file=tokenizer_file).withColumn("_piece", F.monotonically_increasing_id())
+    path = workspace(spark, "token_pieces")
+    pieces.withColumn("_digest", F.xxhash64("ids")).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    places = pack_pieces(stored.select("doc_id", "start", "length", "_digest", "_piece"), capacity, ["doc_id", "start", "length", "_digest"])
+    rows = stored.join(places.select("_piece", "sequence_id", "offset"), "_piece")
+    return rows.select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")

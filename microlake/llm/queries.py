@@ -60,8 +60,9 @@ def pseudonymous_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """All documents' tokens packed into sequences of at most 4096."""
-    return packed_documents(lake_table(spark, lake_dir, "documents"), capacity=4096, end_id=2)
+    """Places of all documents' tokens in packed sequences of at most 4096, with a CRC-32 of each piece's ids."""
+    packed = packed_documents(lake_table(spark, lake_dir, "documents"), capacity=4096, end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_passages(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -44,6 +44,19 @@ def test_packing_places_every_token_once(docs):
     assert got["length"].sum() == got.loc[got["start"] == 0, "doc_tokens"].sum()
 
 
+def test_packed_sequences_hold_the_documents_tokens(docs):
+    got = packed_documents(docs, capacity=256, end_id=2).toPandas()
+    sequences = {k: b"".join(s.sort_values("offset")["ids"]) for k, s in got.groupby("sequence_id")}
+    found = {}
+    for r in got.sort_values("start").itertuples():
+        piece = sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+        if r.doc_id == 9:
+            found[r.start] = np.frombuffer(piece, "<i4").tolist()
+        assert piece == r.ids and len(piece) == 4 * r.length
+    wanted = encode_texts(docs.where("doc_id = 9")).first()["ids"]
+    assert len(found) > 1 and sum(found.values(), []) == [*wanted, 2]
+
+
 def test_close_pairs_match_counted_bits():
     rng = np.random.default_rng(3)
     bit = lambda: np.uint64(1) << rng.integers(0, 64, 300, np.uint64)
