@@ -208,14 +208,14 @@ def _choose_entries(counts: pd.DataFrame, toxic_texts: int, clean_texts: int, mo
     return [Entry(t, stem, int(len(t) >= SHORTEST_WITH_ERROR)) for t, (_, stem) in chosen.items()]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a logistic model by Newton's method; the constant is not penalized."""
+def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Weights of a logistic model by Newton's method, where row i counts `counts[i]` times; the constant is not penalized."""
     x = np.column_stack([np.ones(len(x)), x])
     ridge = np.diag([1e-6, *[penalty] * (x.shape[1] - 1)])
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w), -5, 5)
+        w += np.clip(np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (counts * (y - p)) - ridge @ w), -5, 5)
     return w
 
 
@@ -225,12 +225,14 @@ def fit_toxicity(
     """Learn lexicon and weights from the whole texts of at most `per_label` ids of each label (1 toxic, 0 not).
 
     Labels other than 0 and 1, null ids and null texts do not count; of an id with both labels the
-    toxic one does.  Without a toxic text nothing is ever matched.  The driver holds the counts of
+    toxic one does.  Sampled texts weigh as much as the ids of their label that they stand for, so scores
+    follow the share of toxic ids among all labels.  Without a toxic text nothing is ever matched.  The driver holds the counts of
     terms that several toxic texts share and the matches of the sampled texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
+    labelled = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     chosen = F.broadcast(bounded_sample(known, "_label", per_label, "_id"))  # at most 2 * per_label ids
     sample = docs.where(F.col(text_col).isNotNull()).join(chosen, docs[id_col] == F.col("_id"))
     sample = sample.select(F.col("_label").alias("label"), F.col(text_col).alias("text")).distinct().checkpoint()
@@ -262,13 +264,14 @@ def fit_toxicity(
     matched = sample.mapInPandas(match, "label int, hits array<bigint>").toPandas()
     hits = np.concatenate([np.zeros((0, 4), np.int64), *(np.insert(np.reshape(h, (-1, 3)), 0, i, 1).astype(np.int64) for i, h in enumerate(matched["hits"]))])
     label = matched["label"].to_numpy(np.float64)
+    stands_for = matched["label"].map({k: max(n / per_label, 1) for k, n in labelled.items()}).to_numpy(np.float64)
     # an entry forgives no error if its misspellings are words of clean texts
     misspelled = hits[hits[:, 2] == 1]
-    innocent = np.bincount(misspelled[:, 1], 1 - label[misspelled[:, 0]], len(automaton.entries))
-    strict = innocent > 0.1 * np.bincount(misspelled[:, 1], minlength=len(automaton.entries))
+    innocent = np.bincount(misspelled[:, 1], (stands_for * (1 - label))[misspelled[:, 0]], len(automaton.entries))
+    strict = innocent > 0.1 * np.bincount(misspelled[:, 1], stands_for[misspelled[:, 0]], len(automaton.entries))
     entries = [replace(e, errors=0) if s else e for e, s in zip(automaton.entries, strict)]
     hits = hits[~((hits[:, 2] == 1) & strict[hits[:, 1]])]
-    return ToxicityModel(LexiconAutomaton(entries), _logistic(_features(hits, len(label)), label))
+    return ToxicityModel(LexiconAutomaton(entries), _logistic(_features(hits, len(label)), label, stands_for))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from microlake.llm.pseudonyms import luhn_digit, pseudonymized
 from microlake.llm.repeats import without_repeats
 from microlake.llm.simhash import close_pairs, distinct_documents, near_duplicates, simhash
 from microlake.llm.topk import top_neighbours
+from microlake.llm.toxicity import fit_toxicity
 
 LINE = "the committee met again on a cold morning and read every letter aloud to the end"
 TEXTS = [None, "", " \n", "one", LINE, LINE, f"before it {LINE} and after", "É " * 300, "x" * 5000, f"{LINE}. " * 400]
@@ -131,3 +132,18 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x", "text"), ("a/c/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/c/d/y", None), ("z", "text"), (None, "text")]
     got = {r["path"]: (r["license"], r["inherited_from"]) for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/x": ("MIT", "a"), "a/c/LICENSE": ("Apache-2.0", None), "a/c/d/y": ("Apache-2.0", "a/c"), "z": (None, None)}
+
+
+def _made_up_words(rng, n):
+    return ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(n)]
+
+
+def test_toxicity_scores_follow_the_share_of_toxic_labels(spark):
+    # made-up texts: 42 of 60 toxic ones hold an invented insult, the 600 clean ones never do
+    rng = np.random.default_rng(5)
+    texts = [" ".join([*_made_up_words(rng, 20), "zzurblat" if i < 42 else "quiet"]) for i in range(660)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(660)], "doc_id bigint, toxic int")
+    wanted = fit_toxicity(docs, labels, per_label=1000).score(["a quiet text", "you zzurblat"])
+    assert wanted[0] < 0.1 and wanted[1] > 0.5
+    assert fit_toxicity(docs, labels, per_label=60).score(["a quiet text", "you zzurblat"]) == pytest.approx(wanted, abs=1e-6)
