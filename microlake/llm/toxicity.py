@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microlake.llm.characters import bounded_sample, joined_code_points, letter_table
+from microlake.llm.components import local_components
+from microlake.llm.simhash import close_pairs, simhash
 from microlake.session import ensure_checkpoint_dir
 
 #: Word beginnings of these lengths compete with whole words for the lexicon.
@@ -31,6 +33,8 @@ SHORTEST_WITH_ERROR = 5
 LEAST_SURPRISE = 14
 #: Characters on each side of a match in which quotation marks are looked for.
 WINDOW = 80
+#: Entries matched by one automaton; a longer lexicon is spread over several.
+AUTOMATON_ENTRIES = 200
 _WORD = regex.compile(r"\p{L}+")
 _QUOTES = '"“”„«»'
 
@@ -124,15 +128,12 @@ class LexiconAutomaton:
         self.table = np.stack([table[i] for i in range(len(match))])
         self.match = np.array(match)
 
-    def matches(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, entry and error (0 or 1) of every matching word, and (last) where in `texts` joined it begins."""
-        data, ends = joined_code_points(texts)
-        letter = letter_table()[data]
+    def matches(self, data: np.ndarray, letter: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the matching ones of the words at `begins` begin, and the `match` of each."""
         kind = np.zeros(int(data.max(initial=0)) + 1, np.int32)
         for c, i in self.letter_of.items():
             if ord(c) < len(kind):
                 kind[ord(c)] = i
-        begins = np.flatnonzero(letter & np.append(True, ~letter[:-1]))
         at, state, word = begins.copy(), np.ones(len(begins), np.int32), begins
         found_word, found_match = [], []
         while len(at):
@@ -144,15 +145,31 @@ class LexiconAutomaton:
             found_match.append(self.match[state[done]])
             go = np.flatnonzero(~over & (state > 0))
             at, state, word = at[go], state[go], word[go]
-        where = np.concatenate([np.zeros(0, np.int64), *found_word])
-        match = np.concatenate([np.zeros(0, np.int64), *found_match])
-        order = np.argsort(where)
-        return np.searchsorted(ends, where[order], "right"), match[order], where[order]
+        empty = np.zeros(0, np.int64)
+        return np.concatenate([empty, *found_word]), np.concatenate([empty, *found_match])
+
+
+class Lexicon:
+    """All entries, in as many automata as keep each one's table small."""
+
+    def __init__(self, entries: list[Entry]):
+        self.entries = entries
+        self.automata = [LexiconAutomaton(entries[i : i + AUTOMATON_ENTRIES]) for i in range(0, len(entries), AUTOMATON_ENTRIES)]
 
     def hits(self, texts: list[str]) -> np.ndarray:
         """Rows of text, entry, error and whether quoted, for every matching word."""
-        text_of, match, where = self.matches(texts)
-        begin = np.cumsum([0, *(len(t.lower()) + 1 for t in texts)])
+        data, ends = joined_code_points(texts)
+        letter = letter_table()[data]
+        begins = np.flatnonzero(letter & np.append(True, ~letter[:-1]))
+        found = [automaton.matches(data, letter, begins) for automaton in self.automata]
+        where = np.concatenate([np.zeros(0, np.int64), *(w for w, _ in found)])
+        match = np.concatenate([np.zeros(0, np.int64), *(m + 2 * AUTOMATON_ENTRIES * i for i, (_, m) in enumerate(found))])
+        order = np.lexsort((match >> 1, match & 1, where))  # of a word's matches that without an error comes first
+        where, match = where[order], match[order]
+        first = np.append(True, where[1:] != where[:-1])[: len(where)]
+        where, match = where[first], match[first]
+        text_of = np.searchsorted(ends, where, "right")
+        begin = np.append(0, ends)
         quoted = [_quoted(texts[t], at) for t, at in zip(text_of, (where - begin[text_of]).tolist())]
         return np.stack([text_of, match >> 1, match & 1, np.array(quoted, np.int64)], 1)
 
@@ -175,11 +192,11 @@ def _quoted(text: str, at: int) -> bool:
 class ToxicityModel:
     """`weights` are those of the constant and of `_features`."""
 
-    automaton: LexiconAutomaton
+    lexicon: Lexicon
     weights: np.ndarray
 
     def score(self, texts: list[str]) -> np.ndarray:
-        x = _features(self.automaton.hits(texts), len(texts))
+        x = _features(self.lexicon.hits(texts), len(texts))
         return 1 / (1 + np.exp(-(self.weights[0] + x @ self.weights[1:])))
 
 
@@ -189,7 +206,18 @@ def _terms(text: str) -> set[tuple[str, bool]]:
     return {(w, False) for w in words} | {(w[:n], True) for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
-def _choose_entries(counts: pd.DataFrame, toxic_texts: int, clean_texts: int, most: int) -> list[Entry]:
+def _copy_groups(prints: np.ndarray) -> np.ndarray:
+    """For each fingerprint of a text the position of one that stands for all its near copies."""
+    return local_components(len(prints), *close_pairs(prints, np.zeros(len(prints), np.int64), max_bits=2)) if len(prints) else prints
+
+
+def _least_use(toxic_texts: int, clean_texts: int) -> float:
+    """Fewer toxic texts than this cannot make a term telling, even if no clean text has it."""
+    expected = toxic_texts / max(toxic_texts + clean_texts, 1)
+    return LEAST_SURPRISE / -np.log(expected) if 0 < expected < 1 else float("inf")
+
+
+def _choose_entries(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> list[Entry]:
     """Terms that toxic texts use and others hardly do, each as specific as it can be without losing texts."""
     toxic, clean = counts["toxic"], counts["clean"]
     expected = toxic_texts / max(toxic_texts + clean_texts, 1)
@@ -197,15 +225,16 @@ def _choose_entries(counts: pd.DataFrame, toxic_texts: int, clean_texts: int, mo
     surprise = toxic * np.log(toxic / (toxic + clean) / expected) + clean * np.log(np.maximum(clean, 1) / (toxic + clean) / (1 - expected + 1e-9))
     telling = counts[(surprise >= LEAST_SURPRISE) & (toxic / toxic_texts >= 9 * clean / max(clean_texts, 1))]
     telling = telling.assign(size=telling["term"].str.len()).sort_values(["toxic", "size", "stem", "term"], ascending=[False, False, True, True])
-    chosen: dict[str, tuple[int, bool]] = {}
+    chosen: dict[str, bool] = {}
+    used: dict[str, int] = {}  # by each beginning of the chosen terms, the most texts that use one of them
     for row in telling.itertuples():
-        covered = any(row.term.startswith(t) and stem for t, (_, stem) in chosen.items())
-        general = any(t.startswith(row.term) and n >= 0.95 * row.toxic for t, (n, _) in chosen.items())
+        beginnings = [row.term[:n] for n in range(1, len(row.term) + 1)]
+        covered = any(chosen.get(b, False) for b in beginnings)
+        general = used.get(row.term, 0) >= 0.95 * row.toxic
         if not covered and not general:
-            chosen[row.term] = row.toxic, row.stem
-        if len(chosen) == most:
-            break
-    return [Entry(t, stem, int(len(t) >= SHORTEST_WITH_ERROR)) for t, (_, stem) in chosen.items()]
+            chosen[row.term] = row.stem
+            used.update((b, max(used.get(b, 0), row.toxic)) for b in beginnings)
+    return [Entry(t, stem, int(len(t) >= SHORTEST_WITH_ERROR)) for t, stem in chosen.items()]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -220,7 +249,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float =
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_entries: int = 100, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, per_label: int = 3000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityModel:
     """Learn lexicon and weights from the whole texts of at most `per_label` ids of each label (1 toxic, 0 not).
 
@@ -235,30 +264,40 @@ def fit_toxicity(
     labelled = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     chosen = F.broadcast(bounded_sample(known, "_label", per_label, "_id"))  # at most 2 * per_label ids
     sample = docs.where(F.col(text_col).isNotNull()).join(chosen, docs[id_col] == F.col("_id"))
-    sample = sample.select(F.col("_label").alias("label"), F.col(text_col).alias("text")).distinct().checkpoint()
-    texts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    sample = sample.select(F.col("_label").alias("label"), F.col(text_col).alias("text")).distinct()
+    fingerprint = F.pandas_udf(lambda texts: pd.Series(np.array([simhash(t) for t in texts], np.uint64).view(np.int64)), "bigint")
+    sample = sample.withColumn("print", fingerprint("text")).checkpoint()
+
+    # near copies count as one text, so that their common words do not look like words of many
+    prints = sample.select("label", "print").toPandas()
+    prints["copies_of"] = _copy_groups(prints["print"].to_numpy())
+    texts = prints.groupby("label")["copies_of"].nunique().to_dict()
+    copied = prints[prints["copies_of"].duplicated(keep=False)]
+    group_of = dict(zip(copied["print"].tolist(), copied["copies_of"].tolist()))
 
     def counted(label: int, within: frozenset | None) -> pd.DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: Counter = Counter()
             for batch in batches:
-                for text in batch["text"].to_pylist():
-                    counts.update(_terms(text) if within is None else _terms(text) & within)
-            columns = [pa.array([t for t, _ in counts], pa.string()), pa.array([s for _, s in counts], pa.bool_()), pa.array(counts.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["term", "stem", "n"])
+                for text, print_ in zip(batch["text"].to_pylist(), batch["print"].to_pylist()):
+                    group, terms = group_of.get(print_, -1), _terms(text)
+                    counts.update((group, *term) for term in (terms if within is None else terms & within))
+            columns = [pa.array([key[i] for key in counts], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["group", "term", "stem", "n"])
 
-        rows = sample.where(F.col("label") == label).mapInArrow(count, "term string, stem boolean, n bigint")
-        least = max(3, 0.01 * texts.get(1, 0)) if label else 1
-        return rows.groupBy("term", "stem").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") >= least).toPandas()
+        rows = sample.where(F.col("label") == label).mapInArrow(count, "group bigint, term string, stem boolean, n bigint")
+        grouped = rows.groupBy("group", "term", "stem").agg(F.sum("n").alias("n")).withColumn("n", F.when(F.col("group") < 0, F.col("n")).otherwise(1))
+        least = _least_use(texts.get(1, 0), texts.get(0, 0)) if label else 1
+        return grouped.groupBy("term", "stem").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") >= least).toPandas()
 
     toxic = counted(1, None).rename(columns={"n": "toxic"})
     clean = counted(0, frozenset(zip(toxic["term"], toxic["stem"]))).rename(columns={"n": "clean"})
     counts = toxic.merge(clean, "left", ["term", "stem"]).fillna({"clean": 0})
-    automaton = LexiconAutomaton(_choose_entries(counts, max(texts.get(1, 0), 1), texts.get(0, 0), max_entries))
+    lexicon = Lexicon(_choose_entries(counts, max(texts.get(1, 0), 1), texts.get(0, 0)))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hits = automaton.hits(batch["text"].tolist())
+            hits = lexicon.hits(batch["text"].tolist())
             yield pd.DataFrame({"label": batch["label"], "hits": [hits[hits[:, 0] == i, 1:].ravel().tolist() for i in range(len(batch))]})
 
     matched = sample.mapInPandas(match, "label int, hits array<bigint>").toPandas()
@@ -267,11 +306,11 @@ def fit_toxicity(
     stands_for = matched["label"].map({k: max(n / per_label, 1) for k, n in labelled.items()}).to_numpy(np.float64)
     # an entry forgives no error if its misspellings are words of clean texts
     misspelled = hits[hits[:, 2] == 1]
-    innocent = np.bincount(misspelled[:, 1], (stands_for * (1 - label))[misspelled[:, 0]], len(automaton.entries))
-    strict = innocent > 0.1 * np.bincount(misspelled[:, 1], stands_for[misspelled[:, 0]], len(automaton.entries))
-    entries = [replace(e, errors=0) if s else e for e, s in zip(automaton.entries, strict)]
+    innocent = np.bincount(misspelled[:, 1], (stands_for * (1 - label))[misspelled[:, 0]], len(lexicon.entries))
+    strict = innocent > 0.1 * np.bincount(misspelled[:, 1], stands_for[misspelled[:, 0]], len(lexicon.entries))
+    entries = [replace(e, errors=0) if s else e for e, s in zip(lexicon.entries, strict)]
     hits = hits[~((hits[:, 2] == 1) & strict[hits[:, 1]])]
-    return ToxicityModel(LexiconAutomaton(entries), _logistic(_features(hits, len(label)), label, stands_for))
+    return ToxicityModel(Lexicon(entries), _logistic(_features(hits, len(label)), label, stands_for))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from microlake.llm.pseudonyms import luhn_digit, pseudonymized
 from microlake.llm.repeats import without_repeats
 from microlake.llm.simhash import close_pairs, distinct_documents, near_duplicates, simhash
 from microlake.llm.topk import top_neighbours
-from microlake.llm.toxicity import fit_toxicity
+from microlake.llm.toxicity import AUTOMATON_ENTRIES, Entry, Lexicon, fit_toxicity
 
 LINE = "the committee met again on a cold morning and read every letter aloud to the end"
 TEXTS = [None, "", " \n", "one", LINE, LINE, f"before it {LINE} and after", "É " * 300, "x" * 5000, f"{LINE}. " * 400]
@@ -147,3 +147,23 @@ def test_toxicity_scores_follow_the_share_of_toxic_labels(spark):
     wanted = fit_toxicity(docs, labels, per_label=1000).score(["a quiet text", "you zzurblat"])
     assert wanted[0] < 0.1 and wanted[1] > 0.5
     assert fit_toxicity(docs, labels, per_label=60).score(["a quiet text", "you zzurblat"]) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_toxic_lexicon_is_not_filled_by_copies_of_one_text(spark):
+    # made-up texts: 150 versions of one toxic text, 40 toxic ones with an invented insult and 200 clean ones
+    rng = np.random.default_rng(6)
+    long = _made_up_words(rng, 1500)
+    copies = [" ".join([*long, *_made_up_words(rng, 1)]) for _ in range(150)]
+    texts = [*copies, *(" ".join([*_made_up_words(rng, 20), *["zzurblat"] * (i < 40)]) for i in range(240))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 190)) for i in range(390)], "doc_id bigint, toxic int")
+    model = fit_toxicity(docs, labels)
+    assert any("zzurblat".startswith(e.term) for e in model.lexicon.entries)
+    assert not {e.term for e in model.lexicon.entries} & set(long)
+
+
+def test_long_lexicon_matches_every_entry():
+    words = list(dict.fromkeys(_made_up_words(np.random.default_rng(7), 2 * AUTOMATON_ENTRIES + 10)))
+    hits = Lexicon([Entry(w, False, 1) for w in words]).hits([f"{w} {w[:3]}z{w[4:]}" for w in words])
+    assert hits[:, :3].tolist() == [[i, i, error] for i in range(len(words)) for error in (0, 1)]
+    assert Lexicon([]).hits(["a", ""]).shape == (0, 4)
