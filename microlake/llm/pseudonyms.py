@@ -18,7 +18,11 @@ _DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![\w/-])"
 _PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 _INTERNATIONAL = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)"
 _SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"
+#: A card number's usual groups, and a last short one that may be part of it or a number of its own.
+_GROUPED = "|".join(rf"(?:\d{{4}}(?:{s}\d{{4}}){{3}}|\d{{4}}{s}\d{{6}}{s}\d{{4,5}})(?:{s}\d{{1,3}}(?![ ./-]?\d))?" for s in " -")
+_CARD = rf"(?<![\w.-])(?:{_GROUPED}|\d{{13,19}}|\d(?:[ -]?\d){{12,18}})(?![\w]|[.-]\d)"
+#: Numbers of digits of an account, the most usual first.
+_ACCOUNT_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
 #: Everything that may be personal; each match is then judged by the first of its kinds.
 PERSONAL = "|".join((_EMAIL, _HEX, _IP, _DATE, _SOCIAL, _PHONE, _INTERNATIONAL, _CARD))
 _ROUNDS = 8
@@ -75,14 +79,21 @@ def luhn_digit(payload: Column) -> Column:
     return F.pmod(-F.aggregate(digits, F.lit(0), lambda a, d: a + d), F.lit(10)).cast("string")
 
 
+def _has_check_digit(digits: Column) -> Column:
+    return luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
+
 def _account(match: Column, key: str) -> Column:
+    """Another account number.  Groups after a number whose check digit is valid are not part of it and stay."""
     def replaced(digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        valid = luhn_digit(payload) == F.right(digits, F.lit(1))
         checked = _once(_permuted(payload, 10, key, "card"), lambda p: F.concat(p, luhn_digit(p)))
-        return F.when(valid, checked).otherwise(_permuted_invalid(digits, key))
+        return F.when(_has_check_digit(digits), checked).otherwise(_permuted_invalid(digits, key))
 
-    return _refilled(match, _once(F.regexp_replace(match, r"\D", ""), replaced), r"\d")
+    whole_groups = F.array(*(F.regexp_extract(match, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in _ACCOUNT_LENGTHS))
+    valid = F.filter(F.array_remove(whole_groups, ""), lambda c: _has_check_digit(F.regexp_replace(c, r"\D", "")))
+    return _once(F.coalesce(F.get(valid, F.lit(0)), match), lambda number: F.concat(
+        _refilled(number, _once(F.regexp_replace(number, r"\D", ""), replaced), r"\d"), F.substring(match, F.length(number) + 1, F.length(match))))
 
 
 def _permuted_invalid(digits: Column, key: str) -> Column:

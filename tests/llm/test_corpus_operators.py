@@ -120,6 +120,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(1).select(luhn_digit(F.lit(digits[:15]))).first()[0] == digits[15]
 
 
+def test_card_numbers_end_before_a_short_number(spark):
+    # made-up uses of well-known test card numbers, and an account of 18 digits without a check digit
+    card, other = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [card, f"{card} 12/25", f"{card} 123", f"{card}-123", f"{card} 555 123 4567", card.replace(" ", ""), card.replace(" ", "") + " 123", other, f"{other} 12/25", "3704 0044 0532 0130 00"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r["p"] for r in df.select("i", pseudonymized(F.col("t"), "key").alias("p")).orderBy("i").collect()]
+    assert got[0] != card and got[1:4] == [f"{got[0]} 12/25", f"{got[0]} 123", f"{got[0]}-123"]
+    assert got[4].startswith(f"{got[0]} ") and not got[4].endswith("555 123 4567")
+    assert got[5] == got[0].replace(" ", "") and got[6] == f"{got[5]} 123"
+    assert got[7] != other and got[8] == f"{got[7]} 12/25"
+    assert len(got[9]) == 22 and got[9][:19] != texts[9][:19]
+
+
 def test_likeness_counts_shared_pieces(spark):
     words = [f"w{i}" for i in range(2400)]
     cases = [(" ".join(words), " ".join(words[:1200]), 0.5), ("", None, 1.0), ("a", "", 0.0), ("a b", "a b", 1.0)]
