@@ -83,7 +83,9 @@ class LanguageModels:
         return out
 
     def identify(self, texts: list[str]) -> pd.DataFrame:
-        """`lang`, its `score` and whether it is `accepted`, for each text."""
+        """`lang`, its `score` and whether it is `accepted`, for each text; `und` where no language was learned."""
+        if not self.languages:
+            return pd.DataFrame({"lang": ["und"] * len(texts), "score": np.zeros(len(texts)), "accepted": np.zeros(len(texts), bool)})
         entropy, sizes = self.cross_entropies(texts)
         best = entropy.argmin(1)
         lowest = entropy[np.arange(len(texts)), best]
@@ -144,33 +146,36 @@ def fit_languages(docs: DataFrame, order: int = 3, per_language: int = 1000, id_
     """Learn every language of `docs` from the whole texts of at most `per_language` rows of each.
 
     Rows without a language, an id or a text do not count.  A fifth of the sample calibrates scores and
-    rejection.  The driver holds counts of strings and one row per calibrating text, both bounded
+    rejection, except for languages that have no other text to learn from.  The driver holds counts of strings and one row per calibrating text, both bounded
     by the sample.
     """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     chosen = bounded_sample(named.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")), "_lang", per_language, "_id")
     # at most `per_language` ids for each language
     sample = named.join(F.broadcast(chosen), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang")))
-    sample = sample.select("_id", "_lang", F.col(text_col).alias("text"))
     calibrates = F.pmod(F.xxhash64("_id", F.lit("calibration")), F.lit(5)) == 0
+    sample = sample.select("_lang", F.col(text_col).alias("text"), calibrates.alias("calibrates"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
+        counts: dict[tuple[str, bool], Counter] = {}
         for batch in batches:
-            for lang, text in zip(batch["_lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text, calibrates in zip(*(batch[c].to_pylist() for c in ("_lang", "text", "calibrates"))):
                 letters, _ = letter_strings([text])
                 joined = " " * (order - 1) + "".join(map(chr, letters))
-                counts.setdefault(lang, Counter()).update(joined[i : i + order] for i in range(len(letters)))
-        for lang, c in counts.items():
-            columns = [pa.array([lang] * len(c), pa.string()), pa.array(c, pa.string()), pa.array(c.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "string", "n"])
+                counts.setdefault((lang, calibrates), Counter()).update(joined[i : i + order] for i in range(len(letters)))
+        for (lang, calibrates), c in counts.items():
+            columns = [pa.array([lang] * len(c), pa.string()), pa.array([calibrates] * len(c), pa.bool_()), pa.array(c, pa.string()), pa.array(c.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "calibrates", "string", "n"])
 
-    counted = sample.where(~calibrates).mapInArrow(count, "lang string, string string, n bigint")
+    counted = sample.mapInArrow(count, "lang string, calibrates boolean, string string, n bigint")
     counts: dict[str, Counter] = {}
-    for row in counted.groupBy("lang", "string").agg(F.sum("n").alias("n")).collect():
-        counts.setdefault(row["lang"], Counter())[row["string"]] = row["n"]
+    spare: dict[str, Counter] = {}
+    for row in counted.groupBy("lang", "calibrates", "string").agg(F.sum("n").alias("n")).collect():
+        (spare if row["calibrates"] else counts).setdefault(row["lang"], Counter())[row["string"]] = row["n"]
+    calibrated = set(counts)
+    counts = spare | counts
     if not counts:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModels([], [], [], [], [], 0.0)
     models = _kneser_ney(counts, order)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,8 +183,8 @@ def fit_languages(docs: DataFrame, order: int = 3, per_language: int = 1000, id_
             entropy, sizes = models.cross_entropies(batch["text"].tolist())
             yield pd.DataFrame({"lang": batch["_lang"], "size": sizes, "entropy": list(entropy)})
 
-    measured = sample.where(calibrates).mapInPandas(measure, "lang string, size bigint, entropy array<double>").where("size > 0").toPandas()
-    _calibrate(models, measured[measured["lang"].isin(models.languages)])
+    measured = sample.where("calibrates").mapInPandas(measure, "lang string, size bigint, entropy array<double>").where("size > 0").toPandas()
+    _calibrate(models, measured[measured["lang"].isin(calibrated)])
     return models
 
 

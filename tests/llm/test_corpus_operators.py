@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from microlake.llm.bpe import decode_ids, default_tokenizer_file, encode_texts
+from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.licenses import file_licenses
 from microlake.llm.packing import packed_documents
 from microlake.llm.paragraphs import likeness, piece_hashes
@@ -180,3 +181,12 @@ def test_long_lexicon_matches_every_entry():
     hits = Lexicon([Entry(w, False, 1) for w in words]).hits([f"{w} {w[:3]}z{w[4:]}" for w in words])
     assert hits[:, :3].tolist() == [[i, i, error] for i in range(len(words)) for error in (0, 1)]
     assert Lexicon([]).hits(["a", ""]).shape == (0, 4)
+
+
+def test_every_language_with_a_text_is_learned(spark):
+    # one text for each of 20 made-up languages, each written in two letters of its own
+    letters = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(20)]
+    docs = spark.createDataFrame([(i, pair * 20, f"l{i}") for i, pair in enumerate(letters)], "doc_id bigint, text string, lang string")
+    assert all(r["lang"] == r["lang_pred"] for r in identify_languages(docs, fit_languages(docs)).collect())
+    unknown = identify_languages(docs, fit_languages(docs.limit(0))).select("lang_pred", "lang_score", "lang_accepted").distinct().collect()
+    assert [tuple(r) for r in unknown] == [("und", 0.0, False)]
