@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from microlake.llm.bpe import decode_ids, encode_texts
 from microlake.llm.characters import held_out
+from microlake.llm.clusters import cluster_vectors
 from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.packing import packed_documents
 from microlake.llm.pseudonyms import personal_values, pseudonymized
+from microlake.llm.quality import document_quality
 from microlake.llm.repeats import without_repeats
+from microlake.llm.resampling import resample
 from microlake.llm.simhash import near_duplicates
 from microlake.llm.topk import top_neighbours
 from microlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -25,6 +28,14 @@ def nearest_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
     return top_neighbours(lake_table(spark, lake_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def vector_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Eight clusters of all vectors of 64 components, after ten rounds of exact k-means in steps of 1/1024."""
+    x = F.col("embedding").cast("array<double>")
+    whole = F.when(F.forall(x, lambda v: ~F.isnan(v) & (F.abs(v) < float("inf"))), F.transform(x, lambda v: F.floor(v * 1024)))
+    vectors = lake_table(spark, lake_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return cluster_vectors(vectors, size=64, k=8, rounds=10, seed=3)
+
+
 def document_languages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = lake_table(spark, lake_dir, "documents").select("doc_id", "text", "lang")
@@ -48,6 +59,13 @@ def document_toxicity(spark: SparkSession, lake_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
+def quality_of_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    unseen = held_out(parts=5, part=0)
+    scored = document_quality(lake_table(spark, lake_dir, "documents"), lake_table(spark, lake_dir, "labels").where(~unseen))
+    return scored.select("doc_id", unseen.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return near_duplicates(lake_table(spark, lake_dir, "documents"), shingle_words=3, max_bits=2)
@@ -69,3 +87,8 @@ def repeated_passages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How much of every document is left without strings of 50 bytes that an earlier one holds."""
     found = without_repeats(lake_table(spark, lake_dir, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn in proportion to how much their words resemble the benchmark's."""
+    return resample(lake_table(spark, lake_dir, "documents"), lake_table(spark, lake_dir, "benchmark"), percent=10)
