@@ -1,117 +1,150 @@
-"""A table kept as numbered Parquet snapshots plus an append-only commit log.
+"""A table kept as one whole Parquet copy and the rows that changed since.
 
-Loads are merged by key into the current snapshot and written as a new
-version; the version becomes visible only when its row is appended to the
-log, after the data files are committed, so a reader never sees a
-half-applied load.  Each commit may carry a tag (a load name, a streaming
-batch id) so that replaying the same load is detected and skipped.
+A load writes only the rows it changes, to a folder of its own, and becomes visible when one
+line is added to the log.  That line names everything its version consists of, so readers never see
+half a load, a load that fails leaves the last version as it was, and every earlier version stays readable.
+Each commit may carry a tag (a load name, a streaming batch id) so that replaying the same load is
+detected and skipped.
 
-This is the merge-by-key pattern for plain Parquet storage.  With a table
-format that supports ``MERGE INTO`` on the cluster, the same ``merge`` call maps
-onto it directly.
+This is the merge-by-key pattern for plain Parquet storage.  With a table format that supports
+``MERGE INTO`` on the cluster, the same ``merge`` call maps onto it directly.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.operators.latest import latest_per_key
 from microlake.session import path_exists
 
-_LOG_SCHEMA = "version bigint, tag string, committed_at timestamp"
+_LOG_SCHEMA = "version bigint, tag string, whole string, changes array<string>, keys array<string>, committed_at timestamp"
 
 
 class SnapshotTable:
-    """Versioned Parquet table under ``root`` (``root/data/v=N`` and ``root/log``)."""
+    """Versioned Parquet table under ``root``: data in ``root/data``, versions in ``root/log``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    After ``compact_after`` loads the next one writes a whole copy, so that a read never merges more;
+    None keeps the changes of every load apart.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int | None = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/data/v={version:010d}"
-
-    def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self._log_path):
-            return None
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-
-    def _state(self, tag: str | None = None) -> tuple[int | None, bool]:
-        """(latest committed version, whether ``tag`` was committed) in one pass over the log."""
-        log = self._log()
-        if log is None:
-            return None, False
-        seen = F.max(F.coalesce((F.col("tag") == F.lit(tag)).cast("int"), F.lit(0))) if tag else F.lit(0)
-        row = log.agg(F.max("version").alias("v"), seen.alias("seen")).first()
-        return row.v, bool(row.seen)
+        self.compact_after = compact_after
+
+    def log(self) -> DataFrame:
+        """One row per version: what it consists of, its tag and when it was committed."""
+        path = f"{self.root}/log"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
+
+    def _state(self, tag: str | None = None, version: int | None = None) -> tuple[Row | None, bool]:
+        """Log entry of ``version`` (default: the latest) and whether ``tag`` was committed, in one pass."""
+        entry = F.struct("version", "whole", "changes", "keys")
+        wanted = F.lit(True) if version is None else F.col("version") == version
+        row = self.log().agg(F.max_by(entry, F.when(wanted, F.col("version"))).alias("entry"), F.bool_or(F.col("tag") == tag).alias("seen")).first()
+        return row.entry, bool(row.seen)
 
     def current_version(self) -> int | None:
-        return self._state()[0]
+        entry = self._state()[0]
+        return entry and entry.version
 
     def has_tag(self, tag: str) -> bool:
         return self._state(tag)[1]
 
-    def read(self) -> DataFrame | None:
-        """Scan of the latest committed version, or None before the first commit."""
-        v = self.current_version()
-        return None if v is None else self._read_version(v)
-
-    def _read_version(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._version_path(version))
-
-    def commit(self, df: DataFrame, tag: str | None = None, current: int | None = -1) -> int:
-        """Write ``df`` as the next version and publish it in the log."""
-        if current == -1:
-            current = self.current_version()
-        version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        entry = self.spark.createDataFrame([(version, tag)], "version bigint, tag string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return version
-
-    def merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column],
-        tag: str | None = None,
-    ) -> int | None:
-        """Merge ``updates`` by ``keys``: per key, the first row under ``order`` of the
-        stored and incoming rows wins.  A load whose ``tag`` is already in the log is
-        skipped, so a replay changes nothing; an empty load commits nothing.
-        Returns the committed version."""
-        if updates.isEmpty():
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table at ``version``, by default the latest, or None if there is no such version."""
+        entry = self._state(version=version)[0]
+        return entry and self._rows(entry)
+
+    def whole_path(self) -> str | None:
+        """Folder that alone holds the latest version, if there is one."""
+        entry = self._state()[0]
+        return entry.whole if entry and not entry.changes else None
+
+    def changed_rows(self) -> DataFrame:
+        """Every row that a version since the last whole copy wrote, with that version as ``_version``."""
+        return self.spark.read.parquet(*self._state()[0].changes)
+
+    def _rows(self, entry: Row) -> DataFrame:
+        parts = [self.spark.read.parquet(entry.whole).withColumn("_version", F.lit(-1).cast("bigint"))] if entry.whole else []
+        if entry.changes:
+            parts.append(self.spark.read.parquet(*entry.changes).where(F.col("_version") <= entry.version))
+        rows = reduce(DataFrame.unionByName, parts)
+        return (latest_per_key(rows, entry["keys"], [F.desc("_version")]) if entry.changes else rows).drop("_version")
+
+    def _new_folder(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def _commit(self, entries: list[tuple]) -> int:
+        rows = self.spark.createDataFrame(entries, _LOG_SCHEMA.rsplit(",", 1)[0]).withColumn("committed_at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        return entries[-1][0]
+
+    def replace(self, df: DataFrame, keys: Sequence[str] = (), tag: str | None = None) -> int:
+        """Publish ``df`` as the next version, in place of all rows."""
+        entry, folder = self._state()[0], self._new_folder()
+        df.write.parquet(folder)
+        return self._commit([(entry.version + 1 if entry else 0, tag, folder, [], list(keys))])
+
+    def _add(self, entry: Row | None, rows: DataFrame, keys: Sequence[str], tag: str | None) -> int:
+        """Publish ``rows``, one for each key that changes, as the next version."""
+        if entry is None:
+            return self.replace(rows, keys, tag)
+        version, folder = entry.version + 1, self._new_folder()
+        if self.compact_after is not None and len(entry.changes) >= self.compact_after:
+            stored = self._rows(entry)
+            both = stored.withColumn("_new", F.lit(0)).unionByName(rows.select(*stored.columns, F.lit(1).alias("_new")))
+            latest_per_key(both, keys, [F.desc("_new")]).drop("_new").write.parquet(folder)
+            return self._commit([(version, tag, folder, [], list(keys))])
+        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder)
+        return self._commit([(version, tag, entry.whole, [*entry.changes, folder], list(keys))])
+
+    def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[Column], tag: str | None = None) -> int | None:
+        """Merge ``updates`` by ``keys``: per key, the first row under ``order`` of the stored and incoming rows wins.
+
+        Only incoming rows that win are written.  A load whose ``tag`` is already in the log is skipped, so a
+        replay changes nothing; an empty load commits nothing.  Returns the committed version."""
+        entry, seen = self._state(tag)
+        if seen or updates.isEmpty():
             return None
-        version, seen = self._state(tag)
-        if seen:
-            return None
-        if version is None:
-            combined = updates
-        else:
-            current = self._read_version(version)
-            combined = current.unionByName(updates.select(*current.columns))
-        return self.commit(latest_per_key(combined, keys, order), tag, version)
+        best = latest_per_key(updates, keys, order)
+        if entry is not None:
+            named = best.select(*(F.col(k).alias(f"_key_{k}") for k in keys))
+            same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
+            stored = self._rows(entry).join(named, same, "left_semi")
+            both = stored.withColumn("_new", F.lit(0)).unionByName(best.select(*stored.columns, F.lit(1).alias("_new")))
+            best = latest_per_key(both, keys, [*order, F.asc("_new")]).where("_new = 1").drop("_new")
+        return self._add(entry, best, keys, tag)
+
+    def merge_loads(self, rows: DataFrame, load: str, keys: Sequence[str], order: Sequence[Column]) -> list[str]:
+        """Merge many loads in one write, each as a version of its own, and return the new ones' names.
+
+        Column ``load`` names a row's load; loads follow each other in that order, and a later one's row always
+        replaces an earlier one's.  Loads that the log already holds are skipped."""
+        entry = self._state()[0]
+        done = [r.tag for r in self.log().where("tag is not null").select("tag").distinct().collect()]
+        names = sorted(r[0] for r in rows.select(F.col(load).cast("string")).distinct().collect() if r[0] not in done)
+        if not names:
+            return []
+        first, folder = entry.version + 1 if entry else 0, self._new_folder()
+        number = F.array_position(F.array(*map(F.lit, names)), F.col(load).cast("string"))
+        new = rows.withColumn("_version", first - 1 + number).where(number > 0).drop(load)
+        latest_per_key(new, [*keys, "_version"], order).write.parquet(folder)
+        whole, changes = (entry.whole, entry.changes) if entry else (None, [])
+        self._commit([(first + i, name, whole, [*changes, folder], list(keys)) for i, name in enumerate(names)])
+        return names
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], tag: str | None = None) -> int | None:
-        """Replace the stored rows of every key present in ``updates`` with the
-        incoming row (streaming aggregates emit full running values per key); an
-        empty batch commits nothing."""
-        if updates.isEmpty():
-            return None
-        version, seen = self._state(tag)
-        if seen:
+        """Replace the stored rows of every key present in ``updates``, which holds each key once, with the
+        incoming row (streaming aggregates emit full running values per key); an empty batch commits nothing."""
+        entry, seen = self._state(tag)
+        if seen or updates.isEmpty():
             return None
-        if version is None:
-            return self.commit(updates, tag, version)
-        current = self._read_version(version)
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        return self.commit(kept.unionByName(updates.select(*current.columns)), tag, version)
+        return self._add(entry, updates, keys, tag)
