@@ -24,9 +24,10 @@ from microlake.functions.codes import recode_sex
 from microlake.operators.latest import latest_per_key, total_order
 from microlake.plans.lake import COURSES_SCHEMA, FACULTY_SCHEMA, STUDENTS_SCHEMA, lake_table
 from microlake.session import workspace
-from microlake.sinks.catalog import register_table
+from microlake.sinks.catalog import Lake, register_table, warehouse_lake
 from microlake.sinks.parquet import write_parquet
 from microlake.sinks.snapshots import SnapshotTable
+from microlake.sources.archives import DATASETS, LANDED, archives_at, land_archives, landed_members, member_lines
 from microlake.sources.delimited import CENSUS_PIPE_LATIN1, Dialect, read_by_header, read_delimited
 
 log = logging.getLogger(__name__)
@@ -87,59 +88,78 @@ CENSUS_DATASETS = {
     "faculty": ("faculty", "census_faculty", convert_faculty),
     "courses": ("courses", "census_courses", convert_courses),
 }
-_SCHEMAS = {"students": STUDENTS_SCHEMA, "faculty": FACULTY_SCHEMA, "courses": COURSES_SCHEMA}
 
+# Columns that each dataset's table always has; what else a file holds follows as text or by its known type.
+_COLUMNS = {"students": STUDENTS_SCHEMA, "faculty": FACULTY_SCHEMA, "courses": COURSES_SCHEMA}
+_KNOWN_EXTRAS = {"NU_ANO_INGRESSO": "int", "IN_APOIO_SOCIAL": "int"}
 
-def refresh_from_landing(spark: SparkSession, landing_root: str, processed_root: str) -> DataFrame:
-    """Convert and register every census dataset landed under ``landing_root``.
 
-    Per dataset: convert, then register; a dataset whose conversion fails is not
-    registered and the error propagates after the others were attempted.
-    Returns ``dataset, n_rows`` with the rows written per dataset, counted from
-    the Parquet footers of the written files (no data is read again).
+def members_table(landed: DataFrame, dataset: str) -> DataFrame:
+    """Rows of the landed members of ``dataset`` (students, faculty or courses), ``TP_SEXO`` recoded, with their ``archive_id``."""
+    declared = dict(c.split() for c in _COLUMNS[dataset].split(", "))
+    lines = member_lines(landed, dataset, declared, _KNOWN_EXTRAS)
+    return with_sex_recode(lines) if "TP_SEXO" in declared else lines
+
+
+def convert_members(spark: SparkSession, source: str, target: str, dataset: str) -> DataFrame:
+    """Convert one dataset alone, from the folder ``source`` that archives were landed in to Parquet at ``target``."""
+    write_parquet(members_table(landed_members(spark, source), dataset), target)
+    return spark.read.parquet(target)
+
+
+def arrivals(landed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per archive and dataset its status, unpacked bytes, rows and women; the numbers are NULL unless it landed."""
+    archives = landed.select("archive_id", "status").distinct()
+    grid = archives.withColumn("dataset", F.explode(F.array(*map(F.lit, DATASETS))))
+    sizes = landed.where("status = 'landed'").groupBy("archive_id", "dataset").agg(F.sum("n_bytes").alias("size_bytes"))
+    counts = None
+    for dataset, table in tables.items():
+        women = F.count_if(F.col("TP_SEXO") == "F") if "TP_SEXO" in table.columns else F.lit(None).cast("bigint")
+        part = table.groupBy("archive_id").agg(F.count("*").alias("n_rows"), women.alias("n_female")).withColumn("dataset", F.lit(dataset))
+        counts = part if counts is None else counts.unionByName(part)
+    arrived = F.col("status") == LANDED
+    return grid.join(sizes, ["archive_id", "dataset"], "left").join(counts, ["archive_id", "dataset"], "left").select(
+        "archive_id", "dataset", "status", "size_bytes",
+        F.when(arrived, F.coalesce("n_rows", F.lit(0))).alias("n_rows"),
+        F.when(arrived & F.col("dataset").isin(*(d for d, t in tables.items() if "TP_SEXO" in t.columns)), F.coalesce("n_female", F.lit(0))).alias("n_female"),
+    )
+
+
+def refresh_lake(archives: DataFrame, lake: Lake) -> DataFrame:
+    """Full reload: land ``archives``, convert each dataset, publish it as ``census_<dataset>`` and report what arrived.
+
+    ``archives`` is as :func:`land_archives` takes it.  Landed files of earlier runs are replaced.  A dataset whose
+    conversion fails keeps its last published version, and the error is raised after the others were published.
+    The report, as :func:`arrivals` gives it, is published as ``census_arrivals``.
     """
-    counts, errors = [], []
-    for dataset, (folder, table, job) in CENSUS_DATASETS.items():
+    landed = land_archives(archives, f"{lake.root}/landing/census")
+    tables, errors = {}, {}
+    for dataset in DATASETS:
         try:
-            written = job(
-                spark,
-                f"{landing_root.rstrip('/')}/{folder}",
-                f"{processed_root.rstrip('/')}/{folder}",
-                table_name=table,
-            )
-            counts.append((dataset, written.count()))
-        except Exception as exc:  # keep going; report after every dataset was tried
-            errors.append((dataset, exc))
+            tables[dataset] = lake.publish(f"census_{dataset}", members_table(landed, dataset))
+        except Exception as error:
+            log.exception("conversion of %s failed", dataset)
+            errors[dataset] = error
     if errors:
-        raise RuntimeError(f"census refresh failed for {[d for d, _ in errors]}") from errors[0][1]
-    return spark.createDataFrame(counts, "dataset string, n_rows bigint")
+        raise RuntimeError(f"census refresh failed for {', '.join(errors)}") from next(iter(errors.values()))
+    return lake.publish("census_arrivals", arrivals(landed, tables))
+
+
+def rows_by_dataset(report: DataFrame) -> DataFrame:
+    """``dataset, n_rows`` for every dataset of a refresh report, 0 where nothing landed."""
+    datasets = report.sparkSession.createDataFrame([(d,) for d in DATASETS], "dataset string")
+    counts = report.groupBy("dataset").agg(F.sum("n_rows").alias("n_rows"))
+    return datasets.join(counts, "dataset", "left").select("dataset", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def refresh_census_lake(spark: SparkSession, archive_glob: str, root: str) -> DataFrame:
-    """Full refresh from ZIP archives: list, land complete archives, convert, register.
+    """Full refresh of the lake in ``root`` from the ZIP files matching ``archive_glob``; the rows of each dataset."""
+    return rows_by_dataset(refresh_lake(archives_at(spark, archive_glob), Lake(spark, root)))
 
-    The landing manifest is written once, then each dataset is converted from
-    exactly the files that run landed.  A dataset with no landed file becomes an
-    empty table, so the tables always agree with the reported rows.
-    """
-    from microlake.sources.archives import land_members, list_archive_members
-
-    listing = list_archive_members(spark, archive_glob)
-    manifest_path = f"{root.rstrip('/')}/manifest"
-    write_parquet(land_members(listing, f"{root.rstrip('/')}/landing"), manifest_path)
-    manifest = spark.read.parquet(manifest_path)
-    counts = []
-    for dataset, (folder, table, job) in CENSUS_DATASETS.items():
-        files = [r.target for r in manifest.where(F.col("dataset") == dataset).select("target").collect()]
-        target = f"{root.rstrip('/')}/processed/{folder}"
-        if not files:
-            write_parquet(spark.createDataFrame([], _SCHEMAS[dataset]), target)
-            register_table(spark, table, target)
-            counts.append((dataset, 0))
-            continue
-        written = job(spark, files, target, table_name=table)
-        counts.append((dataset, written.count()))
-    return spark.createDataFrame(counts, "dataset string, n_rows bigint")
+
+def refresh_lake_from_archives(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Refresh the lasting census tables from the lake's ZIP files and report what arrived from each."""
+    return refresh_lake(lake_table(spark, lake_dir, "archive_files"), warehouse_lake(spark, "census"))
 
 
 # ---------------------------------------------------------------------------
@@ -351,18 +371,25 @@ SELECT 'census_courses' AS table_name, count(*) AS n_rows, 11 AS n_columns FROM
 UNION ALL SELECT 'institutions', count(*), 7 FROM institutions"""
 
 
+USAGE = """usage: python -m microlake.plans.census refresh ARCHIVE_GLOB ROOT
+       python -m microlake.plans.census students|faculty|courses SOURCE TARGET"""
+
+
 def main(argv: list[str] | None = None) -> int:
-    """``python -m microlake.plans.census ARCHIVE_GLOB ROOT``: one full census refresh,
-    meant to be started by any scheduler (the lake reloads in full every two hours)."""
+    """One full refresh from archives, or one conversion of landed text files, to be started by any scheduler."""
     import sys
 
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 2:
-        print("usage: python -m microlake.plans.census ARCHIVE_GLOB ROOT", file=sys.stderr)
+    if len(args) != 3 or args[0] not in ("refresh", *CENSUS_DATASETS):
+        print(USAGE, file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("census-refresh").getOrCreate()
-    for row in refresh_census_lake(spark, args[0], args[1]).collect():
-        print(f"{row.dataset}: {row.n_rows} rows")
+    job, source, target = args
+    spark = SparkSession.builder.appName(f"census-{job}").getOrCreate()
+    if job == "refresh":
+        for row in refresh_census_lake(spark, source, target).collect():
+            print(f"{row.dataset}: {row.n_rows} rows")
+    else:
+        print(f"{job}: {CENSUS_DATASETS[job][2](spark, source, target).count()} rows")
     return 0
 
 

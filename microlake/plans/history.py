@@ -1,23 +1,13 @@
 """Census history: student files of several years as one table, cohorts followed through it, and
 the periods for which each enrolment held a status.
 
-Archives arrive as rows that hold a ZIP file's bytes.  Members are landed as runs of whole lines,
-through Spark's own writer, so that landing works on any storage Spark writes to and a large member is parsed
-by several tasks.
+Archives arrive as rows that hold a ZIP file's bytes; :mod:`microlake.sources.archives` lands and reads them.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-import re
-import sys
-import zipfile
-import zlib
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,10 +15,9 @@ from pyspark.sql.window import Window
 from microlake.plans.census import ENROLMENT_KEY, with_sex_recode
 from microlake.plans.lake import lake_table
 from microlake.session import workspace
-from microlake.sinks.catalog import register_table
-from microlake.sinks.parquet import write_parquet
+from microlake.sinks.catalog import Lake, warehouse_lake
 from microlake.sinks.snapshots import SnapshotTable
-from microlake.sources.archives import DATASET_ENTITIES, MEMBER_PATTERN
+from microlake.sources.archives import land_archives, member_lines
 
 log = logging.getLogger(__name__)
 
@@ -38,112 +27,21 @@ HISTORY_TYPES = {
     "NO_ALUNO": "string", "TP_SEXO": "string", "NU_IDADE": "int", "TP_COR_RACA": "int", "TP_SITUACAO": "int",
     "SG_UF_NASCIMENTO": "string", "IN_APOIO_SOCIAL": "int",
 }
-_LANDED_SCHEMA = "archive_id bigint, member_path string, part int, header string, content binary, problem string, dataset string"
-_REJECTED = "rejected"
-_RUN_BYTES = 4 << 20
-
-
-def _whole_lines(stream) -> Iterator[bytes]:
-    """The bytes of `stream`, cut only after line ends."""
-    rest = b""
-    while block := stream.read(_RUN_BYTES):
-        cut = block.rfind(b"\n") + 1
-        if cut:
-            yield rest + block[:cut]
-            rest = block[cut:]
-        else:
-            rest += block
-    if rest:
-        yield rest
-
-
-def _members(archive: zipfile.ZipFile) -> dict[str, str]:
-    """Path of each dataset's member; raises if one is missing or damaged."""
-    found = {}
-    for dataset, entity in DATASET_ENTITIES.items():
-        paths = [n for n in archive.namelist() if (m := re.fullmatch(MEMBER_PATTERN, n)) and m[2] == entity]
-        if not paths:
-            raise ValueError(f"no {dataset} member")
-        found[dataset] = min(paths)
-        with archive.open(found[dataset]) as member:  # reading to the end compares the checksum
-            while member.read(_RUN_BYTES):
-                pass
-    return found
-
-
-def _landed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [c.split()[0] for c in _LANDED_SCHEMA.split(", ")]
-    types = [pa.int64(), pa.string(), pa.int32(), pa.string(), pa.binary(), pa.string(), pa.string()]
-    row = lambda *values: pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
-                members = _members(archive)
-            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError, RuntimeError) as problem:
-                yield row(archive_id, None, 0, None, None, str(problem) or type(problem).__name__, _REJECTED)
-                continue
-            for dataset, path in members.items():
-                header = None
-                with archive.open(path) as member:
-                    for part, run in enumerate(_whole_lines(member)):
-                        if header is None:
-                            header = run.split(b"\n", 1)[0].removesuffix(b"\r").decode("latin-1")
-                        yield row(archive_id, path, part, header, run, None, dataset)
-
-
-def _fields(line: str) -> list[str]:
-    return next(csv.reader([line], delimiter="|")) if '"' in line else line.split("|")
-
-
-def land_archives(archives: DataFrame, target: str) -> DataFrame:
-    """Unpack `archives` (`archive_id`, `content`) to `target`, one folder per dataset, replacing what it holds.
-
-    An archive that cannot be read or lacks a student, faculty or course member lands nothing but a
-    row with its `problem` in the folder of rejected ones.  A member's `content` in order of `part` is its bytes.
-    """
-    landed = archives.select("archive_id", "content").mapInArrow(_landed, _LANDED_SCHEMA)
-    write_parquet(landed, target, partition_by="dataset")
-    return archives.sparkSession.read.schema(_LANDED_SCHEMA).parquet(target)
-
-
-def student_lines(landed: DataFrame) -> DataFrame:
-    """One row per data line of the landed student members, each read by its own file's header."""
-    students = landed.where("dataset = 'students'")
-    headers = students.select("header").distinct().collect()  # one per layout that the census has had
-    others = sorted({n for row in headers for n in _fields(row.header)} - set(HISTORY_TYPES))
-    names = [*HISTORY_TYPES, *others]
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
-        for batch in batches:
-            for archive_id, part, header, content in zip(*(batch[n] for n in ("archive_id", "part", "header", "content"))):
-                position = {n: i for i, n in enumerate(_fields(header.as_py()))}
-                lines = content.as_py().decode("latin-1").split("\n")[part.as_py() == 0 :]
-                rows = [_fields(line) for line in (x.removesuffix("\r") for x in lines) if line]
-                at = [position.get(n, sys.maxsize) for n in names]
-                columns = [pa.array([(r[i] or None) if i < len(r) else None for r in rows], pa.string()) for i in at]
-                yield pa.RecordBatch.from_arrays([pa.array([archive_id.as_py()] * len(rows), pa.int64()), *columns], ["archive_id", *names])
-
-    text = students.select("archive_id", "part", "header", "content").mapInArrow(
-        parsed, ", ".join(["archive_id bigint", *(f"`{n}` string" for n in names)]))
-    typed = (F.col(f"`{n}`").try_cast(HISTORY_TYPES.get(n, "string")).alias(n) for n in names)
-    return with_sex_recode(text.select("archive_id", *typed))
-
-
-def load_history(archives: DataFrame, root: str, table_name: str = "census_history") -> DataFrame:
-    """Land `archives` under `root`, write their students as one Parquet table and register it."""
-    spark = archives.sparkSession
-    landed = land_archives(archives, f"{root}/landing")
-    for row in landed.where(F.col("dataset") == _REJECTED).groupBy("problem").count().orderBy(F.desc("count")).limit(20).collect():
-        log.warning("%d archives rejected: %s (listed in %s/landing)", row["count"], row["problem"], root)
-    write_parquet(student_lines(landed), f"{root}/students")
-    return register_table(spark, table_name, f"{root}/students")
+
+
+def load_history(archives: DataFrame, lake: Lake, table_name: str = "census_history") -> DataFrame:
+    """Land `archives` in the lake's landing folder and publish their students as one table.
+
+    Everything that an earlier run landed or published under these names is replaced."""
+    landed = land_archives(archives, f"{lake.root}/landing/{table_name}")
+    for row in landed.where("problem is not null").groupBy("status", "problem").count().orderBy(F.desc("count")).limit(20).collect():
+        log.warning("%d archives %s: %s", row["count"], row["status"], row["problem"])
+    return lake.publish(table_name, with_sex_recode(member_lines(landed, "students", HISTORY_TYPES)))
 
 
 def load_census_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The student lines of all complete archives of the lake as one table."""
-    return load_history(lake_table(spark, lake_dir, "archive_files"), workspace(spark, "census_history"))
+    """The student lines of all complete archives of the lake as one lasting table."""
+    return load_history(lake_table(spark, lake_dir, "archive_files"), warehouse_lake(spark, "census"))
 
 
 def follow_cohorts(students: DataFrame) -> DataFrame:

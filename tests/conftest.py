@@ -23,6 +23,7 @@ def spark():
         .appName("microlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="microlake-test-warehouse-"))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -1,12 +1,14 @@
 """Real ZIP archives built here: listing, routing and landing of members."""
 
-import os
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from microlake.sources.archives import archive_routes, land_members, list_archive_members, unsafe_members
+from microlake.plans import census
+from microlake.plans.census import convert_members, refresh_lake
+from microlake.sinks import Lake
+from microlake.sources.archives import archive_routes, archives_at, land_archives, list_archive_members, unsafe_members
 
 STUDENTS = "ID_ALUNO|CO_CURSO\n1|10\n2|11\n".encode("latin-1")
 FACULTY = "ID_DOCENTE|NO_DOCENTE\n5|In\xeas\n".encode("latin-1")
@@ -62,29 +64,24 @@ def test_listing_routing_and_landing(spark, archives):
     assert unsafe_members(listing).count() == 1
 
     root = str(archives / "landing")
-    manifest = land_members(listing, root).collect()
-    assert len(manifest) == 6
+    landed = land_archives(archives_at(spark, str(archives / "zips" / "*.zip")), root)
+    assert {(r.archive_id, r.status) for r in landed.collect() if r.dataset == "rejected"} == {(c_id, "incomplete")}
     for dataset, data in (("students", STUDENTS), ("faculty", FACULTY), ("courses", COURSES)):
-        files = sorted(os.listdir(os.path.join(root, dataset)))
-        assert len(files) == 2 and not any(f.startswith(".") for f in files)
-        for f in files:
-            assert open(os.path.join(root, dataset, f), "rb").read() == data
-    for m in manifest:
-        assert os.path.realpath(m.target).startswith(os.path.realpath(root))
+        assert [r.content for r in landed.where(F.col("dataset") == dataset).collect()] == [data] * 2
 
-    # A rerun replaces the landed files instead of adding new ones.
-    land_members(listing, root).collect()
-    assert len(os.listdir(os.path.join(root, "students"))) == 2
+    # Once an archive has lost a member, a rerun leaves none of its files.
+    make_zip(archives / "zips" / "b.zip", {"dados/SUP_ALUNO_2019.CSV": STUDENTS})
+    again = land_archives(archives_at(spark, str(archives / "zips" / "*.zip")), root)
+    assert again.where("status = 'landed'").count() == 3
+    assert {r.archive_id for r in again.where("status = 'landed'").collect()} == {v for k, v in by_uri.items() if k.endswith("a.zip")}
 
 
-def test_truncated_archive_fails(spark, tmp_path):
-    good = tmp_path / "g.zip"
-    make_zip(good, {"dados/SUP_ALUNO_2019.CSV": STUDENTS})
-    bad = tmp_path / "bad"
-    bad.mkdir()
-    (bad / "t.zip").write_bytes(good.read_bytes()[:-30])
-    with pytest.raises(Exception):
-        list_archive_members(spark, str(bad / "*.zip")).collect()
+def test_truncated_archive_is_reported_and_the_others_are_listed(spark, tmp_path):
+    make_zip(tmp_path / "good.zip", {"dados/SUP_ALUNO_2019.CSV": STUDENTS})
+    (tmp_path / "cut.zip").write_bytes((tmp_path / "good.zip").read_bytes()[:-30])
+    listed = {r.archive_uri.rsplit("/")[-1]: r for r in list_archive_members(spark, str(tmp_path / "*.zip")).collect()}
+    assert listed["good.zip"].size_bytes == len(STUDENTS) and listed["good.zip"].problem is None
+    assert listed["cut.zip"].member_path is None and listed["cut.zip"].problem
 
 
 def _census_text(header, rows):
@@ -136,4 +133,37 @@ def test_refresh_from_archives_registers_three_tables(spark, tmp_path):
     make_zip(src / "census.zip", {"dados/SUP_ALUNO_2019.CSV": students, "dados/SUP_DOCENTE_2019.CSV": faculty})
     assert set(dict(refresh_census_lake(spark, str(src / "*.zip"), str(tmp_path / "lake")).collect()).values()) == {0}
     assert all(spark.table(f"census_{name}").isEmpty() for name in counts)
-    assert spark.table("census_students").columns == names(STUDENTS_SCHEMA)
+    assert spark.table("census_students").columns == ["archive_id", *names(STUDENTS_SCHEMA)]
+
+
+def test_report_tells_what_became_of_each_archive(spark, tmp_path):
+    good = {"Censo São 2019/dados/SUP_ALUNO_2019.CSV": b"id_aluno|tp_sexo\r\n1|1\r\n\r\n1|1\r\n2| 1",
+            "Censo São 2019/dados/SUP_DOCENTE_2019.CSV": b"", "Censo São 2019/dados/SUP_CURSO_2019.CSV": COURSES}
+    make_zip(tmp_path / "good.zip", good)
+    make_zip(tmp_path / "part.zip", {"dados/SUP_ALUNO_2019.CSV": STUDENTS})
+    whole = (tmp_path / "good.zip").read_bytes()
+    with zipfile.ZipFile(tmp_path / "good.zip") as archive:
+        at = archive.infolist()[2].header_offset + 30 + len("Censo São 2019/dados/SUP_CURSO_2019.CSV".encode())
+    spoilt = whole[:at] + bytes([whole[at] ^ 255]) + whole[at + 1 :]
+    rows = [(1, whole), (2, (tmp_path / "part.zip").read_bytes()), (3, spoilt), (4, whole[:-40]), (5, None)]
+    archives = spark.createDataFrame(rows, "archive_id bigint, content binary")
+    lake = Lake(spark, f"{tmp_path}/a lake é 100%")
+    report = {(r.archive_id, r.dataset): tuple(r[2:]) for r in refresh_lake(archives, lake).collect()}
+    assert len(report) == 15
+    assert report[1, "students"] == ("landed", len(good["Censo São 2019/dados/SUP_ALUNO_2019.CSV"]), 3, 2)
+    assert report[1, "faculty"] == ("landed", 0, 0, 0) and report[1, "courses"] == ("landed", len(COURSES), 1, None)
+    assert [report[i, "faculty"] for i in range(2, 6)] == [(s, None, None, None) for s in ("incomplete", "damaged", "unreadable", "unreadable")]
+    assert [tuple(r) for r in spark.sql("SELECT ID_ALUNO, TP_SEXO FROM census_students ORDER BY ALL").collect()] == [(1, "F"), (1, "F"), (2, "M")]
+    alone = convert_members(spark, f"{lake.root}/landing/census", f"{tmp_path}/alone é %", "students")
+    assert alone.count() == 3
+
+
+def test_a_failed_conversion_leaves_the_last_version(spark, tmp_path, monkeypatch):
+    make_zip(tmp_path / "a.zip", {f"dados/SUP_{e}_2019.CSV": t for e, t in (("ALUNO", STUDENTS), ("DOCENTE", FACULTY), ("CURSO", COURSES))})
+    refresh = lambda: census.refresh_census_lake(spark, str(tmp_path / "*.zip"), str(tmp_path / "lake"))
+    assert dict(refresh().collect()) == {"students": 2, "faculty": 1, "courses": 1}
+    whole, fail = census.members_table, F.udf(lambda x: 1 // 0, "int")
+    monkeypatch.setattr(census, "members_table", lambda landed, d: whole(landed, d).withColumn("NU_IDADE", fail("archive_id")) if d == "students" else whole(landed, d))
+    with pytest.raises(RuntimeError, match="students"):
+        refresh()
+    assert spark.table("census_students").count() == 2

@@ -13,7 +13,7 @@ import pytest
 from microlake.plans import history
 from microlake.plans.lake import lake_table
 from microlake.session import workspace
-from microlake.sinks.snapshots import SnapshotTable
+from microlake.sinks import Lake, SnapshotTable
 
 
 def plain_lines(archive_id, content):
@@ -81,14 +81,25 @@ def test_landing_keeps_bytes_rejects_bad_archives_and_is_replaced(spark, tmp_dir
     whole = zipped(students, "DOCENTE", "CURSO")
     rows = [(1, whole), (2, whole[:-60]), (3, zipped(students, "CURSO")), (4, None)]
     archives = spark.createDataFrame(rows, "archive_id bigint, content binary")
-    table = history.load_history(archives, tmp_dir, "history_test")
+    lake = Lake(spark, tmp_dir)
+    table = history.load_history(archives, lake, "history_test")
     got = {r.ID_ALUNO: (r.NOVA, r.NO_ALUNO, r.TP_SEXO, r.CO_CURSO) for r in table.collect()}
     assert got == {1: ("x", "A|B", "F", None), 2: (None, 'José "Z"', "M", None)}
-    landed = spark.read.parquet(f"{tmp_dir}/landing")
+    landed = spark.read.parquet(f"{tmp_dir}/landing/history_test")
     assert b"".join(r.content for r in landed.where("dataset = 'students'").orderBy("part").collect()) == students
     assert {r.archive_id for r in landed.where("dataset = 'rejected'").collect()} == {2, 3, 4}
-    assert history.load_history(archives.where("archive_id > 1"), tmp_dir, "history_test").count() == 0
+    assert history.load_history(archives.where("archive_id > 1"), lake, "history_test").count() == 0
     assert spark.table("history_test").count() == 0
+    assert lake.table("history_test").read(version=0).count() == 2
+
+
+def test_a_later_session_finds_the_tables(spark, tmp_dir):
+    whole = zipped(b"ID_ALUNO\n7\n", "DOCENTE", "CURSO")
+    history.load_history(spark.createDataFrame([(1, whole)], "archive_id bigint, content binary"), Lake(spark, tmp_dir), "lasting_history")
+    spark.sql("DROP TABLE lasting_history")  # as if this session's catalog had never known it
+    later = spark.newSession()
+    assert Lake(later, tmp_dir).open() == ["lasting_history"]
+    assert later.sql("SELECT ID_ALUNO FROM lasting_history").collect()[0][0] == 7
 
 
 def test_late_loads_give_the_same_periods(spark):
