@@ -59,10 +59,13 @@ def _last_wins(entries: Column, keys: Column) -> Column:
 def _strict(payload: Column) -> Column:
     """The payload if it is exactly one JSON value by the strict grammar, else NULL.
 
-    As a member of a wrapper object it must leave the wrapper with two keys: text
-    after the value would close the wrapper early or add keys."""
-    wrapper = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":0}'))
-    return F.when(F.size(F.from_json(wrapper, "map<string,string>", _STRICT)) == 2, payload)
+    Spark's reader ignores what follows the first value, so the payload is read as a member of an object and
+    as an element of an array, which must keep their two members each.  Text after the value closes one
+    kind of bracket early or adds a member, and what passes in an object cannot pass in an array."""
+    member = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":0}'))
+    element = F.concat(F.lit("["), payload, F.lit(",0]"))
+    alone = (F.size(F.from_json(member, "map<string,string>", _STRICT)) == 2) & (F.size(F.from_json(element, "array<string>", _STRICT)) == 2)
+    return F.when(alone, payload)
 
 
 def _object_shaped(text: Column) -> Column:

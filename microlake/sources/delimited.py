@@ -14,8 +14,13 @@ exact text the recodes depend on.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -117,30 +122,51 @@ def read_delimited(
     return reader.csv(path)
 
 
+def file_headers(spark: SparkSession, path: str | list[str], dialect: Dialect) -> DataFrame:
+    """``file, names``: the column names in the first line of every file under ``path``, read in one job."""
+    text = spark.read.option("encoding", normalize_charset(dialect.encoding)).text(path)
+    starts = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = None  # the lines of a file follow each other
+        for batch in batches:
+            for at in np.flatnonzero(pc.not_equal(batch["file"], pa.concat_arrays([pa.array([seen], pa.string()), batch["file"][:-1]])).fill_null(True)):
+                names = next(csv.reader([batch["value"][int(at)].as_py()], delimiter=dialect.sep, quotechar=dialect.quote), [])
+                yield pa.RecordBatch.from_arrays([batch["file"].slice(int(at), 1), pa.array([names], pa.list_(pa.string()))], ["file", "names"])
+            seen = batch["file"][-1].as_py()
+
+    return starts.where("start = 0 and value <> ''").select("file", "value").mapInArrow(first_lines, "file string, names array<string>")
+
+
 def read_by_header(spark: SparkSession, path: str | list[str], dialect: Dialect, schema: StructType | str) -> DataFrame:
-    """Scan delimited files whose own headers say which column is which.
+    """Scan delimited files whose own headers say which column is which, in any case.
 
     The columns of ``schema`` come first, typed as it says and NULL in files that lack
-    them; every other column of any file follows as text.  Files are scanned together
-    by header, so a folder of equal files is one scan.
+    them or hold another type's text; every other column of any file follows as text.  All files are read in
+    one scan.  Where their headers differ, each row is joined with its file's header; no file name passes the driver.
     """
-    declared = spark.createDataFrame([], schema)
-    types = {f.name: f.dataType for f in declared.schema}
-    options = dialect.reader_options()
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    # one path for each landed file; only its first line is read here
-    for file in spark.read.text(path).inputFiles():
-        names = tuple(spark.read.options(**options).csv(file).columns)
-        by_header.setdefault(names, []).append(file)
-    result = declared
-    for names, files in by_header.items():
-        own = StructType([StructField(n, types.get(n, StringType())) for n in names])
-        part = spark.read.options(**options).schema(own).csv(files)
-        missing = {n: F.lit(None).cast(t) for n, t in types.items() if n not in names}
-        part = part.withColumns(missing) if missing else part
-        part = part.select(*types, *(n for n in names if n not in types))
-        result = part if result is declared else result.unionByName(part, allowMissingColumns=True)
-    return result
+    types = {f.name: f.dataType for f in spark.createDataFrame([], schema).schema}
+    headers = file_headers(spark, path, dialect)
+    layouts = [r[0] for r in headers.select("names").distinct().collect()]  # one per layout, not per file
+    spelled = {n.upper() for n in types}
+    for name in (n for layout in sorted(layouts) for n in layout):
+        if name.upper() not in spelled:
+            spelled.add(name.upper())
+            types[name] = StringType()
+    width = max(map(len, layouts), default=0)
+    if not width:
+        return spark.createDataFrame([], StructType([StructField(n, t) for n, t in types.items()]))
+    by_place = StructType([StructField(f"_{i}", StringType()) for i in range(width)])
+    rows = spark.read.options(**dialect.reader_options()).schema(by_place).csv(path)
+    if len(layouts) == 1:
+        names = [n.upper() for n in layouts[0]]
+        pick = lambda name: F.col(f"_{names.index(name.upper())}") if name.upper() in names else F.lit(None)
+    else:
+        places = [F.array_position(F.transform("names", F.upper), n.upper()).cast("int").alias(f"_at{i}") for i, n in enumerate(types)]
+        rows = rows.withColumn("_file", F.col("_metadata.file_path")).join(headers.select(F.col("file").alias("_file"), *places), "_file")
+        fields, order = F.array(*(f"_{i}" for i in range(width))), list(types)
+        pick = lambda name: F.get(fields, F.col(f"_at{order.index(name)}") - 1)
+    return rows.select(*(pick(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
 def read_pipe_latin1(spark: SparkSession, path, schema=None, strict_header: bool = False) -> DataFrame:

@@ -24,7 +24,10 @@ values = st.one_of(
 def payloads(draw):
     pairs = draw(st.lists(st.tuples(keys, values), max_size=5))
     body = "{" + ", ".join(f"{json.dumps(k)}: {v}" for k, v in pairs) + "}"
-    kind = draw(st.sampled_from(["object", "object", "object", "truncated", "array", "null", "padded"]))
+    kind = draw(st.sampled_from(["object", "object", "object", "truncated", "array", "null", "padded", "followed", "followed"]))
+    if kind == "followed":  # text after the value, made of the characters that could close or extend something
+        tail = st.text(alphabet='{}[],:"01ab \\', min_size=1, max_size=8)
+        return body + draw(tail | st.sampled_from([',"b":2}', ',"end":0}', ",0]", "],[0", '},{"a":1}', ",{}", '],"b":[1', " // x"]))
     if kind == "truncated":
         return body[: draw(st.integers(min_value=1, max_value=max(1, len(body) - 1)))]
     if kind == "array":
@@ -53,7 +56,7 @@ def python_reading(payload):
     return None, math.fsum(float(v) for v in last.values())
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.lists(payloads(), min_size=50, max_size=200))
 def test_payload_reason_and_total_follow_python(spark, batch):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, payload string")
