@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from microlake.functions.codes import recode_sex
 from microlake.operators.latest import latest_per_key, total_order
@@ -233,6 +234,52 @@ def current_courses(spark: SparkSession, lake_dir: str) -> DataFrame:
     return current if current is not None else courses.limit(0)
 
 
+def publish_course_loads(courses: DataFrame, lake: Lake, name: str = "course_versions") -> SnapshotTable:
+    """Publish each day's load of ``courses`` as a version of the lasting table ``name``; days already published are skipped.
+
+    A version holds the current courses of all loads up to its day.  A day that arrives after a later one was
+    published becomes a version after it, in which newer rows stay.
+    """
+    table = lake.table(name, compact_after=None)
+    loads = courses.where("DT_CARGA is not null").withColumn("_load", F.to_date("DT_CARGA"))
+    order = total_order(courses, [F.col("DT_CARGA").desc()], ("CO_CURSO", "DT_CARGA"))
+    last = table.log().agg(F.max("tag")).first()[0]
+    if last is not None:
+        known = F.broadcast(table.log().select(F.col("tag").cast("date").alias("_load")))  # one row per published day
+        late = loads.where(F.col("_load") < F.lit(last).cast("date")).join(known, "_load", "left_anti")
+        for (day,) in late.select("_load").distinct().orderBy("_load").collect():
+            table.merge(late.where(F.col("_load") == day).drop("_load"), ["CO_CURSO"], order, tag=str(day))
+    if table.merge_loads(loads, "_load", ["CO_CURSO"], order) or last is not None:
+        lake.register(name)
+    return table
+
+
+def course_versions(table: SnapshotTable) -> DataFrame:
+    """Per version of a course table: its day, courses and seats, and how many courses were added or changed."""
+    log = table.log().select("version", F.col("tag").cast("date").alias("version_day"))
+    if log.isEmpty():
+        return table.spark.createDataFrame([], "version_day date, n_courses bigint, n_seats bigint, n_added bigint, n_changed bigint")
+    rows = table.changed_rows()
+    in_time = Window.partitionBy("CO_CURSO").orderBy("_version")
+    content = F.struct(*(c for c in rows.columns if c not in ("CO_CURSO", "DT_CARGA", "_version")))
+    seats = F.coalesce("QT_VAGAS", F.lit(0)).cast("bigint")
+    steps = rows.select(
+        F.col("_version").alias("version"), (F.row_number().over(in_time) == 1).alias("added"),
+        (~content.eqNullSafe(F.lag(content).over(in_time))).alias("differs"),
+        (seats - F.coalesce(F.lag(seats).over(in_time), F.lit(0))).alias("more_seats"),
+    )
+    per_version = steps.groupBy("version").agg(
+        F.count_if("added").alias("n_added"), F.count_if(~F.col("added") & F.col("differs")).alias("n_changed"), F.sum("more_seats").alias("more_seats"))
+    so_far = Window.orderBy("version")  # one row per version
+    return log.join(per_version, "version", "left").na.fill(0).select(
+        "version_day", F.sum("n_added").over(so_far).alias("n_courses"), F.sum("more_seats").over(so_far).alias("n_seats"), "n_added", "n_changed")
+
+
+def publish_course_versions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Publish all course loads of the lake day by day to a new table and report its versions."""
+    return course_versions(publish_course_loads(lake_table(spark, lake_dir, "census_courses"), Lake(spark, workspace(spark, "course_versions"))))
+
+
 # Rules a landed student row must pass, in the order they are checked.  The
 # first, unknown_course, needs the course table (a ``known_course`` flag).
 STUDENT_RULES = (
@@ -366,6 +413,19 @@ QUALIFY row_number() OVER (PARTITION BY ID_ALUNO, CO_CURSO
 CURRENT_COURSES_SQL = CURRENT_VERSIONS_SQL + "SELECT * FROM cc"
 
 
+PUBLISH_COURSE_VERSIONS_SQL = """
+WITH days AS (SELECT version_day, lag(version_day) OVER (ORDER BY version_day) AS day_before
+              FROM (SELECT DISTINCT CAST(DT_CARGA AS DATE) AS version_day FROM census_courses)),
+held AS (SELECT version_day, day_before, c.* FROM days JOIN census_courses c ON CAST(c.DT_CARGA AS DATE) <= version_day
+         QUALIFY row_number() OVER (PARTITION BY version_day, CO_CURSO ORDER BY DT_CARGA DESC) = 1),
+content AS (SELECT version_day, day_before, CO_CURSO, coalesce(QT_VAGAS, 0) AS seats,
+                   row(CO_IES, NO_CURSO, CO_CINE_ROTULO, NO_CINE_AREA_GERAL, TP_GRAU_ACADEMICO, TP_MODALIDADE_ENSINO,
+                       QT_VAGAS, CO_MUNICIPIO) AS content FROM held)
+SELECT a.version_day, count(*) AS n_courses, CAST(sum(a.seats) AS BIGINT) AS n_seats,
+       count(*) FILTER (b.CO_CURSO IS NULL) AS n_added,
+       count(*) FILTER (b.CO_CURSO IS NOT NULL AND a.content IS DISTINCT FROM b.content) AS n_changed
+FROM content a LEFT JOIN content b ON b.version_day = a.day_before AND b.CO_CURSO = a.CO_CURSO GROUP BY a.version_day"""
+
 REGISTER_LAKE_TABLES_SQL = """
 SELECT 'census_courses' AS table_name, count(*) AS n_rows, 11 AS n_columns FROM census_courses
 UNION ALL SELECT 'institutions', count(*), 7 FROM institutions"""

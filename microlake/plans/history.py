@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from microlake.plans.census import ENROLMENT_KEY, with_sex_recode
+from microlake.plans.census import ENROLMENT_KEY, current_course_rows, with_sex_recode
 from microlake.plans.lake import lake_table
 from microlake.session import workspace
 from microlake.sinks.catalog import Lake, warehouse_lake
@@ -72,6 +72,37 @@ def cohort_trajectories(spark: SparkSession, lake_dir: str) -> DataFrame:
     return follow_cohorts(load_census_history(spark, lake_dir))
 
 
+#: Statuses of those who left a course, and of those who study in one or have finished it.
+LEFT, STAYED = (4, 5), (2, 3, 6)
+
+
+def leavers_by_area(students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Where those who leave a course go: ``from_area, to_area, n_leavings, mean_years``.
+
+    ``students`` is a history as :func:`load_history` gives it, ``courses`` has one row per course.  Of several statuses
+    in a year the smallest counts.  The next course is the first other one in which the student is, or has
+    finished, in the year of leaving or later.  Pairs of courses are counted before they meet the course table.
+    """
+    known = students.where("ID_ALUNO is not null and CO_CURSO is not null and NU_ANO_CENSO is not null and TP_SITUACAO is not null")
+    yearly = known.groupBy(*ENROLMENT_KEY, "NU_ANO_CENSO").agg(F.min("TP_SITUACAO").alias("status"))
+    left = yearly.where(F.col("status").isin(*LEFT)).groupBy(*ENROLMENT_KEY).agg(F.min("NU_ANO_CENSO").alias("left_in"))
+    there = yearly.where(F.col("status").isin(*STAYED)).select("ID_ALUNO", F.struct(F.col("NU_ANO_CENSO").alias("year"), F.col("CO_CURSO").alias("course")).alias("next"))
+    later = (left["ID_ALUNO"] == there["ID_ALUNO"]) & (F.col("next.course") != F.col("CO_CURSO")) & (F.col("next.year") >= F.col("left_in"))
+    moves = left.join(there, later, "left").groupBy(left["ID_ALUNO"], "CO_CURSO", "left_in").agg(F.min("next").alias("next"))
+    pairs = moves.groupBy("CO_CURSO", F.col("next.course").alias("next_course")).agg(
+        F.count("*").alias("n"), F.sum(F.col("next.year") - F.col("left_in")).alias("years"))
+    area = courses.select(F.col("CO_CURSO").alias("_course"), F.substring("CO_CINE_ROTULO", 1, 2).alias("_area"))
+    for course, name in (("CO_CURSO", "from_area"), ("next_course", "to_area")):
+        pairs = pairs.join(area, F.col(course) == F.col("_course"), "left").withColumn(name, F.coalesce("_area", F.lit("unknown"))).drop("_course", "_area")
+    to_area = F.when(F.col("next_course").isNull(), F.lit("none")).otherwise(F.col("to_area"))
+    return pairs.groupBy("from_area", to_area.alias("to_area")).agg(F.sum("n").alias("n_leavings"), (F.sum("years") / F.sum("n")).alias("mean_years"))
+
+
+def trace_course_leavers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where all students of the lake's archives went who left a course."""
+    return leavers_by_area(load_census_history(spark, lake_dir), current_course_rows(lake_table(spark, lake_dir, "census_courses")))
+
+
 def merge_status_load(table: SnapshotTable, load: DataFrame, tag: str | None = None) -> int | None:
     """Add a load's statuses to the stored ones; of several at one load time the smallest counts.
 

@@ -36,6 +36,7 @@ CASES = {
     "enrolment_status_transitions": (
         enrolments.enrolment_status_transitions, enrolments.ENROLMENT_STATUS_TRANSITIONS_SQL),
     "dedupe_student_rows": (enrolments.dedupe_student_rows, enrolments.DEDUPE_STUDENT_ROWS_SQL),
+    "publish_course_versions": (census.publish_course_versions, census.PUBLISH_COURSE_VERSIONS_SQL),
     "current_courses": (census.current_courses, census.CURRENT_COURSES_SQL),
     "orphan_course_references": (enrolments.orphan_course_references, enrolments.ORPHAN_COURSE_REFERENCES_SQL),
     "profile_student_columns": (enrolments.profile_student_columns, enrolments.PROFILE_STUDENT_COLUMNS_SQL),

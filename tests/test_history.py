@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from microlake.plans import history
+from microlake.plans import census, history
 from microlake.plans.lake import lake_table
 from microlake.session import workspace
 from microlake.sinks import Lake, SnapshotTable
@@ -67,6 +67,47 @@ def test_history_and_cohorts_equal_a_plain_reading(spark, data_dir, folder):
     assert all(sum(r[4:8]) == r.n_entrants for r in cohorts)
 
 
+def plain_leavers(rows, area):
+    at = {n: i + 1 for i, n in enumerate(history.HISTORY_TYPES)}
+    status = {}
+    for r in rows:
+        student, course, year, s = (r[at[n]] for n in ("ID_ALUNO", "CO_CURSO", "NU_ANO_CENSO", "TP_SITUACAO"))
+        if None not in (student, course, year, s):
+            courses = status.setdefault(student, {})
+            known = courses.setdefault(course, {})
+            known[year] = min(known.get(year, 99), s)
+    found = {}
+    for courses in status.values():
+        for course, known in courses.items():
+            left = [y for y, s in known.items() if s in (4, 5)]
+            if left:
+                later = [(y, c) for c, k in courses.items() for y, s in k.items() if c != course and s in (2, 3, 6) and y >= min(left)]
+                to = area.get(min(later)[1], "unknown") if later else "none"
+                found.setdefault((area.get(course, "unknown"), to), []).append(min(later)[0] - min(left) if later else None)
+    return {k: (len(v), None if None in v else sum(v) / len(v)) for k, v in found.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leavers_and_refresh_report_equal_a_plain_reading(spark, data_dir, folder):
+    lake_dir = f"{data_dir}/{folder}"
+    archives = lake_table(spark, lake_dir, "archive_files").collect()
+    lines = {a.archive_id: list(plain_lines(a.archive_id, a.content)) for a in archives}
+    latest = {}
+    for c in lake_table(spark, lake_dir, "census_courses").collect():
+        latest[c.CO_CURSO] = max(latest.get(c.CO_CURSO, (c.DT_CARGA, "")), (c.DT_CARGA, c.CO_CINE_ROTULO[:2]))
+    want = plain_leavers([r for rows in lines.values() for r in rows], {k: v[1] for k, v in latest.items()})
+    got = {(r.from_area, r.to_area): (r.n_leavings, r.mean_years) for r in history.trace_course_leavers(spark, lake_dir).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+    report = {(r.archive_id, r.dataset): r for r in census.refresh_lake_from_archives(spark, lake_dir).collect()}
+    assert len(report) == 3 * len(archives)
+    sex = list(history.HISTORY_TYPES).index("TP_SEXO") + 1
+    for archive_id, rows in lines.items():
+        r = report[archive_id, "students"]
+        assert (r.n_rows, r.n_female) == ((len(rows), sum(x[sex] == "F" for x in rows)) if rows else (None, None))
+    assert spark.table("census_students").count() == sum(map(len, lines.values()))
+
+
 def zipped(students: bytes, *others: str) -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:

@@ -1,13 +1,14 @@
 """Parquet replacement, catalog registration and snapshot merges."""
 
+import datetime as dt
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from microlake.plans.census import current_enrolment_rows, merge_enrolment_load, with_sex_recode
-from microlake.sinks import OverlapError, SnapshotTable, paths_overlap, register_table, write_parquet
+from microlake.plans.census import course_versions, current_enrolment_rows, merge_enrolment_load, publish_course_loads, with_sex_recode
+from microlake.sinks import Lake, OverlapError, SnapshotTable, paths_overlap, register_table, write_parquet
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -99,3 +100,49 @@ def test_register_never_replaces_a_managed_table(spark, tmp_dir):
         register_table(spark, "test_managed", path)
     assert spark.table("test_managed").count() == 3
     spark.sql("DROP TABLE test_managed")
+
+
+COURSE = ("CO_CURSO bigint, NO_CURSO string, QT_VAGAS int, DT_CARGA timestamp_ntz")
+
+
+def _course_loads(spark, *rows):
+    return spark.createDataFrame([(c, n, s, dt.datetime(2020, 1, d, h)) for c, n, s, d, h in rows], COURSE)
+
+
+def test_course_versions_stay_readable_and_late_loads_replace_nothing_newer(spark, tmp_dir):
+    first = _course_loads(spark, (1, "a", 10, 1, 0), (1, "A", 10, 1, 5), (2, "b", None, 1, 0), (1, "A", 10, 3, 0), (2, "b", 7, 3, 0), (2, "b", 7, 3, 0))
+    lake = Lake(spark, tmp_dir)
+    table = publish_course_loads(first, lake, "course_test")
+    days = lambda: [(r.version_day.day, *r[1:]) for r in course_versions(table).orderBy("version_day").collect()]
+    assert days() == [(1, 2, 10, 2, 0), (3, 2, 17, 0, 1)]
+    publish_course_loads(first, lake, "course_test")
+    assert table.current_version() == 1
+    publish_course_loads(first.union(_course_loads(spark, (1, "old", 1, 2, 0), (3, "c", 5, 2, 0), (3, "c", 6, 4, 0))), lake, "course_test")
+    content = lambda version=None: sorted(tuple(r[:3]) for r in table.read(version).collect())
+    assert content() == [(1, "A", 10), (2, "b", 7), (3, "c", 6)]
+    assert content(0) == [(1, "A", 10), (2, "b", None)] and content(1) == [(1, "A", 10), (2, "b", 7)]
+    assert spark.sql("SELECT sum(QT_VAGAS) FROM course_test").first()[0] == 23
+
+
+def test_a_small_load_writes_only_its_changes(spark, tmp_dir):
+    table = SnapshotTable(spark, tmp_dir, compact_after=2)
+    order = [F.desc("at")]
+    rows = lambda *r: spark.createDataFrame(r, "k int, at int, v string")
+    table.merge(spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit(5).alias("at"), F.lit("a").alias("v")), ["k"], order)
+    table.merge(rows((1, 9, "new"), (2, 1, "old"), (2000, 1, "more"), (None, 1, "no key")), ["k"], order, tag="second")
+    assert table.changed_rows().count() == 3
+    assert table.merge(rows((1, 99, "again")), ["k"], order, tag="second") is None
+    table.upsert(rows((3, 0, "upsert")), ["k"])
+    table.merge(rows((4, 6, "whole")), ["k"], order)
+    assert table.whole_path() and table.read().count() == 1002
+    assert {r.k: r.v for r in table.read().where("v <> 'a'").collect()} == {1: "new", 2000: "more", None: "no key", 3: "upsert", 4: "whole"}
+    assert table.read(1).where("v = 'upsert'").isEmpty()
+
+
+def test_a_write_that_fails_leaves_the_last_version(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir)
+    lake.publish("half_written", spark.range(5))
+    fail = F.udf(lambda i: 1 // (i - 90), "bigint")
+    with pytest.raises(Exception):
+        lake.publish("half_written", spark.range(100).select(fail("id").alias("id")))
+    assert spark.table("half_written").count() == 5 and Lake(spark, tmp_dir).table("half_written").read().count() == 5
