@@ -165,14 +165,17 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of `docs` without near-duplicates: one row of each component stays, that with the smallest id.
 
     Ids are told apart from others of the same value by their text, so repeated ids and rows are
-    handled like any other; a null id stays only where its component has no other.
+    handled like any other; a null id stays only where its component has no other.  Columns may have any names.
+    Whole rows are shuffled once; all else is done with ids and digests.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
     prints = fingerprints(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words).checkpoint()
     first = prints.groupBy("fingerprint").agg(F.min("row").alias("row"))
     kept = first.join(_fingerprint_components(prints, max_bits), "fingerprint").groupBy("component").agg(F.min("row").alias("row"))
-    kept = kept.select(F.col("row.id").alias("_kept_id"), F.col("row.digest").alias("_kept_digest"))
-    found = docs.withColumn("_digest", F.xxhash64(text_col)).join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")))
-    copy = F.row_number().over(Window.partitionBy("_kept_id", "_kept_digest").orderBy("_kept_digest"))
-    return found.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    # neither part of the key is ever null, so the window and the join deal rows out alike
+    key = lambda id_: F.coalesce(F.concat(F.lit("+"), id_.cast("string")), F.lit("-")).alias("_key")
+    kept = kept.select(key(F.col("row.id")), F.col("row.digest").alias("_digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), key(F.col(id_col)), F.xxhash64(text_col).alias("_digest"))
+    copy = F.row_number().over(Window.partitionBy("_key", "_digest").orderBy("_digest"))
+    return rows.withColumn("_copy", copy).where("_copy = 1").join(kept, ["_key", "_digest"], "left_semi").select("_doc.*")

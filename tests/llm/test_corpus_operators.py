@@ -76,6 +76,8 @@ def test_near_duplicates_keep_one_row_each(docs):
     assert kept.columns == docs.columns
     assert kept.count() == len({r["component_id"] for r in rows} | {"same id"})
     assert near_duplicates(docs.limit(0)).count() == 0
+    clashing = docs.selectExpr("doc_id", "text", "doc_id as _digest", "'mine' as _copy", "1 as _key")
+    assert distinct_documents(clashing).where("_copy = 'mine' and _key = 1 and _digest <=> doc_id").count() == kept.count()
 
 
 def test_repeats_match_brute_force(docs):
