@@ -1,10 +1,9 @@
 """Exact top-k inner-product search over an impact-ordered index, score at a time.
 
-Vectors are dealt into blocks.  In a block each dimension's postings are grouped into segments of
-equal quantised impact (the size of the component).  A query processes segments by descending
-impact times its own weight and adds them to one accumulator per vector.  What is still unprocessed
-bounds how far any score can move, so a query stops as soon as that bound proves that all but a few
-vectors are out; those few are rescored exactly.
+Vectors are dealt into blocks.  In a block each component has an impact, its size in sixteenths of the
+largest one of its dimension.  The components of the highest impacts are added to the scores first, for
+all queries at once.  What is still unprocessed bounds how far any score can move, so a query stops as
+soon as that bound proves that all but a few vectors are out; those few are rescored exactly.
 """
 
 from __future__ import annotations
@@ -18,66 +17,46 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 8192
 PACK_QUERIES = 4096
 LEVELS = 16
-#: Segments processed between two looks at the bound, and the share of a block worth rescoring.
-_STRIDE = 64
+#: Lowest impact of each segment; the next segment starts below it.
+_SEGMENTS = (8, 4, 2, 1, 0)
+#: Queries scored together, and the share of a block worth rescoring.
+_TOGETHER = 256
 _FEW = 1 / 32
 
 
 class ImpactIndex:
-    """Postings of integer vectors (rows of `values`) by dimension and quantised impact."""
+    """Integer vectors (rows of `values`) split into segments of components of like impact, highest first."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        largest = np.abs(values).max(0, initial=0).astype(np.float64)
-        self.step = np.maximum(largest / LEVELS, 1e-9)  # width of an impact level in each dimension
+        self.step = np.maximum(np.abs(values).max(0, initial=0) / LEVELS, 1e-9)  # width of an impact level in each dimension
         level = np.minimum((np.abs(values) / self.step).astype(np.int64), LEVELS - 1)
-        signed = np.where(values < 0, -level - 1, level)  # one segment for each level and sign
-        self.postings, self.dimension, self.level, self.sign = [], [], [], []
-        for d in range(values.shape[1]):
-            order = np.argsort(signed[:, d], kind="stable")
-            names, starts = np.unique(signed[order, d], return_index=True)
-            for name, rows in zip(names, np.split(order, starts[1:])):
-                self.postings.append(rows)
-                self.dimension.append(d)
-                self.level.append(name if name >= 0 else -name - 1)
-                self.sign.append(1 if name >= 0 else -1)
-        self.dimension, self.level, self.sign = (np.array(x, np.int64) for x in (self.dimension, self.level, self.sign))
-
-    def top(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and exact scores of the k best vectors other than `own`, ties to the smaller id."""
-        weight = np.abs(query).astype(np.float64)
-        width = self.step * weight
-        impact = (self.level + 0.5) * width[self.dimension]
-        order = np.argsort(-impact, kind="stable")
-        signs = self.sign * np.sign(query)[self.dimension]
-        # after each segment: the most that a dimension's unprocessed levels can still add
-        score = np.zeros(len(self.values))
-        allowed = np.where(ids == own, -np.inf, 0.0)
-        candidates = np.arange(len(self.values))
-        error = width.sum() / 2  # of the processed impacts, which count as the middle of their level
-        for at in range(0, len(order), _STRIDE):
-            for s in order[at : at + _STRIDE]:
-                score[self.postings[s]] += signs[s] * impact[s]
-            rest = order[at + _STRIDE :]
-            left = np.zeros(len(weight))
-            np.maximum.at(left, self.dimension[rest], (self.level[rest] + 1) * width[self.dimension[rest]])
-            bound = left.sum() + error + 1e-6
-            if len(self.values) <= k + 1 or 2 * bound >= np.ptp(score):
-                continue  # too early for any proof
-            best = np.argpartition(-(score + allowed), k - 1)[:k]
-            least = _exact(self.values[best], query).min()  # k vectors reach this much
-            members = np.flatnonzero(score + allowed + bound >= float(least))
-            if len(members) <= max(k, _FEW * len(self.values)):
-                candidates = members
+        above = (LEVELS, *_SEGMENTS)
+        self.segments = [(low, np.where((level >= low) & (level < high), values, 0).T.astype(np.float64)) for low, high in zip(_SEGMENTS, above)]
+
+    def top(self, queries: np.ndarray, k: int, ids: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query: rows and exact scores of the k best vectors whose id is not its `own`, ties to the smaller id."""
+        found: list = [None] * len(queries)
+        open_ = np.arange(len(queries))
+        score = np.where(ids == own[:, None], -np.inf, 0.0)
+        for low, part in self.segments:
+            score += queries[open_] @ part
+            # no unprocessed component reaches further than the upper end of its impact; the margin covers rounding
+            bound = np.abs(queries[open_]) @ (self.step * low) * (1 + 1e-9)
+            least = np.full(len(open_), -np.inf)
+            if len(ids) > k:
+                least = np.partition(score, len(ids) - k, axis=1)[:, len(ids) - k] - 2 * bound
+            members = (score >= least[:, None]) & (score > -np.inf)
+            proven = (members.sum(1) <= max(k, _FEW * len(ids))) | (low == 0)
+            for at in np.flatnonzero(proven):
+                rows = np.flatnonzero(members[at])
+                exact = self.values[rows] @ queries[open_[at]]
+                best = np.lexsort((ids[rows], -exact))[:k]
+                found[open_[at]] = rows[best], exact[best]
+            open_, score = open_[~proven], score[~proven]
+            if not len(open_):
                 break
-        candidates = candidates[ids[candidates] != own]
-        exact = _exact(self.values[candidates], query)
-        best = np.lexsort((ids[candidates], -exact))[:k]
-        return candidates[best], exact[best]
-
-
-def _exact(values: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return values @ query
+        return found
 
 
 def integer_vector(vector: Column, scale: int) -> Column:
@@ -91,15 +70,17 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`; ties go to the smaller id, and a query
     with fewer than k others gets them all.  Vectors that are null, empty, or hold null or non-finite
-    components, and rows without an id take no part.  Of several vectors with one id the least
+    components, rows without an id, and vectors of another length than most take no part.  Of several vectors with one id the least
     (component by component) counts.  Components are expected below 2^20 in size after scaling, so
-    that scores are exact, and vectors of one length.
+    that scores are exact.
 
     Queries meet vectors in tiles of at most about PACK_QUERIES by BLOCK_VECTORS rows; only each
     tile's k best leave it.
     """
     chosen = vectors.select(F.col(id_col).cast("bigint").alias("id"), integer_vector(F.col(vector_col), scale).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    chosen = chosen.where("id is not null and size(v) > 0").groupBy("id", "asks").agg(F.min("v").alias("v"))
+    lengths = chosen.where("id is not null and size(v) > 0").groupBy(F.size("v").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), "length").first()  # one row for each length
+    chosen = chosen.where(F.col("id").isNotNull() & (F.size("v") == (usual["length"] if usual else 0))).groupBy("id", "asks").agg(F.min("v").alias("v"))
     counts = chosen.agg(F.count("*"), F.count_if("asks")).first()
     blocks, packs = int(counts[0]) // BLOCK_VECTORS + 1, int(counts[1]) // PACK_QUERIES + 1
     every = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
@@ -113,9 +94,11 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         if asks.any() and not asks.all():
             ids, values = tile["id"].to_numpy(), np.stack(tile["v"]).astype(np.int64)
             index, own = ImpactIndex(values[~asks]), ids[~asks]
-            for query, name in zip(values[asks], ids[asks]):
-                at, scores = index.top(query, k, own, name)
-                found.append(pd.DataFrame({"query_id": name, "vec_id": own[at], "score": scores}))
+            queries, names = values[asks], ids[asks]
+            for i in range(0, len(names), _TOGETHER):
+                together = slice(i, i + _TOGETHER)
+                for name, (at, scores) in zip(names[together], index.top(queries[together], k, own, names[together])):
+                    found.append(pd.DataFrame({"query_id": name, "vec_id": own[at], "score": scores}))
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     hits = rows.union(queries).groupBy("block", "pack").applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")

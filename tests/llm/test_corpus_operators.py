@@ -100,7 +100,7 @@ def test_repeats_match_brute_force(docs):
 
 def test_search_matches_brute_force(spark):
     values = np.random.default_rng(1).normal(0, 0.2, (400, 8))
-    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(900, None), (901, [float("nan")] * 8), (None, [1.0] * 8), (400, values[3].tolist())]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(900, None), (901, [float("nan")] * 8), (902, [9.0] * 3), (None, [1.0] * 8), (400, values[3].tolist())]
     got = top_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 50 == 0)
     whole = np.floor(256 * np.vstack([values, values[3]])).astype(int)
     wanted = set()
