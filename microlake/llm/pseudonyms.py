@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card and account numbers, phone numbers, social security numbers, IPv4 addresses, dates, e-mail
+Card and account numbers, IBANs, phone numbers, social security numbers, IPv4 addresses, dates, e-mail
 names and long hexadecimal secrets are found by one pattern, validated, and permuted within their own
 format by a keyed Feistel network.  A permutation gives equal values equal pseudonyms in every
 document and never maps two values to one.  All of it is built-in Spark expressions.
@@ -23,11 +23,32 @@ _GROUPED = "|".join(rf"(?:\d{{4}}(?:{s}\d{{4}}){{3}}|\d{{4}}{s}\d{{6}}{s}\d{{4,5
 _CARD = rf"(?<![\w.-])(?:{_GROUPED}|\d{{13,19}}|\d(?:[ -]?\d){{12,18}})(?![\w]|[.-]\d)"
 #: Numbers of digits of an account, the most usual first.
 _ACCOUNT_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
+#: Length of the IBANs of each country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs in capitals, unbroken or in groups of four."""
+    def rest(n: int) -> str:
+        groups = rf"(?: [0-9A-Z]{{4}}){{{(n - 4) // 4}}}" + (rf" [0-9A-Z]{{{n % 4}}}" if n % 4 else "")
+        return rf"(?:{'|'.join(IBAN_COUNTRIES[n].split())})\d\d(?:[0-9A-Z]{{{n - 4}}}|{groups})"
+
+    return rf"(?<![0-9A-Za-z])(?=[A-Z][A-Z]\d\d)(?:{'|'.join(map(rest, IBAN_COUNTRIES))})(?![0-9A-Za-z])"
+
+
+_IBAN = _iban_pattern()
 #: Everything that may be personal; each match is then judged by the first of its kinds.
-PERSONAL = "|".join((_EMAIL, _HEX, _IP, _DATE, _SOCIAL, _PHONE, _INTERNATIONAL, _CARD))
+PERSONAL = "|".join((_EMAIL, _HEX, _IBAN, _IP, _DATE, _SOCIAL, _PHONE, _INTERNATIONAL, _CARD))
 _ROUNDS = 8
 #: Dates are permuted among the days from 1900-01-01 to 2099-12-31.
 _DAYS = 73_049
+#: Permutations after which a day of the same notation is found; fewer than one in 10^14 dates would need more.
+_LONGEST_WALK = 200
 
 
 def _once(value: Column, then) -> Column:
@@ -109,25 +130,66 @@ def _address(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """Another day in the same notation; what is no date of the 20th or 21st century stays."""
+    """Another day in the same notation; what is no date of the 20th or 21st century stays.
+
+    Only one order of day and month fits 27/12/2001, both fit 03/05/2001.  Each of these cases, padded or
+    not, is permuted among the dates written like it, so that no two dates get the same pseudonym.
+    """
     parts = F.split(match, "[/.-]")
-    iso = match.rlike(r"^\d{4}-")
-    day_first = F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0)), "yyyy-M-d")
-    month_first = F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 0), F.get(parts, 1)), "yyyy-M-d")
+    first, second = F.get(parts, 0), F.get(parts, 1)
+    iso = F.length(first) == 4
+    day_first = F.try_to_date(F.concat_ws("-", F.get(parts, 2), second, first), "yyyy-M-d")
+    month_first = F.try_to_date(F.concat_ws("-", F.get(parts, 2), first, second), "yyyy-M-d")
+    padded = (F.length(first) == 2) & (F.length(second) == 2)
+    half_padded = ~padded & (first.startswith("0") | second.startswith("0"))
+    start = F.lit("1900-01-01").cast("date")
+
+    def written(facts: Column) -> Column:
+        early = F.dayofmonth(facts["day"]) <= 12
+
+        def fits(n: Column) -> Column:
+            day = F.date_add(start, n)
+            short = (F.dayofmonth(day) < 10).cast("int") + (F.month(day) < 10).cast("int")
+            alike = facts["padded"] | F.when(facts["half_padded"], short == 2).otherwise(short > 0)
+            return (n < _DAYS) & (facts["iso"] | (((F.dayofmonth(day) <= 12) == early) & alike))
+
+        other = lambda n: _permuted(F.lpad(n.cast("string"), 5, "0"), 10, key, "date").cast("int")
+        walk = lambda n, _: F.when(fits(n), n).otherwise(other(n))
+        found = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), other(F.datediff(facts["day"], start)), walk, lambda n: F.date_add(start, n))
+
+        def text(day: Column) -> Column:
+            field = lambda number, like: F.when(F.length(like) == 2, F.lpad(number.cast("string"), 2, "0")).otherwise(number.cast("string"))
+            plain = lambda number, like: F.when(facts["padded"] | facts["half_padded"], field(number, like)).otherwise(number.cast("string"))
+            d, m = F.dayofmonth(day), F.month(day)
+            a, b = F.when(facts["day_first"], d).otherwise(m), F.when(facts["day_first"], m).otherwise(d)
+            point = F.when(match.contains("/"), "/").otherwise(".")
+            return F.when(facts["iso"], F.date_format(day, "yyyy-MM-dd")).otherwise(F.concat(plain(a, first), point, plain(b, second), point, F.year(day).cast("string")))
+
+        return F.when(F.year(facts["day"]).between(1900, 2099), _once(found, text)).otherwise(match)
+
     day = F.when(iso, F.try_to_date(match, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, month_first))
-    number = F.datediff(day, F.lit("1900-01-01").cast("date"))
+    facts = F.struct(
+        day.alias("day"), iso.alias("iso"), day_first.isNotNull().alias("day_first"), padded.alias("padded"), half_padded.alias("half_padded"))
+    return _once(facts, written)
+
+
+def iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of an IBAN."""
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c.rlike(r"\d"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+
+    return F.lpad((98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)).cast("string"), 2, "0")
 
-    def walk(n: Column, _: Column) -> Column:  # a result outside the range is permuted on until it is inside
-        again = _permuted(F.lpad((F.when(n < 0, -n - 1).otherwise(n)).cast("string"), 5, "0"), 10, key, "date").cast("int")
-        return F.when(n >= _DAYS, again).otherwise(n)
 
-    first = lambda n: _permuted(F.lpad(n.cast("string"), 5, "0"), 10, key, "date").cast("int")
-    other = F.date_add(F.lit("1900-01-01").cast("date"), F.aggregate(F.sequence(F.lit(1), F.lit(40)), first(number), walk))
-    point = F.when(match.contains("/"), "/").otherwise(".")
-    written = F.when(iso, F.date_format(other, "yyyy-MM-dd")).when(
-        day_first.isNotNull(), F.concat_ws("", F.date_format(other, "dd"), point, F.date_format(other, "MM"), point, F.date_format(other, "yyyy"))
-    ).otherwise(F.concat_ws("", F.date_format(other, "MM"), point, F.date_format(other, "dd"), point, F.date_format(other, "yyyy")))
-    return F.when((number >= 0) & (number < _DAYS), written).otherwise(match)
+def _iban(match: Column, key: str) -> Column:
+    """Another account of the same country and bank letters; without valid check digits, only a card number in it is replaced."""
+    country, rest = F.left(match, F.lit(2)), F.substring(match, F.lit(5), F.length(match))
+    valid = iban_check(country, F.replace(rest, F.lit(" "))) == F.substring(match, 3, 2)
+    other = _refilled(rest, _permuted(F.regexp_replace(rest, r"\D", ""), 10, key, "iban"), r"\d")
+    number = F.ltrim(rest)
+    inside = F.concat(F.left(match, F.lit(5)), _account(number, key))
+    return F.when(valid, _once(other, lambda o: F.concat(country, iban_check(country, F.replace(o, F.lit(" "))), o))).when(
+        rest.startswith(" ") & number.rlike(f"^(?:{_CARD})$"), inside).otherwise(match)
 
 
 def _email(match: Column, key: str) -> Column:
@@ -151,6 +213,7 @@ def pseudonym(match: Column, key: str) -> Column:
     return (
         F.when(match.contains("@"), _email(match, key))
         .when(whole(_HEX), F.when(match == F.upper(match), F.upper(hexadecimal)).otherwise(hexadecimal))
+        .when(whole(_IBAN), _iban(match, key))
         .when(whole(_IP), _address(match, key)).when(whole(_DATE), _date(match, key))
         .when(whole(_SOCIAL), _refilled(match, _permuted(F.regexp_replace(match, "-", ""), 10, key, "social"), r"\d"))
         .when(whole(_PHONE) | whole(_INTERNATIONAL), _telephone(match, key)).otherwise(_account(match, key))

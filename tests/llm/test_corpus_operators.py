@@ -1,5 +1,7 @@
 """Operators of the corpus package against brute-force versions, on small rows made up for the tests."""
 
+import calendar
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +138,44 @@ def test_card_numbers_end_before_a_short_number(spark):
     assert len(got[9]) == 22 and got[9][:19] != texts[9][:19]
 
 
+def _numbers(rng, form, n):
+    return ["".join(str(rng.integers(0, 10)) if c == "#" else c for c in form) for _ in range(n)]
+
+
+def test_no_two_values_of_a_kind_share_a_pseudonym(spark):
+    # made-up numbers, addresses and names; dates are all of two years in every way to write them
+    rng = np.random.default_rng(8)
+    days = [(d, m, y) for y in (1999, 2093) for m in range(1, 13) for d in range(1, 32) if d <= calendar.monthrange(y, m)[1]]
+    dates = [form.format(d=d, m=m, y=y) for d, m, y in days for form in (
+        "{y}-{m:02}-{d:02}", "{d:02}/{m:02}/{y}", "{m:02}/{d:02}/{y}", "{d}/{m}/{y}", "{m}/{d}/{y}", "{d:02}.{m:02}.{y}", "{d}.{m}.{y}", "{d:02}/{m}/{y}")]
+    kinds = {
+        "date": dates, "phone": _numbers(rng, "(555) ##1-####", 300), "international": _numbers(rng, "+49 30 #######", 300), "social": _numbers(rng, "###-##-####", 300),
+        "card": _numbers(rng, "4### #### #### ####", 300), "account": _numbers(rng, "#" * 14, 300), "mail": [f"{w}@mail.example" for w in _made_up_words(rng, 300)],
+        "secret": [rng.bytes(16).hex() for _ in range(300)], "address": [".".join(map(str, rng.integers(0, 256, 4))) for _ in range(300)],
+    }
+    rows = [(k, v) for k, values in kinds.items() for v in dict.fromkeys(values)]
+    got = spark.createDataFrame(rows, "kind string, value string").repartition(8).withColumn("other", pseudonymized(F.col("value"), "key")).toPandas()
+    assert not got.duplicated(["kind", "other"]).any()
+    assert (got["value"] != got["other"]).mean() > 0.99
+    digits = got[got["kind"].isin(["date", "phone", "international", "social", "card", "account"])]
+    shape = lambda column: digits[column].str.replace(r"\d+", "#", regex=True)
+    assert (shape("value") == shape("other")).all()
+    slashed = got[got["value"].str.fullmatch(r"\d\d/\d\d/\d{4}")]
+    assert (slashed["value"].str.len() == slashed["other"].str.len()).all()
+    assert not got[got["value"].str.fullmatch(r"[1-9]\d?/[1-9]/\d{4}")]["other"].str.contains(r"\b0").any()
+
+
+def test_ibans_keep_country_and_check_digits(spark):
+    # well-known example IBANs, one with wrong check digits, and a card number after letters and digits
+    texts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "to GB82 WEST 1234 5698 7654 32 PAID", "DE88370400440532013000", "AT61 4111 1111 1111 1111", "4111 1111 1111 1111"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").orderBy("i")
+    got = [r[0] for r in df.select(pseudonymized(F.col("t"), "key")).collect()]
+    valid = lambda iban: int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert got[0] != texts[0] and got[0].startswith("DE") and valid(got[0]) and got[1].replace(" ", "") == got[0]
+    assert got[2][:5] == "to GB" and got[2][7:13] == " WEST " and got[2].endswith(" PAID") and valid(got[2][3:-5].replace(" ", ""))
+    assert got[3] == texts[3] and got[4] == f"AT61 {got[5]}"
+
+
 def test_likeness_counts_shared_pieces(spark):
     words = [f"w{i}" for i in range(2400)]
     cases = [(" ".join(words), " ".join(words[:1200]), 0.5), ("", None, 1.0), ("a", "", 0.0), ("a b", "a b", 1.0)]
