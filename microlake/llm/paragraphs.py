@@ -4,7 +4,9 @@ A text is cut into its paragraphs, long ones into runs of `RUN_WORDS` words, and
 into three cells of an invertible Bloom lookup sketch.  The sketches of two texts are subtracted:
 shared pieces cancel out, and peeling recovers the hashes of the others from cells that hold a
 single one.  Where too many differ to be recovered, the pieces are dealt into more and larger
-sketches and tried again.  All of it is built-in Spark expressions on one row.
+sketches and tried again.  A fingerprint is such a sketch written as text, so stored fingerprints of
+versions that differ in few pieces tell which, without the texts.  All of it is built-in Spark
+expressions on one row.
 """
 
 from __future__ import annotations
@@ -35,11 +37,16 @@ def _xor(keys: Column) -> Column:
     return F.aggregate(keys, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(k))
 
 
+def _check(key: Column) -> Column:
+    """32 bits that tell a single key from a combination of several."""
+    return F.xxhash64(key).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def _cells(keys: Column, width: int, table: int) -> Column:
     """For each cell of a table its keys' number, combined keys and combined checks."""
     def cell(c: Column) -> Column:
         here = F.filter(keys, lambda k: _cell(k, table, width) == c)
-        return F.struct(F.size(here).alias("n"), _xor(here).alias("key"), _xor(F.transform(here, lambda k: F.xxhash64(k))).alias("check"))
+        return F.struct(F.size(here).alias("n"), _xor(here).alias("key"), _xor(F.transform(here, _check)).alias("check"))
 
     return F.transform(F.sequence(F.lit(table * width), F.lit(table * width + width - 1)), cell)
 
@@ -48,63 +55,90 @@ def _sketch(keys: Column, width: int) -> Column:
     return F.concat(*(_cells(keys, width, t) for t in range(3)))
 
 
+#: Hexadecimal digits of a cell's parts in a fingerprint.
+_DIGITS = {"key": 16, "check": 8, "n": 6}
+
+
 def fingerprint(hashes: Column) -> Column:
-    """The smallest sketch of all pieces as text: each cell's combined key and number of keys, in hex."""
-    cells = F.transform(_sketch(hashes, FINGERPRINT_WIDTH), lambda c: F.concat(F.lpad(F.hex(c["key"]), 16, "0"), F.lpad(F.hex(c["n"] % 256), 2, "0")))
+    """The smallest sketch of all pieces as text: each cell's combined key, combined check and number of keys, in hex."""
+    cells = F.transform(_sketch(hashes, FINGERPRINT_WIDTH), lambda c: F.concat(*(F.lpad(F.hex(c[part]), n, "0") for part, n in _DIGITS.items())))
     return F.lower(F.array_join(cells, ""))
 
 
-def _peel(left: Column, right: Column, width: int) -> Column:
-    """How many keys are in `left` only and in `right` only (n, m); null if the sketch is too full to tell."""
-    start = F.zip_with(_sketch(left, width), _sketch(right, width), lambda a, b: F.struct(
+def _read_cells(text: Column) -> Column:
+    def part(cell: Column, name: str) -> Column:
+        before = sum(list(_DIGITS.values())[: list(_DIGITS).index(name)])
+        return F.conv(F.substring(cell, before + 1, _DIGITS[name]), 16, -10).cast("int" if name == "n" else "bigint").alias(name)
+
+    cells = F.regexp_extract_all(text, F.lit(f".{{{sum(_DIGITS.values())}}}"), F.lit(0))
+    return F.transform(cells, lambda c: F.struct(part(c, "n"), part(c, "key"), part(c, "check")))
+
+
+def _peel(left: Column, right: Column, width: int, most: Column) -> Column:
+    """Keys that only one of two sketches holds (`left`, `right`), `most` at most; null if they are too many to tell."""
+    start = F.zip_with(left, right, lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")))
-    state = F.struct(start.alias("cells"), F.lit(0).alias("n"), F.lit(0).alias("m"))
+    none = F.array().cast("array<bigint>")
+    state = F.struct(start.alias("cells"), none.alias("left"), none.alias("right"))
 
     def remove(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
 
         def without(one: Column) -> Column:
             inside = lambda i: F.when(i < width, _cell(one["key"], 0, width)).when(i < 2 * width, _cell(one["key"], 1, width)).otherwise(_cell(one["key"], 2, width)) == i
             cells = F.transform(state["cells"], lambda c, i: F.when(inside(i), F.struct(
                 (c["n"] - one["n"]).alias("n"), c["key"].bitwiseXOR(one["key"]).alias("key"), c["check"].bitwiseXOR(one["check"]).alias("check"))).otherwise(c))
-            return F.struct(cells.alias("cells"), (state["n"] + (one["n"] == 1).cast("int")).alias("n"), (state["m"] + (one["n"] == -1).cast("int")).alias("m"))
+            found = lambda side, n: F.when(one["n"] == n, F.concat(state[side], F.array(one["key"]))).otherwise(state[side]).alias(side)
+            return F.struct(cells.alias("cells"), found("left", 1), found("right", -1))
 
         # a lambda's parameter holds the chosen cell, so that it is found once
         return F.when(F.size(pure) == 0, state).otherwise(F.element_at(F.transform(F.slice(pure, 1, 1), without), 1))
 
-    steps = F.sequence(F.lit(1), F.size(left) + F.size(right) + 1)
-    return F.aggregate(steps, state, remove, lambda s: F.when(
-        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), F.struct(s["n"].alias("n"), s["m"].alias("m"))))
+    return F.aggregate(F.sequence(F.lit(1), most), state, remove, lambda s: F.when(
+        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)), F.struct(s["left"].alias("left"), s["right"].alias("right"))))
+
+
+def fingerprint_difference(left: Column, right: Column) -> Column:
+    """Hashes of the pieces that only one of two fingerprinted texts has (`left`, `right`).
+
+    Null where the texts differ in more pieces than fingerprints can tell, about 20, or where one is null.
+    """
+    return _peel(_read_cells(left), _read_cells(right), FINGERPRINT_WIDTH, F.lit(3 * FINGERPRINT_WIDTH))
 
 
 def difference(left: Column, right: Column) -> Column:
-    """Numbers of pieces that only `left` (n) and only `right` (m) has, for two arrays of piece hashes.
+    """Hashes of the pieces that only one of two texts has (`left`, `right`), from their arrays of piece hashes.
 
     The pieces are dealt by their last bits into as many sketches as keep each lightly filled.  One
     that cannot be peeled is built again with larger tables, and at last compared piece by piece.
     """
     count = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2((F.size(left) + F.size(right) + 1) / F.lit(_SHARE))))).cast("int")
-    exact = lambda a, b: F.struct(F.size(F.array_except(a, b)).alias("n"), F.size(F.array_except(b, a)).alias("m"))
+    exact = lambda a, b: F.struct(F.array_except(a, b).alias("left"), F.array_except(b, a).alias("right"))
+    peeled = lambda a, b, width: _peel(_sketch(a, width), _sketch(b, width), width, F.size(a) + F.size(b) + 1)
 
     def part(s: Column, last: Column) -> Column:
         own = lambda keys: F.filter(keys, lambda k: k.bitwiseAND(last) == s)
         both = F.array(F.struct(own(left).alias("a"), own(right).alias("b")))
-        tries = F.transform(both, lambda p: F.coalesce(*(_peel(p["a"], p["b"], w) for w in WIDTHS), exact(p["a"], p["b"])))
+        tries = F.transform(both, lambda p: F.coalesce(*(peeled(p["a"], p["b"], w) for w in WIDTHS), exact(p["a"], p["b"])))
         return F.element_at(tries, 1)
 
     # lambda parameters hold what would otherwise be worked out again for each piece
     parts = F.flatten(F.transform(F.array(count - 1), lambda last: F.transform(F.sequence(F.lit(0), last), lambda s: part(s, last))))
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("m"))
-    return F.aggregate(parts, zero, lambda a, p: F.struct((a["n"] + p["n"]).alias("n"), (a["m"] + p["m"]).alias("m")))
+    side = lambda parts, name: F.flatten(F.transform(parts, lambda p: p[name])).alias(name)
+    return F.element_at(F.transform(F.array(parts), lambda p: F.struct(side(p, "left"), side(p, "right"))), 1)
 
 
-def likeness(left: Column, right: Column) -> Column:
+def likeness(left: Column, right: Column, fingerprints: tuple[Column, Column] | None = None) -> Column:
     """Share of all different pieces that two texts have in common, from their piece hashes.
 
+    `fingerprints` of the two are compared first, and the hashes only where those are too full to tell.
     Two texts without pieces are alike (1); one with and one without are not (0).
     """
     def share(d: Column) -> Column:
-        every = F.size(left) + d["m"]
-        return F.when(every == 0, 1.0).otherwise((F.size(left) - d["n"]) / every)
+        every = F.size(left) + F.size(d["right"])
+        return F.when(every == 0, 1.0).otherwise((F.size(left) - F.size(d["left"])) / every)
 
-    return F.element_at(F.transform(F.array(difference(left, right)), share), 1)
+    found = difference(left, right)
+    if fingerprints:
+        found = F.coalesce(fingerprint_difference(*fingerprints), found)
+    return F.element_at(F.transform(F.array(found), share), 1)

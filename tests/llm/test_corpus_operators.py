@@ -10,7 +10,7 @@ from microlake.llm.bpe import decode_ids, default_tokenizer_file, encode_texts
 from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.licenses import file_licenses
 from microlake.llm.packing import packed_documents
-from microlake.llm.paragraphs import likeness, piece_hashes
+from microlake.llm.paragraphs import difference, fingerprint, fingerprint_difference, likeness, piece_hashes
 from microlake.llm.pseudonyms import luhn_digit, pseudonymized
 from microlake.llm.repeats import without_repeats
 from microlake.llm.simhash import close_pairs, distinct_documents, near_duplicates, simhash
@@ -184,6 +184,22 @@ def test_likeness_counts_shared_pieces(spark):
     assert all(r[0] == r[1] for r in hashed.select("wanted", likeness(F.col("a"), F.col("b"))).collect())
 
 
+def test_differing_pieces_are_recovered(spark):
+    # made-up lines; the pairs differ in no, few, many and all of them
+    lines = [f"line {i} of the text" for i in range(400)]
+    cases = [(lines, lines), (lines, [*lines[:200], "new", *lines[203:]]), (lines[:9], lines[4:15]), (lines, lines[::3]), (lines[:100], lines[100:]), ([], lines[:3]), (["a", "a"], ["a"])]
+    df = spark.createDataFrame([(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(cases)], "i int, a string, b string")
+    df = df.select("i", F.inline(F.array(F.struct(piece_hashes(F.col("a")).alias("a"), piece_hashes(F.col("b")).alias("b")))))
+    rows = df.select("*", difference(F.col("a"), F.col("b")).alias("d"), fingerprint_difference(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("stored")).collect()
+    for r in rows:
+        only = set(r["a"]) - set(r["b"]), set(r["b"]) - set(r["a"])
+        old, new = cases[r["i"]]
+        assert tuple(map(len, only)) == (len(set(old) - set(new)), len(set(new) - set(old)))
+        assert (sorted(r["d"]["left"]), sorted(r["d"]["right"])) == tuple(map(sorted, only))
+        assert r["stored"] is None or (set(r["stored"]["left"]), set(r["stored"]["right"])) == only
+    assert {r["i"] for r in rows if r["stored"]} >= {0, 1, 5, 6}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x", "text"), ("a/c/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/c/d/y", None), ("z", "text"), (None, "text")]
     got = {r["path"]: (r["license"], r["inherited_from"]) for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
