@@ -1,6 +1,7 @@
 """Operators of the corpus package against brute-force versions, on small rows made up for the tests."""
 
 import calendar
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -206,6 +207,88 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"a/LICENSE": ("MIT", None), "a/b/x": ("MIT", "a"), "a/c/LICENSE": ("Apache-2.0", None), "a/c/d/y": ("Apache-2.0", "a/c"), "z": (None, None)}
 
 
+_MIT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+_BSD_2 = """Copyright (c) 2020, A. Person
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+"""
+_BSD_3 = _BSD_2 + """
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+_HEADERS = {
+    "Apache-2.0": """Copyright 2020 A. Person
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "BSD-3-Clause": _BSD_3,
+    "BSD-2-Clause": _BSD_2,
+    "MIT": _MIT,
+}
+_HEADERS["GPL-2.0"] = _HEADERS["GPL-3.0"].replace("version 3", "version 2")
+_HEADERS["LGPL-3.0"] = _HEADERS["GPL-3.0"].replace("GNU General", "GNU Lesser General")
+_HEADERS["AGPL-3.0"] = _HEADERS["GPL-3.0"].replace("GNU General", "GNU Affero General")
+#: Full texts as Debian and its relatives install them.
+_INSTALLED = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+
+
+def test_standard_texts_and_headers_are_recognised(spark):
+    code = "\nimport os\n\ndef licensed(x):\n    return os.path.join(x, 'license')\n"
+    wanted = {f"{name}/LICENSE": (text, name) for name, text in _HEADERS.items()}
+    for name, text in _HEADERS.items():
+        wanted[f"src/{name}.py"] = "".join(f"# {line}".rstrip() + "\n" for line in text.splitlines()) + code, name
+        wanted[f"src/{name}.c"] = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.splitlines()) + " */" + code, name
+    for file, name in _INSTALLED.items():
+        if (path := Path("/usr/share/common-licenses", file)).exists():
+            wanted[f"installed/{file}/COPYING"] = path.read_text(), name
+    wanted |= {
+        "spdx/a.py": ("# SPDX-License-Identifier: MIT\n" + code, "MIT"),
+        "spdx/b.py": ("// SPDX-License-Identifier: GPL-2.0-or-later\n// Licensed under the Apache License, Version 2.0.\n", "GPL-2.0"),
+        "notes/a": ("The committee read the MIT License and the GNU General Public License, then chose neither.", None),
+        "notes/b": ("You need a driving licence. The Apache License is popular.", None),
+        "notes/c": (code, None), "notes/d": ("", None), "notes/e": (None, None),
+        "notes/f": ("A long story ends here. Released under the MIT License.", "MIT"),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in wanted.items()], "path string, text string")
+    got = {r["path"]: r["license"] for r in file_licenses(files).where("inherited_from is null").collect()}
+    assert got == {path: name for path, (_, name) in wanted.items()}
+
+
 def _made_up_words(rng, n):
     return ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(n)]
 
