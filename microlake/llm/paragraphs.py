@@ -18,9 +18,11 @@ RUN_WORDS = 24
 #: Cells of each of a fingerprint's three tables.
 FINGERPRINT_WIDTH = 8
 #: The same when two texts are compared part by part: first try and retries.
-WIDTHS = (8, 16, 64)
+WIDTHS = (4, 16, 64)
 #: Pieces of both texts that share one such sketch.
-_SHARE = 12
+_SHARE = 6
+#: Rounds of peeling before a sketch counts as too full.
+_ROUNDS = 6
 
 
 def piece_hashes(text: Column) -> Column:
@@ -29,8 +31,16 @@ def piece_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(F.rtrim(p))))
 
 
-def _cell(key: Column, table: int, width: int) -> Column:
-    return F.shiftrightunsigned(key, 13 + 16 * table).bitwiseAND(F.lit(width - 1)) + table * width
+def _bits(width: int, table: int) -> tuple[int, int]:
+    """The bits of a key that choose its cell in a table: their mask, and the value of the lowest."""
+    low = 1 << (13 + 16 * table)
+    return (width - 1) * low, low
+
+
+def _places(width: int, table: int) -> Column:
+    """What those bits are for each cell of the table."""
+    mask, low = _bits(width, table)
+    return F.sequence(*(F.lit(x).cast("bigint") for x in (0, mask, low)))
 
 
 def _xor(keys: Column) -> Column:
@@ -44,11 +54,13 @@ def _check(key: Column) -> Column:
 
 def _cells(keys: Column, width: int, table: int) -> Column:
     """For each cell of a table its keys' number, combined keys and combined checks."""
-    def cell(c: Column) -> Column:
-        here = F.filter(keys, lambda k: _cell(k, table, width) == c)
+    mask, _ = _bits(width, table)
+
+    def cell(bits: Column) -> Column:
+        here = F.filter(keys, lambda k: k.bitwiseAND(F.lit(mask)) == bits)
         return F.struct(F.size(here).alias("n"), _xor(here).alias("key"), _xor(F.transform(here, _check)).alias("check"))
 
-    return F.transform(F.sequence(F.lit(table * width), F.lit(table * width + width - 1)), cell)
+    return F.transform(_places(width, table), cell)
 
 
 def _sketch(keys: Column, width: int) -> Column:
@@ -59,10 +71,19 @@ def _sketch(keys: Column, width: int) -> Column:
 _DIGITS = {"key": 16, "check": 8, "n": 6}
 
 
+def fingerprint_cells(hashes: Column) -> Column:
+    """The smallest sketch of all pieces, which a fingerprint writes down."""
+    return _sketch(hashes, FINGERPRINT_WIDTH)
+
+
+def fingerprint_text(cells: Column) -> Column:
+    """A fingerprint's cells as text: each one's combined key, combined check and number of keys, in hex."""
+    return F.lower(F.array_join(F.transform(cells, lambda c: F.concat(*(F.lpad(F.hex(c[part]), n, "0") for part, n in _DIGITS.items()))), ""))
+
+
 def fingerprint(hashes: Column) -> Column:
-    """The smallest sketch of all pieces as text: each cell's combined key, combined check and number of keys, in hex."""
-    cells = F.transform(_sketch(hashes, FINGERPRINT_WIDTH), lambda c: F.concat(*(F.lpad(F.hex(c[part]), n, "0") for part, n in _DIGITS.items())))
-    return F.lower(F.array_join(cells, ""))
+    """The fingerprint of a text, from its piece hashes."""
+    return fingerprint_text(fingerprint_cells(hashes))
 
 
 def _read_cells(text: Column) -> Column:
@@ -74,28 +95,30 @@ def _read_cells(text: Column) -> Column:
     return F.transform(cells, lambda c: F.struct(part(c, "n"), part(c, "key"), part(c, "check")))
 
 
-def _peel(left: Column, right: Column, width: int, most: Column) -> Column:
-    """Keys that only one of two sketches holds (`left`, `right`), `most` at most; null if they are too many to tell."""
+def _peel(left: Column, right: Column, width: int) -> Column:
+    """Keys that only one of two sketches holds (`left`, `right`); null if they are too many to tell.
+
+    Each round takes the keys that stand alone in a cell out of all their cells, which leaves others alone.
+    """
     start = F.zip_with(left, right, lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")))
-    none = F.array().cast("array<bigint>")
-    state = F.struct(start.alias("cells"), none.alias("left"), none.alias("right"))
+    places = F.concat(*(F.transform(_places(width, t), lambda bits: F.struct(F.lit(_bits(width, t)[0]).alias("mask"), bits.alias("bits"))) for t in range(3)))
+    none = F.array().cast("array<struct<n:int,key:bigint,check:bigint>>")
 
-    def remove(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
+    def without(cells: Column, found: Column) -> Column:
+        take = lambda c, one: F.struct((c["n"] - one["n"]).alias("n"), c["key"].bitwiseXOR(one["key"]).alias("key"), c["check"].bitwiseXOR(one["check"]).alias("check"))
+        return F.zip_with(cells, places, lambda cell, place: F.aggregate(
+            found, cell, lambda c, one: F.when(one["key"].bitwiseAND(place["mask"]) == place["bits"], take(c, one)).otherwise(c)))
 
-        def without(one: Column) -> Column:
-            inside = lambda i: F.when(i < width, _cell(one["key"], 0, width)).when(i < 2 * width, _cell(one["key"], 1, width)).otherwise(_cell(one["key"], 2, width)) == i
-            cells = F.transform(state["cells"], lambda c, i: F.when(inside(i), F.struct(
-                (c["n"] - one["n"]).alias("n"), c["key"].bitwiseXOR(one["key"]).alias("key"), c["check"].bitwiseXOR(one["check"]).alias("check"))).otherwise(c))
-            found = lambda side, n: F.when(one["n"] == n, F.concat(state[side], F.array(one["key"]))).otherwise(state[side]).alias(side)
-            return F.struct(cells.alias("cells"), found("left", 1), found("right", -1))
+    def peel(state: Column, _: Column) -> Column:
+        alone = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"]))))
+        # a lambda's parameter holds the lone keys, so that they are found once
+        return F.element_at(F.transform(F.array(alone), lambda found: F.when(F.size(found) == 0, state).otherwise(
+            F.struct(without(state["cells"], found).alias("cells"), F.concat(state["found"], found).alias("found")))), 1)
 
-        # a lambda's parameter holds the chosen cell, so that it is found once
-        return F.when(F.size(pure) == 0, state).otherwise(F.element_at(F.transform(F.slice(pure, 1, 1), without), 1))
-
-    return F.aggregate(F.sequence(F.lit(1), most), state, remove, lambda s: F.when(
-        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)), F.struct(s["left"].alias("left"), s["right"].alias("right"))))
+    side = lambda found, n: F.transform(F.filter(found, lambda c: c["n"] == n), lambda c: c["key"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), F.struct(start.alias("cells"), none.alias("found")), peel, lambda s: F.when(
+        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)), F.struct(side(s["found"], 1).alias("left"), side(s["found"], -1).alias("right"))))
 
 
 def fingerprint_difference(left: Column, right: Column) -> Column:
@@ -103,7 +126,7 @@ def fingerprint_difference(left: Column, right: Column) -> Column:
 
     Null where the texts differ in more pieces than fingerprints can tell, about 20, or where one is null.
     """
-    return _peel(_read_cells(left), _read_cells(right), FINGERPRINT_WIDTH, F.lit(3 * FINGERPRINT_WIDTH))
+    return _peel(_read_cells(left), _read_cells(right), FINGERPRINT_WIDTH)
 
 
 def difference(left: Column, right: Column) -> Column:
@@ -112,26 +135,30 @@ def difference(left: Column, right: Column) -> Column:
     The pieces are dealt by their last bits into as many sketches as keep each lightly filled.  One
     that cannot be peeled is built again with larger tables, and at last compared piece by piece.
     """
-    count = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2((F.size(left) + F.size(right) + 1) / F.lit(_SHARE))))).cast("int")
+    bits = F.greatest(F.lit(0), F.ceil(F.log2((F.size(left) + F.size(right) + 1) / F.lit(_SHARE)))).cast("int")
     exact = lambda a, b: F.struct(F.array_except(a, b).alias("left"), F.array_except(b, a).alias("right"))
-    peeled = lambda a, b, width: _peel(_sketch(a, width), _sketch(b, width), width, F.size(a) + F.size(b) + 1)
-
-    def part(s: Column, last: Column) -> Column:
-        own = lambda keys: F.filter(keys, lambda k: k.bitwiseAND(last) == s)
-        both = F.array(F.struct(own(left).alias("a"), own(right).alias("b")))
-        tries = F.transform(both, lambda p: F.coalesce(*(peeled(p["a"], p["b"], w) for w in WIDTHS), exact(p["a"], p["b"])))
-        return F.element_at(tries, 1)
-
-    # lambda parameters hold what would otherwise be worked out again for each piece
-    parts = F.flatten(F.transform(F.array(count - 1), lambda last: F.transform(F.sequence(F.lit(0), last), lambda s: part(s, last))))
+    peeled = lambda p: F.coalesce(*(_peel(_sketch(p["left"], w), _sketch(p["right"], w), w) for w in WIDTHS), exact(p["left"], p["right"]))
+
+    def deal(p: Column, low: Column, bits: Column) -> Column:
+        """Both sides' keys by the `bits` bits from `low` on."""
+        step = F.call_function("shiftleft", F.lit(1).cast("bigint"), low)
+        last = F.call_function("shiftleft", F.lit(1).cast("bigint"), low + bits) - step
+        own = lambda side, last, s: F.filter(p[side], lambda k: k.bitwiseAND(last) == s).alias(side)
+        return F.flatten(F.transform(F.array(F.struct(last.alias("last"), step.alias("step"))), lambda r: F.transform(
+            F.sequence(F.lit(0).cast("bigint"), r["last"], r["step"]), lambda s: F.struct(own("left", r["last"], s), own("right", r["last"], s)))))
+
+    # dealt in two steps, as each step reads all its keys once for every part
+    half = F.floor(bits / 2).cast("int")
+    coarse = deal(F.struct(left.alias("left"), right.alias("right")), F.lit(0), half)
+    parts = F.flatten(F.transform(coarse, lambda p: F.transform(deal(p, half, bits - half), peeled)))
     side = lambda parts, name: F.flatten(F.transform(parts, lambda p: p[name])).alias(name)
     return F.element_at(F.transform(F.array(parts), lambda p: F.struct(side(p, "left"), side(p, "right"))), 1)
 
 
-def likeness(left: Column, right: Column, fingerprints: tuple[Column, Column] | None = None) -> Column:
+def likeness(left: Column, right: Column, cells: tuple[Column, Column] | None = None) -> Column:
     """Share of all different pieces that two texts have in common, from their piece hashes.
 
-    `fingerprints` of the two are compared first, and the hashes only where those are too full to tell.
+    The `cells` of their fingerprints are compared first, and the hashes only where those are too full to tell.
     Two texts without pieces are alike (1); one with and one without are not (0).
     """
     def share(d: Column) -> Column:
@@ -139,6 +166,6 @@ def likeness(left: Column, right: Column, fingerprints: tuple[Column, Column] |
         return F.when(every == 0, 1.0).otherwise((F.size(left) - F.size(d["left"])) / every)
 
     found = difference(left, right)
-    if fingerprints:
-        found = F.coalesce(fingerprint_difference(*fingerprints), found)
+    if cells:
+        found = F.coalesce(_peel(*cells, FINGERPRINT_WIDTH), found)
     return F.element_at(F.transform(F.array(found), share), 1)
