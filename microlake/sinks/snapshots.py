@@ -114,13 +114,14 @@ class SnapshotTable:
         entry, seen = self._state(tag)
         if seen or updates.isEmpty():
             return None
-        best = latest_per_key(updates, keys, order)
-        if entry is not None:
-            named = best.select(*(F.col(k).alias(f"_key_{k}") for k in keys))
-            same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
-            stored = self._rows(entry).join(named, same, "left_semi")
-            both = stored.withColumn("_new", F.lit(0)).unionByName(best.select(*stored.columns, F.lit(1).alias("_new")))
-            best = latest_per_key(both, keys, [*order, F.asc("_new")]).where("_new = 1").drop("_new")
+        if entry is None:
+            return self._add(None, latest_per_key(updates, keys, order), keys, tag)
+        # stored and incoming rows compete in one pass; only the keys of the load are needed to find its stored rows
+        named = updates.select(*(F.col(k).alias(f"_key_{k}") for k in keys))
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
+        stored = self._rows(entry).join(named, same, "left_semi")
+        both = stored.withColumn("_new", F.lit(0)).unionByName(updates.select(*stored.columns, F.lit(1).alias("_new")))
+        best = latest_per_key(both, keys, [*order, F.asc("_new")]).where("_new = 1").drop("_new")
         return self._add(entry, best, keys, tag)
 
     def merge_loads(self, rows: DataFrame, load: str, keys: Sequence[str], order: Sequence[Column]) -> list[str]:
