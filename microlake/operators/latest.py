@@ -30,6 +30,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, NULLs equal to NULLs, text compared exactly."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, rows_each: int = 250_000) -> DataFrame:
+    """Each distinct row once, NULLs equal to NULLs, text compared exactly.
+
+    Equal rows are brought together before they are compared, about ``rows_each`` in a task, so a task's memory
+    does not grow with the table.  This counts ``df`` first, which for a Parquet scan reads only the footers."""
+    return df.repartition(df.count() // rows_each + 1, *df.columns).distinct()

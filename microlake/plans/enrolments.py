@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from microlake.functions.codes import sex_code_int
 from microlake.functions.text import fits_latin1, normalize_name, squeeze_spaces
+from microlake.operators.latest import distinct_rows
 from microlake.operators.ordering import global_running_totals
 from microlake.operators.profile import profile_columns
 from microlake.plans.census import CURRENT_VERSIONS_SQL as _CURRENT_SQL
@@ -295,7 +296,7 @@ def approx_distinct_students_by_state(spark: SparkSession, lake_dir: str, lg_k:
     )
 
 def dedupe_student_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return _students(spark, lake_dir).distinct()
+    return distinct_rows(_students(spark, lake_dir))
 
 def orphan_course_references(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Course codes used by enrolments or exam registrations that no course row holds."""

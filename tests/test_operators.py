@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from microlake.operators import (
     cast_columns,
+    distinct_rows,
     format_amount,
     parse_decimal_comma_column,
     parse_json_map,
@@ -66,3 +67,10 @@ def test_exact_medians_of_every_key(spark):
     got = dict(exact_medians(spark.createDataFrame(rows, "key string, value double"), "key", "value").collect())
     assert got == {k: statistics.median(v for key, v in rows if key == k and v is not None) for k in "abcd"}
     assert exact_medians(spark.createDataFrame([], "key string, value double"), "key", "value").isEmpty()
+
+
+def test_distinct_rows_deals_a_large_table_to_more_tasks(spark):
+    df = spark.range(1000).selectExpr("nullif(id % 500, 0) AS a", "if(id % 500 < 9, NULL, 'x ') AS b")
+    out = distinct_rows(df, rows_each=100)
+    assert out.rdd.getNumPartitions() == 11
+    assert sorted(map(str, out.collect())) == sorted(map(str, df.limit(500).collect()))
