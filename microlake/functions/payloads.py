@@ -24,7 +24,10 @@ REASONS = ("null_payload", "malformed", "not_object", "non_numeric_value", "null
 # JSON as the standard has it: Spark's reader allows more unless told otherwise.
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-_TMP = ("_pl_num", "_pl_typed", "_pl_text")
+# An object of short plain keys and decimal amounts without exponents, each member followed by the next or by the end.
+_PLAIN = r'^\{(?:"[A-Za-z0-9_ .-]*+": ?(?:0|-?[1-9][0-9]{0,14}+)(?:\.[0-9]{1,15}+)?+(?:, ?(?=")|(?=\}\z)))*+\}\z'
+
+_TMP = ("_pl_plain", "_pl_num", "_pl_typed", "_pl_text")
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -74,16 +77,33 @@ def _object_shaped(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
-def _parsed(p: Column) -> dict[str, Column]:
-    """The parses a payload's outputs are derived from.
+def _plain_entries(p: Column) -> Column:
+    """``key, value`` of every member of a plain object of amounts, else NULL.
+
+    Such text is valid as it stands and splits at its commas and colons.  The JSON reader remembers every key
+    it meets, which costs far more than the reading when each payload brings new order ids."""
+    members = F.split(F.when(p != "{}", p), ",")
+    entries = F.transform(
+        F.coalesce(members, F.array().cast("array<string>")),
+        lambda m: F.struct(
+            F.split_part(m, F.lit('"'), F.lit(2)).alias("key"),
+            F.rtrim(F.split_part(m, F.lit(":"), F.lit(2)), F.lit("}")).try_cast("double").alias("value"),
+        ),
+    )
+    return F.when(p.rlike(_PLAIN), entries)
+
+
+def _parsed(p: Column, plain: Column) -> dict[str, Column]:
+    """The parses a payload's outputs are derived from, next to its ``plain`` entries.
 
-    Most payloads read directly as ``map<string,double>`` (every value a number or
+    Most payloads are plain objects of amounts and need no JSON reader.  Most others
+    read directly as ``map<string,double>`` (every value a number or
     null).  Only objects for which that fails are read again as
     ``map<string,variant>``, which keeps each value's JSON type: the final value of
     every key (``key, kind, value``) then decides, so a string that a later repeat
     of its key overrides does not count."""
     text = F.trim(p, F.lit(" \t\r\n"))
-    num = F.from_json(p, "map<string,double>", _STRICT)
+    num = F.when(plain.isNull(), F.from_json(p, "map<string,double>", _STRICT))
     typed_all = F.transform(
         F.map_entries(F.from_json(p, "map<string,variant>")),
         lambda e: F.struct(
@@ -93,7 +113,7 @@ def _parsed(p: Column) -> dict[str, Column]:
         ),
     )
     typed = F.when(
-        num.isNull() & _object_shaped(text),
+        plain.isNull() & num.isNull() & _object_shaped(text),
         _last_wins(typed_all, F.transform(typed_all, lambda e: e["key"])),
     )
     return {"_pl_num": num, "_pl_typed": typed, "_pl_text": text}
@@ -111,12 +131,13 @@ def _entries_of(num: Column, typed: Column) -> Column:
     return F.when(num.isNotNull(), from_num).otherwise(from_typed)
 
 
-def _reason(p: Column, num: Column, typed: Column, text: Column) -> Column:
+def _reason(p: Column, plain: Column, num: Column, typed: Column, text: Column) -> Column:
     """Reason from the final value of every key; the full JSON validity check only
     runs for payloads that did not read as an object (CASE branches are lazy)."""
     numeric_object = num.isNotNull() & _object_shaped(text)
     return (
-        F.when(p.isNull(), F.lit("null_payload"))
+        F.when(plain.isNotNull(), F.lit(None).cast("string"))
+        .when(p.isNull(), F.lit("null_payload"))
         .when(_strict(p).isNull(), F.lit("malformed"))
         .when(
             numeric_object,
@@ -133,12 +154,12 @@ def _reason(p: Column, num: Column, typed: Column, text: Column) -> Column:
     )
 
 
-def _entries(num: Column, typed: Column, text: Column) -> Column:
+def _entries(plain: Column, num: Column, typed: Column, text: Column) -> Column:
     """Entries of a qualifying payload (final values all numbers or null)."""
     qualifies = _strict(text).isNotNull() & (
         (num.isNotNull() & _object_shaped(text)) | (typed.isNotNull() & ~F.exists(typed, lambda e: e["kind"] == "other"))
     )
-    return F.when(qualifies, _entries_of(num, typed))
+    return F.when(plain.isNotNull(), _last_wins(plain, F.transform(plain, lambda e: e["key"]))).when(qualifies, _entries_of(num, typed))
 
 
 def _sum(entries: Column) -> Column:
@@ -159,12 +180,12 @@ def with_payload_fields(
     ``total``: sum of a valid payload's amounts from 0 (``{}`` totals 0).
     """
     p = F.col(payload)
-    staged = df.withColumns(_parsed(p))
-    num, typed, text = (F.col(c) for c in _TMP)
+    plain, num, typed, text = (F.col(c) for c in _TMP)
+    staged = df.withColumn("_pl_plain", _plain_entries(p)).withColumns(_parsed(p, plain))
     staged = staged.withColumns(
         {
-            "_pl_reason": _reason(p, num, typed, text),
-            "_pl_entries": _entries(num, typed, text),
+            "_pl_reason": _reason(p, plain, num, typed, text),
+            "_pl_entries": _entries(plain, num, typed, text),
         }
     )
     outputs = {}
@@ -183,15 +204,15 @@ def payload_reason(c: Column | str) -> Column:
     ``non_numeric_value`` (a string, boolean, object or array value, quoted
     numbers included) and ``null_value``, first that applies."""
     p = _col(c)
-    parts = _parsed(p)
-    return _reason(p, parts["_pl_num"], parts["_pl_typed"], parts["_pl_text"])
+    plain = _plain_entries(p)
+    return _reason(p, plain, *_parsed(p, plain).values())
 
 
 def payload_entries(c: Column | str) -> Column:
     """Entries of a qualifying payload, last value per key; NULL otherwise."""
     p = _col(c)
-    parts = _parsed(p)
-    return _entries(parts["_pl_num"], parts["_pl_typed"], parts["_pl_text"])
+    plain = _plain_entries(p)
+    return _entries(plain, *_parsed(p, plain).values())
 
 
 def payload_total(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ from microlake.functions import (
     parse_decimal_comma,
     payload_reason,
     payload_total,
+    payloads,
     recode,
     recode_sex,
     sex_code_int,
@@ -110,3 +111,15 @@ def test_parsing_never_fails_with_or_without_ansi_mode(spark):
             assert _one(spark, ["01", "x", ""], sex_code_int) == [1, None, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_plain_objects_of_amounts_are_read_without_the_json_reader(spark):
+    plain = {
+        '{}': {}, '{"1": 2.50}': {"1": 2.5}, '{"a b":1,"c": -3}': {"a b": 1.0, "c": -3.0},
+        "{" + ", ".join(f'"{i}": {i}.5' for i in range(5000)) + "}": {str(i): i + 0.5 for i in range(5000)},
+    }
+    others = ['{"a":1,}', '{"a":1}\n', '{"a":01}', '{"a":1}{"b":2}', '{"a":null}', '{"a":"1"}', '{"a":1', '{"a":1e3}', '[1]', "", None]
+    df = spark.createDataFrame([(p,) for p in [*plain, *others]], "p string")
+    got = {r.p: r.e for r in df.select("p", payloads._plain_entries(F.col("p")).alias("e")).collect()}
+    assert {p: {e.key: e.value for e in got[p]} for p in plain} == plain
+    assert all(got[p] is None for p in others)
