@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -24,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: The tokenizer's split into words (contractions, letters, single digits, the rest), and the space between chunks.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
+#: Latin-1's letters and numbers, as the inside of a character class.
+_LETTERS, _NUMBERS = ("".join(regex.findall(kind, bytes(range(256)).decode("latin-1"))) for kind in (r"\p{L}", r"\p{N}"))
+#: The tokenizer's split of Latin-1 text into words (contractions, letters, single digits, the rest), and the space between chunks.
+_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+| ")
 #: Control characters that str.split() takes for white space and the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Chunks remembered per worker (about 70 MB).  Beyond them the newer half and those of the texts at hand stay.
@@ -75,13 +78,15 @@ class WordEncoder:
         order = np.argsort(pairs)
         self._pairs, self._ranks = pairs[order], order.astype(np.int32)
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        # ranks of two neighbouring bytes, the second inside a word or (from 256 on) at its end
+        self._byte_ranks = self._rank(self._byte_ids[:, :1], self._byte_ids.T.reshape(1, -1))
         self._chunks: dict[str, bytes] = {}
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts.  Special tokens written in a text become their own ids."""
         parts = [self._split(text) for text in texts]
         chunks, found = self._chunks, set().union(*(p for p in parts if p is not None))
-        missing = found - chunks.keys()
+        missing = found.difference(chunks)  # looks up what was found, not all that is remembered
         if len(chunks) + len(missing) > _REMEMBERED_CHUNKS:
             newer = islice(chunks, len(chunks) // 2, None)
             chunks = self._chunks = {c: chunks[c] for c in chain(found - missing, newer)}
@@ -119,12 +124,13 @@ class WordEncoder:
         starts = np.flatnonzero(start)
         lengths = np.diff(np.append(np.cumsum(inside)[starts] - 1, inside.sum()))
         symbols = self._byte_ids[data, ends_word.astype(np.int8)]
+        ranks = np.append(self._byte_ranks[data[:-1], data[1:] + ends_word[1:] * np.int16(256)], _NEVER)
         alive = inside.copy()
         for low, high in ((1, 4), (4, 8), (8, 16), (16, 32), (32, _LONGEST_ROW)):
             rows = starts[(lengths > low) & (lengths <= high)]
             sizes = lengths[(lengths > low) & (lengths <= high)]
             for i in range(0, len(rows), 1 << 16):
-                self._merge(symbols, alive, rows[i : i + (1 << 16)], sizes[i : i + (1 << 16)], high)
+                self._merge(symbols, ranks, alive, rows[i : i + (1 << 16)], sizes[i : i + (1 << 16)], high)
         for at, size in zip(starts[lengths > _LONGEST_ROW], lengths[lengths > _LONGEST_ROW]):
             word = data[at : at + size].tobytes().decode("latin-1").translate(self._characters)
             ids = [t.id for t in self._queues[int(ends_word[at + size - 1])].tokenize(word)]
@@ -134,17 +140,18 @@ class WordEncoder:
         ends = np.append(np.cumsum(alive)[data == 32], alive.sum()) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def _merge(self, symbols: np.ndarray, alive: np.ndarray, rows: np.ndarray, sizes: np.ndarray, width: int) -> None:
+    def _merge(self, symbols: np.ndarray, first_ranks: np.ndarray, alive: np.ndarray, rows: np.ndarray, sizes: np.ndarray, width: int) -> None:
         """Merge the fragments that start at `rows`, all at once: in each round every fragment's best pair."""
         at = np.arange(width)
         valid = at < sizes[:, None]
-        ids = np.where(valid, symbols[np.minimum(rows[:, None] + at, len(symbols) - 1)], -1)
+        where = np.minimum(rows[:, None] + at, len(symbols) - 1)
+        ids = np.where(valid, symbols[where], -1)
         ids = np.pad(ids, ((0, 0), (0, 1)), constant_values=-1)  # the last column stands for "no neighbour"
-        after = np.tile(np.arange(1, width + 2), (len(rows), 1))
-        before = np.tile(np.arange(-1, width), (len(rows), 1))
+        after = np.tile(np.arange(1, width + 2, dtype=np.int16), (len(rows), 1))
+        before = np.tile(np.arange(-1, width, dtype=np.int16), (len(rows), 1))
         after[np.arange(len(rows)), sizes - 1] = width
         ranks = np.full(ids.shape, _NEVER, np.int32)
-        ranks[:, :-1] = self._rank(ids[:, :-1], ids[:, 1:])
+        ranks[:, :-1] = np.where(at < sizes[:, None] - 1, first_ranks[where], _NEVER)
         live = np.arange(len(rows))
         while len(live):
             best = ranks[live].argmin(1)
@@ -159,7 +166,7 @@ class WordEncoder:
             ranks[live, best] = self._rank(ids[live, best], ids[live, following])
             has = previous >= 0
             ranks[live[has], previous[has]] = self._rank(ids[live[has], previous[has]], ids[live[has], best[has]])
-        where = (rows[:, None] + at)[valid]
+        where = where[valid]
         symbols[where] = ids[:, :-1][valid]
         alive[where] = ids[:, :-1][valid] >= 0
 

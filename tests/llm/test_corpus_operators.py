@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from microlake.llm.bpe import decode_ids, default_tokenizer_file, encode_texts
+from microlake.llm.bpe import WordEncoder, decode_ids, default_tokenizer_file, encode_texts
 from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.licenses import file_licenses
 from microlake.llm.packing import packed_documents
@@ -331,3 +331,25 @@ def test_every_language_with_a_text_is_learned(spark):
     assert all(r["lang"] == r["lang_pred"] for r in identify_languages(docs, fit_languages(docs)).collect())
     unknown = identify_languages(docs, fit_languages(docs.limit(0))).select("lang_pred", "lang_score", "lang_accepted").distinct().collect()
     assert [tuple(r) for r in unknown] == [("und", 0.0, False)]
+
+
+def test_new_words_look_up_each_pair_of_tokens_about_once():
+    encoder = WordEncoder(Path(default_tokenizer_file()).read_text(encoding="utf-8"))
+    words = ["".join("etaoinshrdlu"[(i * j + i) % 12] for j in range(33)) for i in range(1, 100)]  # made up for the test
+    looked_up, rank = [], encoder._rank
+    encoder._rank = lambda left, right: (looked_up.append(left.size), rank(left, right))[1]
+    encoder.encode_all([" ".join(words)])
+    assert sum(looked_up) <= 2 * 33 * len(set(words))
+
+
+def test_every_pair_of_latin_1_characters_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    characters = bytes(range(256)).decode("latin-1")
+    texts = ["".join(f"{a}{b} x{b}{a}" for b in characters) for a in characters]
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(Path(default_tokenizer_file()).read_text(encoding="utf-8"))
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_all(texts)] == expected
