@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 ANCHOR = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text looked at together; longer texts are cut into overlapping pieces.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
+#: Blocks whose stretches share their rows.
+_BLOCKS_PER_ROW = 4
 #: Bytes of text per part of the sieve.
 _PART_BYTES = 16 << 20
 #: Different surroundings of one anchor in one batch that still meet in one place.
@@ -119,7 +121,7 @@ def _unpack(blobs: pa.ChunkedArray, sizes: list[int], kind: str) -> np.ndarray:
 
 
 def _sieve_records(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Digests of all stretches, one row for each part of the anchors and about `_BLOCK` bytes of text."""
+    """Digests of all stretches, one row for each part of the anchors and about `_BLOCKS_PER_ROW` blocks of text."""
 
     def pieces() -> Iterator[tuple[int, int, int, bytes]]:
         for batch in batches:
@@ -128,15 +130,20 @@ def _sieve_records(batches: Iterator[pa.RecordBatch], length: int, parts: int) -
                 for at in range(0, max(1, len(text) - length + 1), _BLOCK):
                     yield row.as_py(), digest.as_py(), at, text[at : at + _BLOCK + length - 1]
 
-    def records(group: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    def stretches(group: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, ...]:
+        """Per stretch of a block: its document's id and digest, its first byte there, further suffixes, where its anchor begins, and digests."""
         ids, digests, offsets, texts = zip(*group)
         ends = np.cumsum([len(t) for t in texts])
         found = Stretches(np.frombuffer(b"".join(texts), np.uint8), ends, length)
         doc = np.searchsorted(ends, found.first, "right")
-        ids, digests = np.array(ids, np.int64), np.array(digests, np.int64)
         first = found.first - (ends - [len(t) for t in texts])[doc] + np.array(offsets)[doc]
-        order = np.lexsort((ids[doc], found.content, found.anchor))
-        anchor, content, owner = found.anchor[order], found.content[order], ids[doc[order]]
+        more, at = found.last - found.first, found.at - found.first
+        return np.array(ids, np.int64)[doc], np.array(digests, np.int64)[doc], first, more, at, found.anchor, found.content
+
+    def records(blocks: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, digests, first, more, at, anchors, contents = map(np.concatenate, zip(*blocks))
+        order = np.lexsort((ids, contents, anchors))
+        anchor, content, owner = anchors[order], contents[order], ids[order]
         new = _runs(anchor, content)
         kind = np.where(owner > owner[new][np.cumsum(new) - 1], _REPEATED, _ASKED) if len(owner) else owner
         asks = new.astype(np.int64)  # different surroundings of the anchor so far, and in all
@@ -155,25 +162,30 @@ def _sieve_records(batches: Iterator[pa.RecordBatch], length: int, parts: int) -
         rows = []
         for a, b in zip(cuts[:-1], cuts[1:]):
             o = order[a:b]
-            own = _runs(doc[o])
+            own = _runs(ids[o], digests[o])
             counts = np.diff(np.append(np.flatnonzero(own), b - a))
             columns = _pack(
-                (found.anchor[o] >> np.uint64(32)).astype("u4"), (found.content[o] >> np.uint64(32)).astype("u4"), first[o].astype("i4"),
-                (found.last[o] - found.first[o]).astype("u1"), (found.at[o] - found.first[o]).astype("u1"), kind[a:b].astype("u1"),
-                ids[doc[o[own]]], digests[doc[o[own]]], counts.astype("u4"),
+                (anchors[o] >> np.uint64(32)).astype("u4"), (contents[o] >> np.uint64(32)).astype("u4"), first[o].astype("i4"),
+                more[o].astype("u1"), at[o].astype("u1"), kind[a:b].astype("u1"),
+                ids[o[own]], digests[o[own]], counts.astype("u4"),
             )
             rows.append((int(part[a]), int(b - a), len(counts), *columns))
         return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [()] * 12, _SIEVE_SCHEMA.types)], schema=_SIEVE_SCHEMA)
 
-    group, size = [], 0
+    blocks, group, size = [], [], 0
     for piece in pieces():
         group.append(piece)
         size += len(piece[3])
         if size >= _BLOCK:
-            yield records(group)
+            blocks.append(stretches(group))
             group, size = [], 0
+            if len(blocks) == _BLOCKS_PER_ROW:
+                yield records(blocks)
+                blocks = []
     if group:
-        yield records(group)
+        blocks.append(stretches(group))
+    if blocks:
+        yield records(blocks)
 
 
 _SIEVE_SCHEMA = pa.schema(
@@ -188,20 +200,25 @@ def _sieve(table: pa.Table) -> pa.Table:
     sizes, owners = table["stretches"].to_pylist(), table["owners"].to_pylist()
     anchor, content, first, more, at, kind = (_unpack(table[n], sizes, k) for n, k in (("anchor", "u4"), ("content", "u4"), ("first", "i4"), ("more", "u1"), ("at", "u1"), ("kind", "u1")))
     owned = _unpack(table["owned"], owners, "u4")
-    ids, digests = (np.repeat(_unpack(table[n], owners, "i8"), owned) for n in ("id", "digest"))
+    owner_ids, owner_digests = (_unpack(table[n], owners, "i8") for n in ("id", "digest"))
+    # documents by number, ascending with their ids, as millions of stretches belong to few of them
+    number = np.unique(owner_ids, return_inverse=True)[1]
+    doc = np.repeat(number.astype("u4"), owned)
     meets, verdict = kind >= 4, kind & 3
-    rows = np.flatnonzero(meets)
-    rows = rows[np.lexsort((ids[rows], content[rows], anchor[rows]))]
+    rows = np.flatnonzero(meets).astype("u4")
+    rows = rows[np.lexsort((doc[rows], content[rows], anchor[rows]))]
     if len(rows):
-        new, group = _runs(anchor[rows], content[rows]), np.cumsum(_runs(anchor[rows])) - 1
-        starts = np.flatnonzero(_runs(anchor[rows]))
-        repeated = ids[rows] > ids[rows][new][np.cumsum(new) - 1]
-        several = (np.bincount(group, new) > 1) & (np.minimum.reduceat(ids[rows], starts) != np.maximum.reduceat(ids[rows], starts))
+        anchor, content, met = anchor[rows], content[rows], doc[rows]
+        begins, new = _runs(anchor), _runs(anchor, content)
+        group, starts = np.cumsum(begins, dtype="i4") - 1, np.flatnonzero(begins)
+        repeated = met > met[new][np.cumsum(new, dtype="i4") - 1]
+        several = (np.bincount(group, new) > 1) & (np.minimum.reduceat(met, starts) != np.maximum.reduceat(met, starts))
         hot = np.maximum.reduceat(verdict[rows], starts) == _HOT
         verdict[rows] = np.where(repeated, _REPEATED, np.where(hot[group], _HOT, np.where(several[group], _MIXED, _ASKED)))
     told = np.flatnonzero(verdict != _ASKED)
     mark = first[told].astype("i8") << 18 | at[told].astype("i8") << 10 | more[told].astype("i8") << 2 | verdict[told]
-    return pa.table({"id": ids[told], "digest": digests[told], "mark": mark})
+    owner = np.repeat(np.arange(len(owner_ids), dtype="u4"), owned)[told]
+    return pa.table({"id": owner_ids[owner], "digest": owner_digests[owner], "mark": mark})
 
 
 _SUFFIX_DDL = "head binary, body binary, id bigint, digest bigint, first bigint, stop bigint"

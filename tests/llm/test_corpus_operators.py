@@ -1,12 +1,15 @@
 """Operators of the corpus package against brute-force versions, on small rows made up for the tests."""
 
 import calendar
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from microlake.llm import repeats
 from microlake.llm.bpe import WordEncoder, decode_ids, default_tokenizer_file, encode_texts
 from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.licenses import file_licenses
@@ -353,3 +356,15 @@ def test_every_pair_of_latin_1_characters_has_the_tokenizers_ids():
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     encoder = WordEncoder(Path(default_tokenizer_file()).read_text(encoding="utf-8"))
     assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_all(texts)] == expected
+
+
+def test_repeats_sieve_holds_little_more_than_the_text():
+    # Random letters made up for the test.
+    text = bytes(np.random.default_rng(1).integers(97, 123, 4 << 20, np.uint8)).decode()
+    batch = pa.record_batch({"id": pa.array([1]), "digest": pa.array([1]), "text": pa.array([text])})
+    tracemalloc.start()
+    rows = sum(r.num_rows for r in repeats._sieve_records(iter([batch]), 50, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4
+    assert peak < 40 << 20
