@@ -13,10 +13,16 @@
 Aggregates run in update mode; each micro-batch's changed rows are upserted
 into a snapshot table tagged with the batch id, so a batch replayed after a
 restart is skipped.
+
+State is kept in ``state_partitions`` parts, by default two for each core of the
+cluster (:func:`state_partitions_for`).  A stream keeps the number it first
+started with for as long as its checkpoint lives.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +73,41 @@ def _totals(df: DataFrame, *keys) -> DataFrame:
     )
 
 
-def _run_upsert(agg: DataFrame, sink: SnapshotTable, keys, checkpoint: str, select=None, available_now=True):
+# Parts of the state on a small cluster, or while its executors are still starting.
+_LEAST_STATE_PARTITIONS = 24
+
+
+def state_partitions_for(spark: SparkSession) -> int:
+    """In how many parts a new stream keeps its state: two for each core, never more than the session's shuffle partitions.
+
+    Each part writes its files in every micro-batch, and each task reports on all parts, so that parts beyond what
+    the cores can work on cost time and fill the driver with the square of their number."""
+    useful = max(_LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int):
+    """The session's shuffle partitions are ``n`` inside; a stream started there keeps them."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _start(agg: DataFrame, apply, checkpoint: str, available_now: bool, state_partitions: int | None):
+    """Start the stream of ``agg`` in update mode, each micro-batch going to ``apply``."""
+    spark = agg.sparkSession
+    writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    with _shuffle_partitions(spark, state_partitions or state_partitions_for(spark)):
+        return writer.start()
+
+
+def _run_upsert(agg: DataFrame, sink: SnapshotTable, keys, checkpoint: str, select=None, available_now=True, state_partitions=None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the batch twice; keep it so the stateful plan runs once.
         out = (select(batch) if select else batch).persist()
@@ -76,23 +116,21 @@ def _run_upsert(agg: DataFrame, sink: SnapshotTable, keys, checkpoint: str, sele
         finally:
             out.unpersist()
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(agg, apply, checkpoint, available_now, state_partitions)
 
 
-def run_basket_totals(spark, source, sink_root, checkpoint, files_per_trigger=None, available_now=True):
+def run_basket_totals(spark, source, sink_root, checkpoint, files_per_trigger=None, available_now=True, state_partitions=None):
     """Start the per-basket totals stream; returns the ``StreamingQuery``."""
     stream = order_stream(spark, source, files_per_trigger).dropDuplicates(["message_id"])
     agg = _totals(stream, "basket_id")
-    return _run_upsert(agg, SnapshotTable(spark, sink_root), ["basket_id"], checkpoint, available_now=available_now)
+    return _run_upsert(agg, SnapshotTable(spark, sink_root), ["basket_id"], checkpoint, available_now=available_now, state_partitions=state_partitions)
 
 
-def run_hourly_value(spark, source, sink_root, checkpoint, files_per_trigger=None, available_now=True):
+def run_hourly_value(spark, source, sink_root, checkpoint, files_per_trigger=None, available_now=True, state_partitions=None):
     """Start the hourly order value stream that accepts any lateness."""
     stream = order_stream(spark, source, files_per_trigger).dropDuplicates(["message_id"])
     agg = _totals(stream.withColumn("window_start", hour_start("created_at")), "window_start")
-    return _run_upsert(agg, SnapshotTable(spark, sink_root), ["window_start"], checkpoint, available_now=available_now)
+    return _run_upsert(agg, SnapshotTable(spark, sink_root), ["window_start"], checkpoint, available_now=available_now, state_partitions=state_partitions)
 
 
 def run_hourly_value_watermarked(

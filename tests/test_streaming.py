@@ -106,3 +106,22 @@ def test_watermark_drops_only_messages_beyond_the_lateness_limit(spark, tmp_dir)
         "2021-01-01 15:00:00": (1, 10.0),
         "2021-01-01 21:00:00": (1, 10.0),
     }
+
+
+def test_more_shuffle_partitions_do_not_split_the_state_further(spark, tmp_dir):
+    # Order messages made up for the test.
+    rows = spark.range(100).selectExpr("id AS message_id", "id % 7 AS basket_id", """'{"1": 2.0}' AS payload""",
+                                       "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS created_at", "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS received_at")
+    rows.write.parquet(f"{tmp_dir}/src")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        for run in (order_streams.run_basket_totals, order_streams.run_hourly_value):
+            query = run(spark, f"{tmp_dir}/src", f"{tmp_dir}/{run.__name__}", f"{tmp_dir}/{run.__name__}_ck")
+            query.awaitTermination()
+            parts = {state.numShufflePartitions for progress in query.recentProgress for state in progress.stateOperators}
+            assert parts == {max(24, 2 * spark.sparkContext.defaultParallelism)}
+            assert order_streams.read_sink(spark, f"{tmp_dir}/{run.__name__}").agg(F.sum("n_messages")).first()[0] == 100
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
