@@ -134,7 +134,7 @@ def run_hourly_value(spark, source, sink_root, checkpoint, files_per_trigger=Non
 
 
 def run_hourly_value_watermarked(
-    spark, source, sink_root, checkpoint, lateness: str = "6 hours", files_per_trigger=None, available_now=True
+    spark, source, sink_root, checkpoint, lateness: str = "6 hours", files_per_trigger=None, available_now=True, state_partitions=None
 ):
     """Start the hourly order value stream with a lateness limit on event time.
 
@@ -183,9 +183,7 @@ def run_hourly_value_watermarked(
         finally:
             out.unpersist()
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(agg, apply, checkpoint, available_now, state_partitions)
 
 
 def read_sink(spark: SparkSession, sink_root: str) -> DataFrame | None:

@@ -116,7 +116,7 @@ def test_more_shuffle_partitions_do_not_split_the_state_further(spark, tmp_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "150")
     try:
-        for run in (order_streams.run_basket_totals, order_streams.run_hourly_value):
+        for run in (order_streams.run_basket_totals, order_streams.run_hourly_value, order_streams.run_hourly_value_watermarked):
             query = run(spark, f"{tmp_dir}/src", f"{tmp_dir}/{run.__name__}", f"{tmp_dir}/{run.__name__}_ck")
             query.awaitTermination()
             parts = {state.numShufflePartitions for progress in query.recentProgress for state in progress.stateOperators}
