stream_student_upserts: find a load's stored rows before ranking versions

Symptom: Every merge into a table that already holds changes shuffled and sorted the whole table, however small the load was.
Evidence: With 3.1 million student rows, two of the three small loads each shuffled about 190 MB of stored rows only to choose the latest version of each key, and then threw nearly all of them away.
Fix: The stored rows are matched with the load's keys first, and only those matches are ranked. All versions of a key match or none do, so the result is the same.
Effect: at 1 GB of input CPU 1151 -> 805 s, shuffle 9.66 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 7.93 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4954 -> 3551 s, shuffle 69.55 -> 46.83 GB, spill 0.00 -> 0.00 GB, read 48.59 -> 48.60 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 784 -> 945 s, shuffle 9.63 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 7.88 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -72,13 +72,19 @@ class SnapshotTable:
         """Every row that a version since the last whole copy wrote, with that version as ``_version``."""
         return self.spark.read.parquet(*self._state()[0].changes)
 
-    def _rows(self, entry: Row) -> DataFrame:
+    def _written(self, entry: Row) -> DataFrame:
+        """Every row that a version consists of, replaced ones too, with the version that wrote it as ``_version``."""
         parts = [self.spark.read.parquet(entry.whole).withColumn("_version", F.lit(-1).cast("bigint"))] if entry.whole else []
         if entry.changes:
             parts.append(self.spark.read.parquet(*entry.changes).where(F.col("_version") <= entry.version))
-        rows = reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _latest(self, entry: Row, rows: DataFrame) -> DataFrame:
         return (latest_per_key(rows, entry["keys"], [F.desc("_version")]) if entry.changes else rows).drop("_version")
 
+    def _rows(self, entry: Row) -> DataFrame:
+        return self._latest(entry, self._written(entry))
+
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 
@@ -116,10 +122,11 @@ class SnapshotTable:
             return None
         if entry is None:
             return self._add(None, latest_per_key(updates, keys, order), keys, tag)
-        # stored and incoming rows compete in one pass; only the keys of the load are needed to find its stored rows
+        # stored and incoming rows compete in one pass; only the keys of the load are needed to find its stored rows,
+        # and they are found before the latest of each key is chosen, so that no other row of the table is shuffled for that
         named = updates.select(*(F.col(k).alias(f"_key_{k}") for k in keys))
         same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys))
-        stored = self._rows(entry).join(named, same, "left_semi")
+        stored = self._latest(entry, self._written(entry).join(named, same, "left_semi"))
         both = stored.withColumn("_new", F.lit(0)).unionByName(updates.select(*stored.columns, F.lit(1).alias("_new")))
         best = latest_per_key(both, keys, [*order, F.asc("_new")]).where("_new = 1").drop("_new")
         return self._add(entry, best, keys, tag)

@@ -139,6 +139,27 @@ def test_a_small_load_writes_only_its_changes(spark, tmp_dir):
     assert table.read(1).where("v = 'upsert'").isEmpty()
 
 
+def test_a_load_finds_its_stored_rows_before_versions_are_ranked(spark, tmp_dir, monkeypatch):
+    plans, add = [], SnapshotTable._add
+
+    def seen(self, entry, rows, keys, tag):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return add(self, entry, rows, keys, tag)
+
+    monkeypatch.setattr(SnapshotTable, "_add", seen)
+    table = SnapshotTable(spark, tmp_dir)
+    for load in (
+        [(1, 5, "a"), (2, 5, "a"), (3, 5, "a"), (None, 5, "a")],
+        [(1, 9, "b"), (None, 7, "b"), (4, 1, "b")],
+        [(1, 7, "beats only the replaced row"), (None, 6, "so does this"), (2, 6, "c"), (2, 8, "c twice"), (4, 1, "equal")],
+    ):
+        table.merge(spark.createDataFrame(load, "k int, at int, v string"), ["k"], [F.desc("at")])
+    assert {r.k: r.v for r in table.read().collect()} == {1: "b", 2: "c twice", 3: "a", None: "b", 4: "b"}
+    assert table.read().count() == 5 and table.changed_rows().count() == 4
+    below = plans[-1].partition("LeftSemi")[2]
+    assert below and "Window" not in below
+
+
 def test_a_write_that_fails_leaves_the_last_version(spark, tmp_dir):
     lake = Lake(spark, tmp_dir)
     lake.publish("half_written", spark.range(5))
