op7_pii: look for personal values only where one can start

Symptom: Nearly all CPU time went into searching the texts, most of which hold no personal value.
Evidence: On 0.51 GB of documents one stage without a shuffle took 264 of 266 CPU seconds. At every character the pattern tried nine kinds of values one after the other, each with its own look at the character before, and it did so in texts without any digit or @ too.
Fix: The pattern first checks that it is not inside a word or number, and tries the kinds made of digits only at a digit, "+" or "(". Counting the values starts with a quick test that every text with a value passes. The values found stay the same.
Effect: at 0.6 GB of input CPU 629 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5594 -> 1505 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 136 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 287 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -42,8 +42,13 @@ def _iban_pattern() -> str:
 
 
 _IBAN = _iban_pattern()
-#: Everything that may be personal; each match is then judged by the first of its kinds.
-PERSONAL = "|".join((_EMAIL, _HEX, _IBAN, _IP, _DATE, _SOCIAL, _PHONE, _INTERNATIONAL, _CARD))
+#: The kinds that start with a digit, "+" or "(".
+_NUMBERS = "|".join((_IP, _DATE, _SOCIAL, _PHONE, _INTERNATIONAL, _CARD))
+#: Everything that may be personal; each match is then judged by the first of its kinds.  None starts inside a word or
+#: number: that and the first character are looked at before the kinds, so that most places in a text take one step.
+PERSONAL = rf"(?<![0-9A-Za-z])(?:{_EMAIL}|{_HEX}|{_IBAN}|(?=[0-9+(])(?:{_NUMBERS}))"
+#: Every text with a personal value matches this quick test.
+_SUSPECT = "[0-9@]|[a-f]{32}|[A-F]{32}"
 _ROUNDS = 8
 #: Dates are permuted among the days from 1900-01-01 to 2099-12-31.
 _DAYS = 73_049
@@ -232,4 +237,4 @@ def pseudonymized(text: Column, key: str) -> Column:
 
 def personal_values(text: Column) -> Column:
     """All values in `text` that `pseudonymized` looks at; none for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PERSONAL), F.lit(0))
+    return F.when(text.rlike(_SUSPECT), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array())

@@ -15,7 +15,7 @@ from microlake.llm.language import fit_languages, identify_languages
 from microlake.llm.licenses import file_licenses
 from microlake.llm.packing import packed_documents
 from microlake.llm.paragraphs import difference, fingerprint, fingerprint_difference, likeness, piece_hashes
-from microlake.llm.pseudonyms import luhn_digit, pseudonymized
+from microlake.llm.pseudonyms import luhn_digit, personal_values, pseudonymized
 from microlake.llm.repeats import without_repeats
 from microlake.llm.simhash import close_pairs, distinct_documents, near_duplicates, simhash
 from microlake.llm.topk import top_neighbours
@@ -146,6 +146,20 @@ def _numbers(rng, form, n):
     return ["".join(str(rng.integers(0, 10)) if c == "#" else c for c in form) for _ in range(n)]
 
 
+def test_only_texts_that_may_hold_values_are_searched_for_them(spark):
+    # all values are made up for the test
+    letters = "abcdef" * 6
+    cases = {
+        None: [], "": [], "no value at all": [], f"key {letters}": [letters], f"_{letters.upper()}": [letters.upper()], f"x{letters}": [], "room 12": [],
+        "(212) 555-0187, a212 555 0187": ["(212) 555-0187"], "é10.0.0.7 and x10.0.0.8": ["10.0.0.7"], "ana@example.org/03/05/2001": ["ana@example.org"],
+        "-4111 1111 1111 1111": [], "+4420123456789": ["+4420123456789"],
+    }
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select("t", personal_values(F.col("t")).alias("found"))
+    assert {r.t: r.found for r in found.collect()} == cases
+    before, _, _ = found._jdf.queryExecution().optimizedPlan().toString().partition("regexp_extract_all")
+    assert "RLIKE" in before
+
+
 def test_no_two_values_of_a_kind_share_a_pseudonym(spark):
     # made-up numbers, addresses and names; dates are all of two years in every way to write them
     rng = np.random.default_rng(8)
